@@ -181,11 +181,12 @@ def unify_sales(
 
     Lines whose site currency has no rate period on the order date are left
     out (see :func:`lines_without_rate`).  Besides the mart columns it keeps
-    ``order_id``, ``listing_id`` and ``currency_code`` for reports.
+    ``order_id``, ``listing_id``, ``currency_code`` and ``mapped`` (the
+    listing's product code matched the product master) for reports.
     """
     extract = sales_extract(order_lines, sale_orders, web_sites, countries, listings, shipments)
     rated = attach_rate_asof(extract, "currency_code", "order_date", fx_period_cleanup(fx_rates), how="inner")
-    ctx = listing_context(listings, base_products, import_lines).drop("mapped")
+    ctx = listing_context(listings, base_products, import_lines)
     fact = rated.join(ctx, "listing_id", "inner")
     money = line_money(
         F.col("subtotal_local"), F.col("cost_total"), F.col("quantity"), F.col("rate"),
@@ -201,7 +202,7 @@ def unify_sales(
         F.col("rate").cast(dec(16, 6)).alias("fx_rate"),
         money["revenue_usd"], money["unit_cost_usd"], money["logistics_usd"],
         money["total_cost_usd"], money["margin_usd"], money["margin_pct"],
-        "order_id", "listing_id", "currency_code",
+        "order_id", "listing_id", "currency_code", "mapped",
     )
 
 
