@@ -35,13 +35,15 @@ def upsert(
     set_on_insert: dict[str, Column] | None = None,
     modified_col: str | None = None,
     as_of: Column | None = None,
+    insert_order: Sequence[str] | None = None,
 ) -> DataFrame:
     """Insert new keys and update ``update_cols`` of existing ones.
 
     * A source key that appears twice keeps its last row by ``source_order``.
     * Matching rows take the listed columns from the source, NULL included,
       and keep their id and every other column.
-    * New keys get ids above the target's maximum, in key order.
+    * New keys get ids above the target's maximum, numbered in
+      ``insert_order`` (default: key order).
     * ``modified_col`` is set to ``as_of`` when an updated value changed
       (NULL-safe); otherwise it keeps its old value.
     """
@@ -79,9 +81,12 @@ def upsert(
     if id_col is None:
         return merged.drop("_in_t")
     existing = merged.where(F.col("_in_t")).drop("_in_t")
-    new = merged.where(~F.col("_in_t")).drop("_in_t", id_col)
+    order = list(insert_order or keys)
+    new = merged.where(~F.col("_in_t")).drop("_in_t")
+    if id_col not in order:
+        new = new.drop(id_col)
     top = target.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_max"))
-    numbered = number_rows(new, keys, "_n").crossJoin(top)
+    numbered = number_rows(new, order, "_n").crossJoin(top).drop(id_col)
     new_rows = numbered.withColumn(id_col, (F.col("_max") + F.col("_n")).cast("long")).drop("_n", "_max")
     return existing.unionByName(new_rows.select(*target.columns))
 
