@@ -115,9 +115,12 @@ def sales_extract(
     )
 
 
+PREVIEW_COLUMNS = ["line_id", "order_date", "order_code", "site_id", "quantity", "subtotal_local", "courier_local"]
+
+
 def capped_extract(extract: DataFrame, n: int = 500) -> DataFrame:
     """The first ``n`` extract rows by (order_code, line_id): a preview, planned as a top-k."""
-    return extract.orderBy("order_code", "line_id").limit(n).select(*EXTRACT_COLUMNS)
+    return extract.orderBy("order_code", "line_id").limit(n).select(*PREVIEW_COLUMNS)
 
 
 def line_money(
