@@ -180,31 +180,70 @@ def request_kinds(requests: DataFrame, import_lines: DataFrame) -> DataFrame:
     )
 
 
+FOLD_WINDOW_MIN = 64
+FOLD_WINDOW_MAX = 1 << 16
+FOLD_STEPS_AFTER_REJECT = 64
+
+
+def _step(delta: np.ndarray, kinds: np.ndarray, status: np.ndarray, after: np.ndarray, i: int, j: int, balance: int) -> int:
+    """Plain ordered fold of requests ``i:j``; returns the balance."""
+    out = []
+    for p, (d, k) in enumerate(zip(delta[i:j].tolist(), kinds[i:j].tolist()), start=i):
+        if k == KIND_WITHDRAWAL and balance + d < 0:
+            status[p] = INSUFFICIENT
+        else:
+            balance += d
+        out.append(balance)
+    after[i:j] = out
+    return balance
+
+
 def fold_lot(kinds: np.ndarray, cents: np.ndarray, balance: int) -> tuple[list[str], np.ndarray, int]:
     """Decide one lot's requests in order starting from ``balance`` (hundredths).
 
     Receipts and adjustments add; a withdrawal larger than the balance is
     rejected and leaves it unchanged; rule failures leave it unchanged too.
     Returns statuses, the balance after each request and the final balance.
+
+    Over a window of requests the running balance is a cumulative sum as
+    long as every withdrawal is accepted.  Only withdrawals lower the
+    balance, so the first position where the running sum goes negative is
+    exactly the first rejected withdrawal: everything before it is accepted
+    in one vectorised step.  Around rejections, where stretches are short, a
+    plain ordered loop takes over for a few requests; the window doubles
+    after every clean stretch.
     """
+    kinds = np.asarray(kinds)
+    cents = np.asarray(cents, dtype=np.int64)
     n = len(kinds)
-    statuses: list[str] = [ACCEPTED] * n
+    status = np.full(n, ACCEPTED, dtype=object)
+    status[kinds == KIND_BAD_QTY] = BAD_QUANTITY
+    status[kinds == KIND_BAD_TYPE] = BAD_TYPE
+    delta = np.where(kinds == KIND_RECEIPT, cents, np.where(kinds == KIND_WITHDRAWAL, -cents, 0)).astype(np.int64)
     after = np.empty(n, dtype=np.int64)
-    for i in range(n):
-        k = kinds[i]
-        if k == KIND_RECEIPT:
-            balance += int(cents[i])
-        elif k == KIND_WITHDRAWAL:
-            if cents[i] <= balance:
-                balance -= int(cents[i])
-            else:
-                statuses[i] = INSUFFICIENT
-        elif k == KIND_BAD_QTY:
-            statuses[i] = BAD_QUANTITY
-        elif k == KIND_BAD_TYPE:
-            statuses[i] = BAD_TYPE
-        after[i] = balance
-    return statuses, after, balance
+    i = 0
+    window = FOLD_WINDOW_MIN
+    while i < n:
+        j = min(n, i + window)
+        running = balance + np.cumsum(delta[i:j])
+        negative = np.flatnonzero(running < 0)
+        if negative.size == 0:
+            after[i:j] = running
+            balance = int(running[-1])
+            i = j
+            window = min(window * 2, FOLD_WINDOW_MAX)
+            continue
+        k = int(negative[0])
+        after[i:i + k] = running[:k]
+        balance = int(running[k - 1]) if k > 0 else balance
+        after[i + k] = balance
+        status[i + k] = INSUFFICIENT
+        i += k + 1
+        stop = min(n, i + FOLD_STEPS_AFTER_REJECT)
+        balance = _step(delta, kinds, status, after, i, stop, balance)
+        i = stop
+        window = FOLD_WINDOW_MIN
+    return list(status), after, balance
 
 
 _REASON = {KIND_BAD_QTY: BAD_QUANTITY, KIND_BAD_TYPE: BAD_TYPE}

@@ -5,6 +5,8 @@ import tempfile
 
 import pandas as pd
 import pyarrow.parquet as pq
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from lucro.jobs import streams, supply
 from lucro.plans import inventory as inv
@@ -105,3 +107,38 @@ def test_stream_restart_resumes_without_double_posting(spark, sf_mid):
     assert 0 < first < decisions.count()
     assert decisions.count() == decisions.select("movement_id").distinct().count()
     assert as_dict(decisions) == brute_force(sf_mid)
+
+
+def _loop_fold(kinds, cents, balance):
+    status, after = [], []
+    for k, c in zip(kinds, cents):
+        s = "accepted"
+        if k == inv.KIND_RECEIPT:
+            balance += c
+        elif k == inv.KIND_WITHDRAWAL:
+            if c <= balance:
+                balance -= c
+            else:
+                s = "insufficient_stock"
+        elif k == inv.KIND_BAD_QTY:
+            s = "bad_quantity"
+        elif k == inv.KIND_BAD_TYPE:
+            s = "bad_type"
+        status.append(s)
+        after.append(balance)
+    return status, after, balance
+
+
+
+@settings(max_examples=200, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from([0, 0, 1, 1, 2, 3]), st.integers(1, 1000)), max_size=3000),
+    st.integers(0, 2000),
+)
+def test_vectorised_fold_equals_ordered_loop(ops, start):
+    kinds = [k for k, _ in ops]
+    cents = [c for _, c in ops]
+    got = inv.fold_lot(kinds, cents, start)
+    want = _loop_fold(kinds, cents, start)
+    assert got[0] == want[0] and list(got[1]) == want[1] and got[2] == want[2]
+    assert all(b >= 0 for b in want[1]) or start < 0
