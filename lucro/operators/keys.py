@@ -29,5 +29,5 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], desc
 
 def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence, name: str = "rn") -> DataFrame:
     """Number rows within each key by ``order`` (1 = first).  Use only where
-    a key's rows are bounded, such as reference-data histories."""
+    a key's rows are bounded, such as catalogue histories."""
     return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))

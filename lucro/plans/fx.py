@@ -3,7 +3,7 @@
 Rates are local currency units per USD.  The raw history can hold two rows
 for one (currency, start date) and periods that overlap the next one, so it
 is first cleaned into half-open, non-overlapping periods; every lookup then
-matches at most one period.  The rate history is reference data whose size
+matches at most one period.  The rate history is catalogue data whose size
 depends on currencies and days, not on sales volume, so Spark's size-checked
 planning broadcasts it into the fact-side joins.
 """

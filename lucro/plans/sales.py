@@ -6,7 +6,7 @@ Plan shape, chosen for a large cluster:
   of a line are collapsed inside those partitions (copies share their order),
   and the join to the order headers and to the per-order courier totals
   reuses the same partitioning, so lines cross the network once for it;
-* sites, countries and rate periods are reference data whose size does not
+* sites, countries and rate periods are catalogue data whose size does not
   grow with sales; Spark's size-checked planning broadcasts them;
 * the listing join shuffles the fact by ``listing_id``; one listing carries a
   tenth of all lines, which adaptive execution splits as a skewed partition.
