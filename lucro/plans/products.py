@@ -64,7 +64,7 @@ def listing_context(listings: DataFrame, base_products: DataFrame, import_lines:
     fact table can price goods exactly.
     """
     products = product_master(base_products).join(import_totals(import_lines), "product_code", "left")
-    joined = listings.select("listing_id", "product_code").join(
+    joined = listings.select("listing_id", "product_code", "commercial_name").join(
         products.withColumnRenamed("product_code", "_code"),
         F.col("product_code") == F.col("_code"),
         "left",
@@ -73,6 +73,7 @@ def listing_context(listings: DataFrame, base_products: DataFrame, import_lines:
     return joined.select(
         "listing_id",
         "product_code",
+        "commercial_name",
         F.when(mapped, F.col("product_name")).otherwise(F.lit(UNMAPPED_NAME)).alias("product_name"),
         F.when(mapped, F.col("category")).otherwise(F.lit(UNMAPPED_CATEGORY)).alias("category"),
         F.when(mapped, F.col("goods_usd")).alias("goods_usd"),

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lucro.functions.money import dec, per_rate, rounded, to_dec
+from lucro.operators.broadcast import broadcast_if_small
 from lucro.plans.fx import attach_rate_asof, fx_period_cleanup
 from lucro.plans.products import UNMAPPED_CATEGORY, UNMAPPED_NAME, listing_context
 
@@ -58,6 +59,15 @@ def order_courier_cost(sale_orders: DataFrame, shipments: DataFrame) -> DataFram
     )
 
 
+def site_dimension(web_sites: DataFrame, countries: DataFrame, require_country: bool = True) -> DataFrame:
+    """Sites with brand, country and currency: one row per site, a catalogue."""
+    sites = web_sites.select(
+        "site_id", "site_code", F.col("brand_name").alias("brand"), "country_id", "currency_code"
+    )
+    ctry = countries.select("country_id", F.col("iso_code").alias("country_code"), "country_name")
+    return sites.join(ctry, "country_id", "inner" if require_country else "left").drop("country_id")
+
+
 def sales_extract(
     order_lines: DataFrame,
     sale_orders: DataFrame,
@@ -66,6 +76,9 @@ def sales_extract(
     listings: DataFrame,
     shipments: DataFrame,
     require_country: bool = True,
+    site_dim: DataFrame | None = None,
+    site_condition: Column | None = None,
+    listing_dim: DataFrame | None = None,
 ) -> DataFrame:
     """Order lines joined to order, site, brand, country and listing.
 
@@ -75,26 +88,31 @@ def sales_extract(
     courier cost is the sum over the order's shipments, so several shipments
     never multiply lines.  Extra columns used downstream: ``order_id``,
     ``listing_id``, ``currency_code`` (the site's), ``ordered_at``.
+
+    ``site_dim`` replaces the site/country dimension (with ``site_condition``
+    as an extra join condition, e.g. a rate period), and ``listing_dim``
+    replaces the bare listings with an enriched listing dimension; both are
+    joined once.  The site dimension is broadcast after a size check; the
+    listing join is a shuffle join on ``listing_id`` when listings are large.
     """
     lines = distinct_lines(order_lines, "listing_id", "quantity", "unit_price_local", "subtotal_local")
     courier = shipments.groupBy("order_id").agg(F.sum("courier_cost_local").alias("_courier"))
     orders = sale_orders.select(
         "order_id", "order_code", "site_id", "ordered_at", "tax_total", "cost_total"
     ).join(courier, "order_id", "left")
-    sites = web_sites.select(
-        "site_id", "site_code", F.col("brand_name").alias("brand"), "country_id", "currency_code"
-    )
-    ctry = countries.select("country_id", F.col("iso_code").alias("country_code"), "country_name")
-    lst = listings.select("listing_id", "commercial_name")
-    joined = (
-        lines.join(orders, "order_id", "inner")
-        .join(sites, "site_id", "inner")
-        .join(ctry, "country_id", "inner" if require_country else "left")
-        .join(lst, "listing_id", "inner")
-    )
+    dim = site_dim if site_dim is not None else site_dimension(web_sites, countries, require_country)
+    dim = broadcast_if_small(dim.withColumnRenamed("site_id", "_site_id"))
+    cond = F.col("site_id") == F.col("_site_id")
+    if site_condition is not None:
+        cond = cond & site_condition
+    lst = listing_dim if listing_dim is not None else listings.select("listing_id", "commercial_name")
+    with_orders = lines.join(orders, "order_id", "inner").withColumn("order_date", F.to_date("ordered_at"))
+    joined = with_orders.join(dim, cond, "inner").drop("_site_id").join(lst, "listing_id", "inner")
+    extra = [c for c in joined.columns if c not in EXTRACT_COLUMNS and c not in (
+        "order_id", "listing_id", "currency_code", "ordered_at", "_courier")]
     return joined.select(
         "line_id",
-        F.to_date("ordered_at").alias("order_date"),
+        "order_date",
         "country_code",
         "country_name",
         "site_id",
@@ -112,6 +130,7 @@ def sales_extract(
         "listing_id",
         "currency_code",
         "ordered_at",
+        *extra,
     )
 
 
@@ -187,10 +206,19 @@ def unify_sales(
     ``order_id``, ``listing_id``, ``currency_code`` and ``mapped`` (the
     listing's product code matched the product master) for reports.
     """
-    extract = sales_extract(order_lines, sale_orders, web_sites, countries, listings, shipments)
-    rated = attach_rate_asof(extract, "currency_code", "order_date", fx_period_cleanup(fx_rates), how="inner")
+    periods = fx_period_cleanup(fx_rates).select(
+        F.col("quote_currency").alias("currency_code"), "rate_id", "rate",
+        F.col("valid_from").alias("_fx_from"), F.col("effective_to").alias("_fx_to"),
+    )
+    site_rates = site_dimension(web_sites, countries).join(periods, "currency_code", "inner")
+    in_period = (F.col("order_date") >= F.col("_fx_from")) & (
+        F.col("_fx_to").isNull() | (F.col("order_date") < F.col("_fx_to"))
+    )
     ctx = listing_context(listings, base_products, import_lines)
-    fact = rated.join(ctx, "listing_id", "inner")
+    fact = sales_extract(
+        order_lines, sale_orders, web_sites, countries, listings, shipments,
+        site_dim=site_rates, site_condition=in_period, listing_dim=ctx,
+    )
     money = line_money(
         F.col("subtotal_local"), F.col("cost_total"), F.col("quantity"), F.col("rate"),
         F.col("goods_usd"), F.col("units"),
