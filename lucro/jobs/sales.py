@@ -18,11 +18,11 @@ from lucro.plans.sales import (
 from lucro.sources.tables import Tables
 
 
-def build_mart(t: Tables) -> DataFrame:
+def build_mart(t: Tables, header_costs: str = "repeat") -> DataFrame:
     """The unified sales fact over one folder's extracts (with helper columns)."""
     return unify_sales(
         t.order_lines, t.sale_orders, t.web_sites, t.countries, t.listings, t.shipments,
-        t.fx_rates, t.base_products, t.import_lines,
+        t.fx_rates, t.base_products, t.import_lines, header_costs=header_costs,
     )
 
 
@@ -35,6 +35,16 @@ def unify_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_mart(Tables(spark, data_dir)).select(*MART_COLUMNS)
 
 
+def unify_sales_mart_prorated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact with each order's header tax and costs split over its lines by subtotal."""
+    return build_mart(Tables(spark, data_dir), header_costs="prorate").select(*MART_COLUMNS)
+
+
+def country_margin_prorated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country margin over the prorated fact: header costs counted once per order."""
+    return reports.country_margin(build_mart(Tables(spark, data_dir), header_costs="prorate"))
+
+
 def unify_sales_mart_stub(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return unify_sales_stub(t.order_lines, t.sale_orders, t.web_sites, t.countries, t.listings, t.shipments).select(

@@ -8,11 +8,12 @@ size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lucro.functions.money import dec, rounded, to_dec
 from lucro.functions.text import norm
+from lucro.operators.allocation import prorate
 from lucro.plans.sales import distinct_lines
 
 SHIPPING = "envío"
@@ -61,30 +62,8 @@ def header_cost_prorate(sale_orders: DataFrame, order_lines: DataFrame) -> DataF
     lines = distinct_lines(order_lines, "subtotal_local")
     orders = sale_orders.select("order_id", "tax_total", "cost_total")
     joined = lines.join(orders, "order_id", "inner")
-    per_order = Window.partitionBy("order_id")
-    ranked = Window.partitionBy("order_id").orderBy(F.desc("subtotal_local"), "line_id")
-    base = joined.withColumns({
-        "_sum": F.sum("subtotal_local").over(per_order),
-        "_n": F.count(F.lit(1)).over(per_order),
-        "_first": F.row_number().over(ranked) == 1,
-    })
-
-    def share(total: str):
-        weighted = (to_dec(total, 16, 4) * to_dec("subtotal_local", 16, 4)).cast(dec(28, 8)) / to_dec("_sum", 20, 4)
-        equal = to_dec(total, 16, 4) / F.col("_n").cast(dec(20, 0))
-        return F.round(F.when(F.col("_sum") != 0, weighted).otherwise(equal), 4)
-
-    shared = base.withColumns({"_tax": share("tax_total"), "_cost": share("cost_total")})
-    fixed = shared.withColumns({
-        "_tax_rem": F.col("tax_total") - F.sum("_tax").over(per_order),
-        "_cost_rem": F.col("cost_total") - F.sum("_cost").over(per_order),
-    })
-    return fixed.select(
-        "line_id",
-        "order_id",
-        (F.col("_tax") + F.when(F.col("_first"), F.col("_tax_rem")).otherwise(0)).cast(dec(16, 4)).alias("tax_share"),
-        (F.col("_cost") + F.when(F.col("_first"), F.col("_cost_rem")).otherwise(0)).cast(dec(16, 4)).alias("cost_share"),
-    )
+    shared = prorate(joined, "order_id", "subtotal_local", "line_id", {"tax_share": "tax_total", "cost_share": "cost_total"})
+    return shared.select("line_id", "order_id", "tax_share", "cost_share")
 
 
 def order_totals_recompute(

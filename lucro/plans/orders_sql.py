@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lucro.plans.sales_sql import rdiv
+from lucro.plans.sql_rounding import rdiv
 
 ORDER_COST_PIVOT_SQL = """
 SELECT o.order_id,

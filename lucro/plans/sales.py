@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lucro.functions.money import dec, per_rate, rounded, to_dec
+from lucro.operators.allocation import prorate
 from lucro.operators.broadcast import broadcast_if_small
 from lucro.plans.fx import attach_rate_asof, fx_period_cleanup
 from lucro.plans.products import UNMAPPED_CATEGORY, UNMAPPED_NAME, listing_context
@@ -79,6 +80,7 @@ def sales_extract(
     site_dim: DataFrame | None = None,
     site_condition: Column | None = None,
     listing_dim: DataFrame | None = None,
+    prorate_header: bool = False,
 ) -> DataFrame:
     """Order lines joined to order, site, brand, country and listing.
 
@@ -107,6 +109,10 @@ def sales_extract(
         cond = cond & site_condition
     lst = listing_dim if listing_dim is not None else listings.select("listing_id", "commercial_name")
     with_orders = lines.join(orders, "order_id", "inner").withColumn("order_date", F.to_date("ordered_at"))
+    if prorate_header:
+        with_orders = prorate(
+            with_orders, "order_id", "subtotal_local", "line_id", {"tax_share": "tax_total", "cost_share": "cost_total"}
+        )
     joined = with_orders.join(dim, cond, "inner").drop("_site_id").join(lst, "listing_id", "inner")
     extra = [c for c in joined.columns if c not in EXTRACT_COLUMNS and c not in (
         "order_id", "listing_id", "currency_code", "ordered_at", "_courier")]
@@ -198,9 +204,15 @@ def unify_sales(
     fx_rates: DataFrame,
     base_products: DataFrame,
     import_lines: DataFrame,
+    header_costs: str = "repeat",
 ) -> DataFrame:
     """The unified sales fact: one row per sold line, in USD, with margin.
 
+    ``header_costs`` decides how an order's header tax and costs reach its
+    lines: ``"repeat"`` copies them to every line (multi-line orders then
+    count them once per line), ``"prorate"`` splits them by line subtotal
+    with exact remainders.
+
     Lines whose site currency has no rate period on the order date are left
     out (see :func:`lines_without_rate`).  Besides the mart columns it keeps
     ``order_id``, ``listing_id``, ``currency_code`` and ``mapped`` (the
@@ -218,9 +230,13 @@ def unify_sales(
     fact = sales_extract(
         order_lines, sale_orders, web_sites, countries, listings, shipments,
         site_dim=site_rates, site_condition=in_period, listing_dim=ctx,
+        prorate_header=header_costs == "prorate",
     )
+    if header_costs not in ("repeat", "prorate"):
+        raise ValueError(f"header_costs must be 'repeat' or 'prorate', not {header_costs!r}")
+    tax, costs = ("tax_share", "cost_share") if header_costs == "prorate" else ("tax_total", "cost_total")
     money = line_money(
-        F.col("subtotal_local"), F.col("cost_total"), F.col("quantity"), F.col("rate"),
+        F.col("subtotal_local"), F.col(costs), F.col("quantity"), F.col("rate"),
         F.col("goods_usd"), F.col("units"),
     )
     return fact.select(
@@ -228,7 +244,7 @@ def unify_sales(
         "order_code", "product_code",
         F.trim("commercial_name").alias("listing_name"),
         "product_name", "category", "quantity", "unit_price_local", "subtotal_local",
-        F.col("tax_total").alias("tax_local"),
+        F.col(tax).cast(dec(16, 4)).alias("tax_local"),
         "courier_local",
         F.col("rate").cast(dec(16, 6)).alias("fx_rate"),
         money["revenue_usd"], money["unit_cost_usd"], money["logistics_usd"],

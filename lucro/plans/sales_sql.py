@@ -8,17 +8,8 @@ division.  Tables are referenced by their extract names.
 
 from __future__ import annotations
 
-
-def rdiv(n: str, d: str, k: int) -> str:
-    """SQL for ``round(n / d, k)`` half away from zero, as DECIMAL(38,k); NULL when d = 0."""
-    scale = 10**k
-    body = (
-        f"(sign({n}) * sign({d}) * ((2 * abs({n}) * {scale} + abs({d})) // (2 * abs({d}))))"
-    )
-    return (
-        f"(CASE WHEN ({d}) = 0 THEN NULL ELSE CAST({body} AS DECIMAL(38,0)) "
-        f"* CAST({1 / scale:.{k}f} AS DECIMAL({k + 1},{k})) END)"
-    )
+from lucro.plans.orders_sql import HEADER_COST_PRORATE_SQL
+from lucro.plans.sql_rounding import rdiv
 
 
 _MART_BASE = """
@@ -87,6 +78,19 @@ FROM priced"""
 # The unified sales fact with the helper columns order_id, listing_id, currency_code.
 UNIFIED_SALES_SQL = "WITH " + _MART_BASE.strip() + "\n" + _MART_SELECT
 
+
+def _prorated_fact_sql(shares_sql: str) -> str:
+    """The fact with header tax and costs split over lines (``shares_sql`` gives the shares)."""
+    base = _MART_BASE.strip().replace(
+        "  LEFT JOIN courier sh ON sh.order_id = l.order_id\n)",
+        "  LEFT JOIN courier sh ON sh.order_id = l.order_id\n  JOIN shares x ON x.line_id = l.line_id\n)",
+    ).replace(
+        "l.order_id, l.listing_id, s.currency_code, li.product_code",
+        "l.order_id, l.listing_id, s.currency_code, li.product_code, x.tax_share, x.cost_share",
+    ).replace("CAST(e.cost_total * 10000 AS HUGEINT) AS c4", "CAST(e.cost_share * 10000 AS HUGEINT) AS c4")
+    select = _MART_SELECT.replace("tax_total AS tax_local", "tax_share AS tax_local")
+    return f"WITH shares AS ({shares_sql}),\n" + base + "\n" + select
+
 MART_COLUMNS_SQL = (
     "line_id, order_date, country_code, country_name, site_id, site_code, brand, order_code, product_code, "
     "listing_name, product_name, category, quantity, unit_price_local, subtotal_local, tax_local, courier_local, "
@@ -231,3 +235,17 @@ TOP_LISTINGS_BY_REVENUE_SQL = over_mart("""
 SELECT listing_id, COUNT(*) AS lines, CAST(SUM(quantity) AS DECIMAL(24,2)) AS units,
        CAST(ROUND(SUM(revenue_usd), 2) AS DECIMAL(26,2)) AS revenue_usd
 FROM mart GROUP BY listing_id ORDER BY SUM(revenue_usd) DESC, listing_id LIMIT 50""")
+
+
+def prorated_fact_sql() -> str:
+    return _prorated_fact_sql(HEADER_COST_PRORATE_SQL)
+
+
+UNIFY_SALES_MART_PRORATED_SQL = f"SELECT {MART_COLUMNS_SQL} FROM ({prorated_fact_sql()})"
+
+COUNTRY_MARGIN_PRORATED_SQL = f"""
+WITH mart AS ({prorated_fact_sql()})
+SELECT country_code, country_name, COUNT(DISTINCT order_code) AS orders,
+       {_r2("revenue_usd")} AS revenue_usd, {_r2("total_cost_usd")} AS total_cost_usd,
+       {_r2("margin_usd")} AS margin_usd, {_ratio("margin_usd", "revenue_usd")} AS margin_pct
+FROM mart GROUP BY country_code, country_name ORDER BY margin_usd DESC NULLS FIRST, country_code"""

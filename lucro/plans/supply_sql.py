@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from lucro.plans.sales_sql import over_mart, rdiv
+from lucro.plans.sales_sql import over_mart
+from lucro.plans.sql_rounding import rdiv
 
 FX_PERIOD_CLEANUP_SQL = """
 WITH kept AS (SELECT MIN(rate_id) AS rate_id FROM fx_rates GROUP BY quote_currency, valid_from)

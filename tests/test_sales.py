@@ -18,6 +18,8 @@ CASES = [
     (jobs.monthly_margin_by_country, sql.MONTHLY_MARGIN_BY_COUNTRY_SQL),
     (jobs.currency_exposure, sql.CURRENCY_EXPOSURE_SQL),
     (jobs.margin_by_order_status, sql.MARGIN_BY_ORDER_STATUS_SQL),
+    (jobs.unify_sales_mart_prorated, sql.UNIFY_SALES_MART_PRORATED_SQL),
+    (jobs.country_margin_prorated, sql.COUNTRY_MARGIN_PRORATED_SQL),
 ]
 
 ORDERED = [
