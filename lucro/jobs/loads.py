@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lucro.jobs.sales import build_extract, build_mart
-from lucro.plans import orders, reports
-from lucro.plans.sales import MART_COLUMNS, lines_without_rate
+from lucro.plans import inventory, orders, reports
+from lucro.plans.sales import MART_COLUMNS, STUB_COLUMNS, lines_without_rate, unify_sales_stub
 from lucro.session import scratch_path
 from lucro.sources import ingest, publish
 from lucro.sources.tables import Tables
@@ -51,6 +51,93 @@ def load_mart(spark: SparkSession, data_dir: str, root: str, log_path: str) -> d
     return result
 
 
+def unify_sales_mart(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Build, publish and log the fact table; return the published rows."""
+    root = root or scratch_path(spark, "unified-sales")
+    load_mart(spark, data_dir, root, os.path.join(root, "_load_log"))
+    seen = publish.read_published(spark, root)
+    if seen is None:
+        return build_mart(Tables(spark, data_dir)).select(*MART_COLUMNS).limit(0)
+    return seen.select(*MART_COLUMNS)
+
+
+def unify_sales_mart_stub(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Build the lookup-free fact as a full refresh and return the published rows.
+
+    An empty build keeps the previous version; product codes (commercial
+    names) longer than the fact's 20-character code are written to
+    ``root/_reports/<version>/long_product_codes``; one load-log row is
+    appended.
+    """
+    root = root or scratch_path(spark, "unified-sales-stub")
+    t = Tables(spark, data_dir)
+    fact = unify_sales_stub(t.order_lines, t.sale_orders, t.web_sites, t.countries, t.listings, t.shipments).select(
+        *STUB_COLUMNS
+    )
+    result: dict = {}
+
+    def write_fact() -> int:
+        result["version"], rows = publish.publish(fact, root)
+        return rows
+
+    publish.audited(spark, os.path.join(root, "_load_log"), MODULE, MART_TABLE, "full refresh without lookups", write_fact)
+    seen = publish.read_published(spark, root)
+    if seen is None:
+        return fact.limit(0)
+    long_codes = seen.where(F.length("product_code") > 20).select(
+        "line_id", "product_code", F.length("product_code").alias("length")
+    )
+    long_codes.write.mode("overwrite").parquet(
+        os.path.join(root, "_reports", result["version"] or "empty-run", "long_product_codes")
+    )
+    return seen.select(*STUB_COLUMNS)
+
+
+def stock_posting_batch(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Decide the movement requests, append the accepted ones to a ledger copy and
+    write the rejected ones with their reason; return the decisions.
+
+    Decisions are written once (``decisions``); the accepted ledger rows
+    (``ledger``) and the rejects (``rejected``) are derived from that file,
+    so the fold runs a single time.
+    """
+    work = work_dir or scratch_path(spark, "stock-posting")
+    t = Tables(spark, data_dir)
+    decisions_path = os.path.join(work, "decisions")
+    inventory.stock_posting_batch(t.import_lines, t.stock_movements).write.mode("errorifexists").parquet(decisions_path)
+    decided = spark.read.parquet(decisions_path)
+    requests = inventory.distinct_movements(t.stock_movements)
+    accepted = requests.join(decided.where(F.col("status") == inventory.ACCEPTED).select("movement_id"), "movement_id", "left_semi")
+    accepted.write.mode("append").parquet(os.path.join(work, "ledger"))
+    rejected = requests.join(
+        decided.where(F.col("status") != inventory.ACCEPTED).select("movement_id", F.col("status").alias("reason")),
+        "movement_id",
+    )
+    rejected.write.mode("append").parquet(os.path.join(work, "rejected"))
+    return decided
+
+
+def opening_receipts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Post opening receipts for lots without one: append them to a ledger copy with
+    new movement ids above the current maximum, and return them."""
+    from lucro.operators.numbering import number_rows
+
+    work = work_dir or scratch_path(spark, "opening-receipts")
+    t = Tables(spark, data_dir)
+    receipts = inventory.opening_receipts(t.import_lines, t.stock_movements)
+    top = t.stock_movements.agg(F.coalesce(F.max("movement_id"), F.lit(0)).alias("_max"))
+    numbered = number_rows(receipts, ["lot_code"], "_n").crossJoin(top).withColumn(
+        "movement_id", (F.col("_max") + F.col("_n")).cast("long")
+    ).drop("_n", "_max")
+    ledger_rows = numbered.select(
+        "movement_id", "lot_code", "movement_type", "origin", "quantity",
+        F.lit(None).cast("string").alias("reference"), F.lit(None).cast("string").alias("note"), "moved_at",
+    )
+    path = os.path.join(work, "ledger")
+    ledger_rows.write.mode("append").parquet(path)
+    return spark.read.parquet(path).select("lot_code", "movement_type", "origin", "quantity", "moved_at")
+
+
 def mart_refresh_publish(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish a fresh fact version and return what readers now see."""
     root = root or scratch_path(spark, "unified-sales")

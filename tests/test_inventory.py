@@ -142,3 +142,29 @@ def test_vectorised_fold_equals_ordered_loop(ops, start):
     want = _loop_fold(kinds, cents, start)
     assert got[0] == want[0] and list(got[1]) == want[1] and got[2] == want[2]
     assert all(b >= 0 for b in want[1]) or start < 0
+
+
+def test_posting_job_writes_ledger_and_rejects(spark, sf_mid):
+    from lucro.jobs import loads
+
+    work = tempfile.mkdtemp(prefix="posting-job-")
+    decided = as_dict(loads.stock_posting_batch(spark, sf_mid, work_dir=work))
+    assert decided == brute_force(sf_mid)
+    ledger = {r.movement_id for r in spark.read.parquet(os.path.join(work, "ledger")).collect()}
+    rejected = {r.movement_id: r.reason for r in spark.read.parquet(os.path.join(work, "rejected")).collect()}
+    assert ledger == {k for k, v in decided.items() if v[1] == "accepted"}
+    assert rejected == {k: v[1] for k, v in decided.items() if v[1] != "accepted"}
+
+
+def test_opening_receipts_second_run_adds_nothing(spark, sf_mid):
+    from lucro.jobs import loads
+    from lucro.plans import inventory as plans
+
+    work = tempfile.mkdtemp(prefix="receipts-")
+    first = loads.opening_receipts(spark, sf_mid, work_dir=work)
+    ledger = spark.read.parquet(os.path.join(work, "ledger"))
+    t = Tables(spark, sf_mid)
+    assert ledger.select("movement_id").distinct().count() == first.count()
+    assert ledger.agg({"movement_id": "min"}).first()[0] > t.stock_movements.agg({"movement_id": "max"}).first()[0]
+    extended = t.stock_movements.unionByName(ledger.select(*t.stock_movements.columns))
+    assert plans.opening_receipts(t.import_lines, extended).count() == 0

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from lucro.jobs import checks, maintenance, orders, sales, streams, supply
+from lucro.jobs import checks, loads, maintenance, orders, sales, streams, supply
 from lucro.plans import orders_sql as osql
 from lucro.plans import quality_sql as qsql
 from lucro.plans import sales_sql as ssql
@@ -15,6 +15,8 @@ from tests.oracle import assert_same_rows
 CASES = [
     (sales.unify_sales_mart, ssql.UNIFY_SALES_MART_SQL),
     (sales.unify_sales_mart_stub, ssql.UNIFY_SALES_MART_STUB_SQL),
+    (loads.unify_sales_mart, ssql.UNIFY_SALES_MART_SQL),
+    (loads.unify_sales_mart_stub, ssql.UNIFY_SALES_MART_STUB_SQL),
     (sales.sales_extract_job, ssql.SALES_EXTRACT_SQL),
     (sales.category_profitability, ssql.CATEGORY_PROFITABILITY_SQL),
     (sales.brand_effectiveness, ssql.BRAND_EFFECTIVENESS_SQL),
@@ -73,7 +75,7 @@ CASES = [
     (streams.daily_sales_stream, psql.DAILY_SALES_STREAM_SQL),
 ]
 
-IDS = [c[0].__name__ for c in CASES]
+IDS = [f"{c[0].__module__.rsplit('.', 1)[-1]}.{c[0].__name__}" for c in CASES]
 
 
 @pytest.mark.parametrize("job,query", CASES, ids=IDS)
