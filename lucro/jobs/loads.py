@@ -120,15 +120,12 @@ def stock_posting_batch(spark: SparkSession, data_dir: str, work_dir: str | None
 def opening_receipts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Post opening receipts for lots without one: append them to a ledger copy with
     new movement ids above the current maximum, and return them."""
-    from lucro.operators.numbering import number_rows
+    from lucro.operators.numbering import next_id, number_rows
 
     work = work_dir or scratch_path(spark, "opening-receipts")
     t = Tables(spark, data_dir)
     receipts = inventory.opening_receipts(t.import_lines, t.stock_movements)
-    top = t.stock_movements.agg(F.coalesce(F.max("movement_id"), F.lit(0)).alias("_max"))
-    numbered = number_rows(receipts, ["lot_code"], "_n").crossJoin(top).withColumn(
-        "movement_id", (F.col("_max") + F.col("_n")).cast("long")
-    ).drop("_n", "_max")
+    numbered = number_rows(receipts, ["lot_code"], "movement_id", start=next_id(t.stock_movements, "movement_id"))
     ledger_rows = numbered.select(
         "movement_id", "lot_code", "movement_type", "origin", "quantity",
         F.lit(None).cast("string").alias("reference"), F.lit(None).cast("string").alias("note"), "moved_at",

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lucro.operators.keys import first_per_key
-from lucro.operators.numbering import number_rows
+from lucro.operators.numbering import next_id, number_rows
 
 
 def _source_last_wins(source: DataFrame, keys: Sequence[str], order: Sequence[str] | None) -> DataFrame:
@@ -85,9 +85,8 @@ def upsert(
     new = merged.where(~F.col("_in_t")).drop("_in_t")
     if id_col not in order:
         new = new.drop(id_col)
-    top = target.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_max"))
-    numbered = number_rows(new, order, "_n").crossJoin(top).drop(id_col)
-    new_rows = numbered.withColumn(id_col, (F.col("_max") + F.col("_n")).cast("long")).drop("_n", "_max")
+    numbered = number_rows(new, order, "_n", start=next_id(target, id_col)).drop(id_col)
+    new_rows = numbered.withColumnRenamed("_n", id_col)
     return existing.unionByName(new_rows.select(*target.columns))
 
 
@@ -109,11 +108,8 @@ def get_or_create(dim: DataFrame, names: DataFrame, key: str, id_col: str) -> Da
     wanted = names.select(key).distinct()
     found = wanted.join(dim.select(key, id_col), key, "inner").withColumn("created", F.lit(False))
     missing = wanted.join(dim.select(key), key, "left_anti")
-    top = dim.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_max"))
-    created = (
-        number_rows(missing, [key], "_n")
-        .crossJoin(top)
-        .select(key, (F.col("_max") + F.col("_n")).cast("long").alias(id_col), F.lit(True).alias("created"))
+    created = number_rows(missing, [key], id_col, start=next_id(dim, id_col)).select(
+        key, id_col, F.lit(True).alias("created")
     )
     return found.select(key, F.col(id_col).cast("long").alias(id_col), "created").unionByName(created)
 

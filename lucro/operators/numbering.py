@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lucro.session import shared_dir
@@ -22,8 +22,12 @@ from lucro.session import shared_dir
 _LOW_BITS = 1 << 33
 
 
-def number_rows(df: DataFrame, order: Sequence[str], name: str = "n", start: int = 1) -> DataFrame:
-    """Add ``name`` = start, start+1, ... in ascending ``order`` (which must be unique)."""
+def number_rows(df: DataFrame, order: Sequence[str], name: str = "n", start: int | Column = 1) -> DataFrame:
+    """Add ``name`` = start, start+1, ... in ascending ``order`` (which must be unique).
+
+    ``start`` may be a column, typically a scalar subquery such as one more
+    than a table's largest id; Spark evaluates it once, not per row.
+    """
     spark = df.sparkSession
     shared_dir(spark)
     ranged = (
@@ -40,6 +44,16 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str = "n", start: int
     ).fillna(0, subset=["_off"])
     # One row per partition: bounded by the partition count, not by the data.
     numbered = ranged.join(F.broadcast(offsets), "_pid")
-    return numbered.withColumn(name, (F.col("_off") + F.col("_pos") + F.lit(start)).cast("long")).drop(
+    first = start if isinstance(start, Column) else F.lit(start)
+    return numbered.withColumn(name, (F.col("_off") + F.col("_pos") + first).cast("long")).drop(
         "_pid", "_pos", "_off"
     )
+
+
+def next_id(table: DataFrame, id_col: str) -> Column:
+    """One more than the largest ``id_col`` of ``table`` (1 when it is empty).
+
+    An uncorrelated scalar subquery: Spark computes the one value once (a
+    partial max per map task) and uses it as a constant, so no join is needed.
+    """
+    return table.agg((F.coalesce(F.max(id_col), F.lit(0)) + 1).cast("long")).scalar()
