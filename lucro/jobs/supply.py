@@ -16,6 +16,11 @@ def fx_period_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.fx_period_cleanup(Tables(spark, data_dir).fx_rates)
 
 
+def fx_rate_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Period-over-period change of each currency's USD rate, flagging moves of 5% or more."""
+    return fx.fx_rate_moves(Tables(spark, data_dir).fx_rates)
+
+
 def current_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.current_fx_rates(Tables(spark, data_dir).fx_rates)
 

@@ -10,9 +10,12 @@ planning broadcasts it into the fact-side joins.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lucro.functions.money import dec, rounded
 from lucro.operators.keys import first_per_key
 
 
@@ -109,3 +112,33 @@ def import_current_fx(import_lines: DataFrame, fx_rates: DataFrame) -> DataFrame
         F.col("rate").isNull(), F.lit(None).cast("boolean")
     ).otherwise((F.col("_lo") != F.col("rate")) | (F.col("_hi") != F.col("rate")))
     return joined.select("import_id", "local_currency", "rate_id", "rate", differs.alias("stored_rate_differs"))
+
+
+def fx_rate_moves(fx_rates: DataFrame, jump_pct: float = 5.0) -> DataFrame:
+    """Change of each currency's USD rate from its previous period.
+
+    Over the cleaned periods of :func:`fx_period_cleanup`, every period is set
+    against the one before it in the same currency: ``change`` is the rate
+    difference, ``change_pct`` is ``100 * change / previous rate`` rounded
+    once to 4 places, ``gap_days`` counts the days between the end of the
+    previous period and this start (0 when they touch) and ``is_jump`` marks
+    moves of at least ``jump_pct`` percent either way.  The first period of a
+    currency has NULL in all of them.  A currency's history is one row per
+    period, so the window per currency stays small whatever the sales volume.
+    """
+    periods = fx_period_cleanup(fx_rates)
+    prev = F.lag(F.struct("rate_id", "rate", "effective_to")).over(
+        Window.partitionBy("quote_currency").orderBy("valid_from")
+    )
+    moved = periods.withColumn("_prev", prev)
+    change = (F.col("rate") - F.col("_prev.rate")).cast(dec(15, 6))
+    pct = rounded(F.try_divide(change.cast(dec(16, 6)) * F.lit(100), F.col("_prev.rate")), 4, 12)
+    return moved.select(
+        "quote_currency", "rate_id", "valid_from", "effective_to", "rate",
+        F.col("_prev.rate_id").alias("prev_rate_id"),
+        F.col("_prev.rate").alias("prev_rate"),
+        change.alias("change"),
+        pct.alias("change_pct"),
+        F.datediff("valid_from", F.col("_prev.effective_to")).alias("gap_days"),
+        (F.abs(pct) >= F.lit(Decimal(str(jump_pct)))).alias("is_jump"),
+    )

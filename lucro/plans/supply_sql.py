@@ -11,6 +11,19 @@ SELECT f.rate_id, f.quote_currency, f.rate, f.valid_from,
        LEAST(f.valid_to, LEAD(f.valid_from) OVER (PARTITION BY f.quote_currency ORDER BY f.valid_from)) AS effective_to
 FROM fx_rates f JOIN kept k ON k.rate_id = f.rate_id"""
 
+FX_RATE_MOVES_SQL = f"""
+WITH p AS ({FX_PERIOD_CLEANUP_SQL}),
+m AS (SELECT p.*, LAG(rate_id) OVER w AS prev_rate_id, LAG(rate) OVER w AS prev_rate,
+             LAG(effective_to) OVER w AS prev_to
+      FROM p WINDOW w AS (PARTITION BY quote_currency ORDER BY valid_from)),
+c AS (SELECT m.*, CAST(rate - prev_rate AS DECIMAL(15,6)) AS change,
+             CAST({rdiv("CAST((rate - prev_rate) * 1000000 AS HUGEINT) * 100", "CAST(prev_rate * 1000000 AS HUGEINT)", 4)}
+                  AS DECIMAL(12,4)) AS change_pct
+      FROM m)
+SELECT quote_currency, rate_id, valid_from, effective_to, rate, prev_rate_id, prev_rate, change, change_pct,
+       CAST(valid_from - prev_to AS INTEGER) AS gap_days, abs(change_pct) >= 5 AS is_jump
+FROM c"""
+
 CURRENT_FX_RATES_SQL = """
 SELECT quote_currency, rate_id, rate, valid_from FROM fx_rates WHERE valid_to IS NULL
 QUALIFY ROW_NUMBER() OVER (PARTITION BY quote_currency ORDER BY valid_from DESC, rate_id) = 1"""

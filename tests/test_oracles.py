@@ -42,6 +42,7 @@ CASES = [
     (orders.listing_dedupe, osql.LISTING_DEDUPE_SQL),
     (supply.fx_period_cleanup, psql.FX_PERIOD_CLEANUP_SQL),
     (supply.current_fx_rates, psql.CURRENT_FX_RATES_SQL),
+    (supply.fx_rate_moves, psql.FX_RATE_MOVES_SQL),
     (supply.order_fx_asof, psql.ORDER_FX_ASOF_SQL),
     (supply.fx_coverage_gaps, psql.FX_COVERAGE_GAPS_SQL),
     (supply.import_current_fx, psql.IMPORT_CURRENT_FX_SQL),
