@@ -2,10 +2,11 @@
 
 Plan shape, chosen for a large cluster:
 
-* order lines are hash-partitioned by ``order_id`` once; re-delivered copies
-  of a line are collapsed inside those partitions (copies share their order),
-  and the join to the order headers and to the per-order courier totals
-  reuses the same partitioning, so lines cross the network once for it;
+* re-delivered copies of an order line are collapsed by an aggregate that
+  combines map-side, so copies never pile up in one task; the lines then
+  join the order headers (with their per-order courier totals) by
+  ``order_id``, as a broadcast join while headers are small and as a
+  sort-merge join with adaptive skew splitting beyond that;
 * sites, countries and rate periods are catalogue data whose size does not
   grow with sales; Spark's size-checked planning broadcasts them;
 * the listing join shuffles the fact by ``listing_id``; one listing carries a
@@ -38,14 +39,16 @@ EXTRACT_COLUMNS = [
 
 
 def distinct_lines(order_lines: DataFrame, *cols: str) -> DataFrame:
-    """Order lines with re-delivered copies collapsed, partitioned by order.
+    """Order lines with re-delivered copies collapsed on (order_id, line_id).
 
-    Copies of a line are identical, so they share ``order_id``; collapsing
-    on (order_id, line_id) after hash-partitioning by ``order_id`` needs no
-    further exchange, and later joins on ``order_id`` reuse the partitioning.
+    The collapse is an aggregate, so every map task folds the copies it holds
+    before the shuffle: a line delivered any number of times sends at most one
+    row per map task, and the exchange on (order_id, line_id) stays even.
+    Later joins on ``order_id`` broadcast a small side or shuffle by order,
+    where adaptive execution splits an order that holds many lines.
     """
     keep = list(dict.fromkeys(["line_id", "order_id", *cols]))
-    return order_lines.select(*keep).repartition("order_id").dropDuplicates(["order_id", "line_id"])
+    return order_lines.select(*keep).dropDuplicates(["order_id", "line_id"])
 
 
 def order_courier_cost(sale_orders: DataFrame, shipments: DataFrame) -> DataFrame:
