@@ -101,12 +101,19 @@ def check_unique(tables: Mapping[str, DataFrame], keys: Mapping[str, list[list[s
 
 
 def check_foreign_keys(tables: Mapping[str, DataFrame], refs=FOREIGN_KEYS) -> DataFrame:
-    """Child values that match no parent row, with the number of child rows carrying each."""
+    """Child values that match no parent row, with the number of child rows carrying each.
+
+    Child rows are counted per value before the anti join (a partial
+    aggregate on every map task), so a value carried by a third of the child
+    rows reaches the join as one row, and the join compares distinct values
+    only.
+    """
     parts = []
     for child, col, parent, pcol in refs:
         c = tables[child].select(F.col(col).alias("_v")).where(F.col("_v").isNotNull())
+        per_value = c.groupBy("_v").agg(F.count(F.lit(1)).alias("rows"))
         p = tables[parent].select(F.col(pcol).alias("_v")).distinct()
-        orphans = c.join(p, "_v", "left_anti").groupBy("_v").agg(F.count(F.lit(1)).alias("rows"))
+        orphans = per_value.join(p, "_v", "left_anti")
         parts.append(orphans.select(
             F.lit(child).alias("child_table"), F.lit(col).alias("fk_name"),
             F.col("_v").cast("string").alias("fk_value"), "rows",
