@@ -15,6 +15,12 @@ def order_cost_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.order_cost_pivot(t.order_costs, t.sale_orders)
 
 
+def shipping_cost_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipping charged to customers against courier cost paid, per country and order month."""
+    t = Tables(spark, data_dir)
+    return orders.shipping_cost_recovery(t.sale_orders, t.order_costs, t.shipments, t.web_sites, t.countries)
+
+
 def order_cost_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return orders.order_cost_rows(orders.order_cost_pivot(t.order_costs, t.sale_orders))

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lucro.functions.money import dec, rounded, to_dec
+from lucro.functions.money import dec, ratio_pct, rounded, to_dec
 from lucro.functions.text import norm
 from lucro.operators.allocation import prorate
-from lucro.plans.sales import distinct_lines
+from lucro.operators.broadcast import broadcast_if_small
+from lucro.plans.sales import distinct_lines, site_dimension
 
 SHIPPING = "envío"
 PERMIT = "permiso sanitario"
@@ -199,3 +200,54 @@ def mart_key_duplicates(order_lines: DataFrame, sale_orders: DataFrame, listings
     )
     g = joined.groupBy("order_code", "product_code").agg(F.count(F.lit(1)).alias("lines"))
     return g.where(F.col("lines") > 1)
+
+
+def shipping_cost_recovery(
+    sale_orders: DataFrame,
+    order_costs: DataFrame,
+    shipments: DataFrame,
+    web_sites: DataFrame,
+    countries: DataFrame,
+) -> DataFrame:
+    """Per selling country and order month: shipping charged to customers
+    against what couriers were paid for the same orders.
+
+    Shipping charged sums the orders' shipping cost rows (type compared
+    trimmed and case-insensitively; a second shipping row counts too, even
+    though the header total leaves it out).  Courier cost paid sums the
+    orders' shipments.  Both are in the country's currency.  ``recovery_pct``
+    is ``100 * charged / paid`` rounded once to 2 places, NULL when nothing
+    was paid.  Orders whose site or country is unknown are left out.
+
+    Cost rows and shipments are summed per order first, so each side reaches
+    the joins as one partially aggregated row per order.  The site dimension
+    is broadcast after a row-count check, so a site that takes a large share
+    of the orders never concentrates them in one join task.
+    """
+    charged = (
+        order_costs.where(norm("cost_type") == SHIPPING)
+        .groupBy("order_id")
+        .agg(F.sum("amount").alias("_charged"))
+    )
+    paid = shipments.groupBy("order_id").agg(
+        F.sum("courier_cost_local").alias("_paid"), F.count(F.lit(1)).alias("_shipments")
+    )
+    sites = broadcast_if_small(site_dimension(web_sites, countries).select("site_id", "country_code", "country_name"))
+    orders = sale_orders.select("order_id", "site_id", F.trunc(F.to_date("ordered_at"), "month").alias("month"))
+    joined = (
+        orders.join(sites, "site_id", "inner")
+        .join(charged, "order_id", "left")
+        .join(paid, "order_id", "left")
+    )
+    g = joined.groupBy("country_code", "country_name", "month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("_shipments").alias("shipped_orders"),
+        F.sum(F.coalesce("_charged", F.lit(0))).alias("charged"),
+        F.sum(F.coalesce("_paid", F.lit(0))).alias("paid"),
+    )
+    return g.select(
+        "country_code", "country_name", "month", "orders", "shipped_orders",
+        F.col("charged").cast(dec(26, 4)).alias("shipping_charged_local"),
+        F.col("paid").cast(dec(26, 4)).alias("courier_paid_local"),
+        ratio_pct(F.col("charged"), F.col("paid")).alias("recovery_pct"),
+    )

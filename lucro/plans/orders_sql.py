@@ -118,3 +118,22 @@ WITH g AS (SELECT retail_product_id, site_id, MIN(listing_id) AS kept_listing_id
            FROM listings GROUP BY retail_product_id, site_id)
 SELECT g.retail_product_id, g.site_id, g.kept_listing_id, g.duplicates, l.commercial_name, l.product_code, l.active
 FROM g JOIN listings l ON l.listing_id = g.last_id"""
+
+SHIPPING_COST_RECOVERY_SQL = f"""
+WITH c AS (SELECT order_id, SUM(amount) AS charged FROM order_costs
+           WHERE lower(trim(cost_type)) = 'envío' GROUP BY order_id),
+p AS (SELECT order_id, SUM(courier_cost_local) AS paid FROM shipments GROUP BY order_id),
+o AS (SELECT o.order_id, k.iso_code AS country_code, k.country_name,
+             CAST(date_trunc('month', CAST(o.ordered_at AS DATE)) AS DATE) AS month
+      FROM sale_orders o JOIN web_sites s ON s.site_id = o.site_id JOIN countries k ON k.country_id = s.country_id),
+g AS (SELECT o.country_code, o.country_name, o.month, COUNT(*) AS orders,
+             COUNT(p.order_id) AS shipped_orders,
+             SUM(COALESCE(c.charged, 0)) AS charged, SUM(COALESCE(p.paid, 0)) AS paid
+      FROM o LEFT JOIN c ON c.order_id = o.order_id LEFT JOIN p ON p.order_id = o.order_id
+      GROUP BY o.country_code, o.country_name, o.month)
+SELECT country_code, country_name, month, orders, shipped_orders,
+       CAST(charged AS DECIMAL(26,4)) AS shipping_charged_local,
+       CAST(paid AS DECIMAL(26,4)) AS courier_paid_local,
+       CAST({rdiv("CAST(charged * 10000 AS HUGEINT) * 100", "CAST(paid * 10000 AS HUGEINT)", 2)} AS DECIMAL(26,2))
+         AS recovery_pct
+FROM g"""
