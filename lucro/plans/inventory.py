@@ -9,6 +9,7 @@ that id (a uniformly spread key) before grouping by lot.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 from lucro.functions.money import dec
 from lucro.functions.text import norm
 from lucro.operators.keys import first_per_key
+from lucro.session import shared_dir
 
 RECEIPT = "entrada"
 WITHDRAWAL = "salida"
@@ -249,10 +251,135 @@ def fold_lot(kinds: np.ndarray, cents: np.ndarray, balance: int) -> tuple[list[s
 _REASON = {KIND_BAD_QTY: BAD_QUANTITY, KIND_BAD_TYPE: BAD_TYPE}
 
 
+# Splitting a lot's chain -----------------------------------------------------
+#
+# A run of requests maps every starting balance b to the balance after it.
+# Receipts add; a withdrawal of c subtracts c where the balance is at least
+# c and changes nothing below.  Starting from the identity, the map stays a
+# set of pieces "b -> b + offset" on [breakpoint_i, breakpoint_i+1): each
+# withdrawal splits a piece at most where that piece reaches c.  A run of a
+# lot that is cut by a partition boundary is summarised by its map, the maps
+# of one lot are chained in order to find where each run starts, and every
+# run is then folded on its own.  Maps of real ledgers have a handful of
+# pieces; a run whose map outgrows MAX_MAP_PIECES is summarised by its raw
+# requests instead, which the chaining replays exactly.
+
+MAX_MAP_PIECES = 256
+
+
+def balance_map(kinds: np.ndarray, cents: np.ndarray, max_pieces: int = MAX_MAP_PIECES):
+    """The balance map of a run as (breakpoints, offsets), or None when it
+    would need more than ``max_pieces`` pieces."""
+    kinds = np.asarray(kinds)
+    cents = np.asarray(cents, dtype=np.int64)
+    xs = np.zeros(1, dtype=np.int64)
+    offs = np.zeros(1, dtype=np.int64)
+    delta = np.where(kinds == KIND_RECEIPT, cents, np.where(kinds == KIND_WITHDRAWAL, -cents, 0))
+    i, n = 0, len(kinds)
+    window = FOLD_WINDOW_MIN
+    while i < n:
+        if len(xs) == 1:
+            # One piece b -> b + o on [0, inf): every withdrawal is accepted for
+            # every b >= 0 while o plus the running sum stays >= 0, so the
+            # stretch up to the first negative running sum is a plain sum.
+            j = min(n, i + window)
+            running = offs[0] + np.cumsum(delta[i:j])
+            negative = np.flatnonzero(running < 0)
+            stop = j if negative.size == 0 else i + int(negative[0])
+            if stop > i:
+                offs[0] = running[stop - i - 1]
+            window = min(window * 2, FOLD_WINDOW_MAX) if negative.size == 0 else FOLD_WINDOW_MIN
+            i = stop
+            if i == n or negative.size == 0:
+                continue
+        if kinds[i] == KIND_RECEIPT:
+            offs = offs + cents[i]
+        elif kinds[i] == KIND_WITHDRAWAL:
+            c = cents[i]
+            y = c - offs  # on piece k the balance reaches c from b = y[k] on
+            ends = np.r_[xs[1:], np.iinfo(np.int64).max]
+            new_offs = np.where(y <= xs, offs - c, offs)
+            split = np.flatnonzero((y > xs) & (y < ends))
+            if split.size:
+                xs = np.insert(xs, split + 1, y[split])
+                new_offs = np.insert(new_offs, split + 1, offs[split] - c)
+            keep = np.r_[True, new_offs[1:] != new_offs[:-1]]
+            xs, offs = xs[keep], new_offs[keep]
+            if len(xs) > max_pieces:
+                return None
+        i += 1
+    return xs, offs
+
+
+def apply_balance_map(xs: np.ndarray, offs: np.ndarray, balance: int) -> int:
+    """Balance after the run for a starting ``balance`` >= 0."""
+    k = int(np.searchsorted(xs, balance, side="right")) - 1
+    return int(balance + offs[k])
+
+
+RUN_SUMMARY = T.StructType([
+    T.StructField("lot_code", T.StringType()),
+    T.StructField("_pid", T.IntegerType()),
+    T.StructField("breakpoints", T.ArrayType(T.LongType())),
+    T.StructField("offsets", T.ArrayType(T.LongType())),
+    T.StructField("raw_kinds", T.ArrayType(T.IntegerType())),
+    T.StructField("raw_cents", T.ArrayType(T.LongType())),
+])
+RUN_START = T.StructType([
+    T.StructField("lot_code", T.StringType()),
+    T.StructField("_pid", T.IntegerType()),
+    T.StructField("_start", T.LongType()),
+])
+
+
+def _summarize_runs(batches, max_pieces: int = MAX_MAP_PIECES):
+    """mapInPandas body: one balance map per (lot, partition) run of the rows
+    it receives, sorted by (lot, movement id) within the partition."""
+    runs: dict[tuple, list] = {}
+    order = []
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        for (lot, pid), part in pdf.groupby(["lot_code", "_pid"], sort=False):
+            key = (lot, int(pid))
+            if key not in runs:
+                runs[key] = []
+                order.append(key)
+            runs[key].append((part["kind"].to_numpy(), part["cents"].to_numpy()))
+    rows = []
+    for key in order:
+        kinds = np.concatenate([k for k, _ in runs[key]])
+        cents = np.concatenate([c for _, c in runs[key]]).astype(np.int64)
+        m = balance_map(kinds, cents, max_pieces)
+        if m is None:
+            rows.append((*key, None, None, kinds.astype(np.int32).tolist(), cents.tolist()))
+        else:
+            rows.append((*key, m[0].tolist(), m[1].tolist(), None, None))
+    if rows:
+        yield pd.DataFrame(rows, columns=[f.name for f in RUN_SUMMARY.fields])
+
+
+def _chain_starts(pdf: pd.DataFrame) -> pd.DataFrame:
+    """applyInPandas body for one lot: its runs in partition order, each with
+    the balance it starts from."""
+    pdf = pdf.sort_values("_pid")
+    balance = 0
+    starts = []
+    for row in pdf.itertuples(index=False):
+        starts.append(balance)
+        if row.breakpoints is not None:
+            balance = apply_balance_map(np.asarray(row.breakpoints), np.asarray(row.offsets), balance)
+        else:
+            balance = fold_lot(np.asarray(row.raw_kinds), np.asarray(row.raw_cents), balance)[2]
+    return pd.DataFrame({"lot_code": pdf["lot_code"].to_numpy(), "_pid": pdf["_pid"].to_numpy(), "_start": starts})
+
+
 def _fold_partitions(batches):
-    """mapInPandas body: rows arrive sorted by (lot, movement id); the running
-    balance is carried across batches, so memory stays at one batch."""
-    current_lot = None
+    """mapInPandas body: rows arrive sorted by (lot, movement id) within a
+    range partition; a lot's run starts from ``_start`` (0 when NULL, the
+    lot's first run) and its running balance is carried across batches, so
+    memory stays at one batch."""
+    current = None
     balance = 0
     for pdf in batches:
         if pdf.empty:
@@ -261,6 +388,7 @@ def _fold_partitions(batches):
         kinds = pdf["kind"].to_numpy()
         cents = pdf["cents"].to_numpy()
         known = pdf["known"].to_numpy()
+        run_starts = pdf["_start"]
         status = np.empty(len(pdf), dtype=object)
         after = np.zeros(len(pdf), dtype=np.int64)
         valid = np.ones(len(pdf), dtype=bool)
@@ -269,8 +397,9 @@ def _fold_partitions(batches):
         ends = np.r_[starts[1:], len(pdf)]
         for s, e in zip(starts, ends):
             lot = lot_codes[s]
-            if lot != current_lot:
-                current_lot, balance = lot, 0
+            if lot != current:
+                first = run_starts.iloc[s]
+                current, balance = lot, (0 if pd.isna(first) else int(first))
             if not known[s]:
                 # Unknown lot: no balance; the earlier checks still name the reason.
                 status[s:e] = [_REASON.get(int(k), UNKNOWN_LOT) for k in kinds[s:e]]
@@ -287,20 +416,60 @@ def _fold_partitions(batches):
         })
 
 
-def stock_posting_batch(import_lines: DataFrame, stock_movements: DataFrame) -> DataFrame:
+def stock_posting_batch(
+    import_lines: DataFrame,
+    stock_movements: DataFrame,
+    partitions: int | None = None,
+    max_map_pieces: int = MAX_MAP_PIECES,
+) -> DataFrame:
     """Decide every distinct movement request in ``movement_id`` order per lot.
 
     Checks, first failure wins: quantity <= 0, unknown type, unknown lot,
     then a withdrawal above the current balance.  Each decision depends on
-    all earlier decisions of its lot (a rejected withdrawal changes nothing),
-    so one lot's requests are folded in order: requests are hash-partitioned
-    by lot, sorted by (lot, movement id) within the partition and folded by a
-    streaming pass that keeps only the running balance, so a lot of any size
-    is processed without being held in memory.  Lots fold in parallel.
+    all earlier decisions of its lot (a rejected withdrawal changes nothing).
+
+    Requests are range-partitioned on (lot, movement id) into ``partitions``
+    parts (default: the session's shuffle partitions) and checkpointed to the
+    shared folder, so a lot that holds a large share of the ledger is spread
+    over several partitions instead of landing in one task.  A lot cut by a
+    partition boundary is chained exactly: each of its runs is summarised by
+    its balance map, the maps are applied in order to find each run's
+    starting balance (at most two cut runs per partition, so that table is
+    bounded by the partition count and broadcast), and then every partition
+    folds its rows in order, in parallel, holding one batch at a time.
+    ``max_map_pieces`` bounds a run's summary; a run beyond it is replayed
+    from its raw requests.
     """
+    spark = import_lines.sparkSession
+    shared_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     kinds = request_kinds(distinct_movements(stock_movements), import_lines)
-    ordered = kinds.repartition("lot_code").sortWithinPartitions("lot_code", "movement_id")
-    decided = ordered.mapInPandas(_fold_partitions, DECISION_SCHEMA)
+    ranged = (
+        kinds.repartitionByRange(n, "lot_code", "movement_id")
+        .sortWithinPartitions("lot_code", "movement_id")
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    # Partitions are ranges of (lot, movement id): a lot is cut when it is
+    # found in more than one partition, and only a partition's first and last
+    # lot can be.  One row per partition.
+    edges = ranged.where("known").groupBy("_pid").agg(
+        F.min("lot_code").alias("_first"), F.max("lot_code").alias("_last")
+    )
+    cut = (
+        edges.select("_pid", F.explode(F.array_distinct(F.array("_first", "_last"))).alias("lot_code"))
+        .groupBy("lot_code")
+        .agg(F.count(F.lit(1)).alias("_parts"))
+        .where(F.col("_parts") > 1)
+        .select("lot_code")
+    )
+    cut_rows = ranged.where("known").join(F.broadcast(cut), "lot_code", "left_semi")
+    summaries = cut_rows.sortWithinPartitions("lot_code", "movement_id").mapInPandas(
+        functools.partial(_summarize_runs, max_pieces=max_map_pieces), RUN_SUMMARY
+    )
+    run_starts = summaries.groupBy("lot_code").applyInPandas(_chain_starts, RUN_START)
+    with_start = ranged.join(F.broadcast(run_starts), ["lot_code", "_pid"], "left")
+    decided = with_start.sortWithinPartitions("lot_code", "movement_id").mapInPandas(_fold_partitions, DECISION_SCHEMA)
     return decided.select(
         "movement_id", "lot_code", "status",
         (F.col("balance_cents").cast(dec(24, 0)) / F.lit(100)).cast(dec(24, 2)).alias("balance_after"),

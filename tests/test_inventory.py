@@ -73,6 +73,26 @@ def test_odd_rows_batch(spark, data_root):
     assert as_dict(supply.stock_posting_batch(spark, odd)) == brute_force(odd)
 
 
+def busiest_lot_parts(decisions) -> int:
+    from pyspark.sql import functions as F
+
+    top = decisions.groupBy("lot_code").count().orderBy(F.desc("count")).first().lot_code
+    return decisions.where(F.col("lot_code") == top).select(F.spark_partition_id()).distinct().count()
+
+
+def test_busy_lot_cut_over_many_partitions_matches_brute_force(spark, sf_mid):
+    t = Tables(spark, sf_mid)
+    decided = inv.stock_posting_batch(t.import_lines, t.stock_movements, partitions=64)
+    assert busiest_lot_parts(decided) > 1
+    assert as_dict(decided) == brute_force(sf_mid)
+
+
+def test_cut_runs_replayed_from_raw_requests(spark, sf_mid):
+    t = Tables(spark, sf_mid)
+    decided = inv.stock_posting_batch(t.import_lines, t.stock_movements, partitions=64, max_map_pieces=1)
+    assert as_dict(decided) == brute_force(sf_mid)
+
+
 def test_stream_matches_batch(spark, sf_mid):
     work = tempfile.mkdtemp(prefix="posting-")
     got = as_dict(streams.stock_posting_stream(spark, sf_mid, work_dir=work))
@@ -168,3 +188,19 @@ def test_opening_receipts_second_run_adds_nothing(spark, sf_mid):
     assert ledger.agg({"movement_id": "min"}).first()[0] > t.stock_movements.agg({"movement_id": "max"}).first()[0]
     extended = t.stock_movements.unionByName(ledger.select(*t.stock_movements.columns))
     assert plans.opening_receipts(t.import_lines, extended).count() == 0
+
+
+@settings(max_examples=300, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from([0, 0, 1, 1, 1, 2, 3]), st.integers(1, 400)), max_size=400),
+    st.lists(st.integers(0, 5000), min_size=1, max_size=20),
+)
+def test_balance_map_equals_fold_for_every_start(ops, starts):
+    kinds = [k for k, _ in ops]
+    cents = [c for _, c in ops]
+    found = inv.balance_map(kinds, cents, max_pieces=10_000)
+    assert found is not None
+    xs, offs = found
+    assert xs[0] == 0 and all(a < b for a, b in zip(xs, xs[1:]))
+    for b in [*starts, *xs.tolist(), *(x - 1 for x in xs.tolist() if x > 0)]:
+        assert inv.apply_balance_map(xs, offs, b) == _loop_fold(kinds, cents, b)[2]
