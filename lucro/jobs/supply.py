@@ -188,3 +188,10 @@ def product_sales_vs_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select(
         "product_code", units.alias("units_sold"), "received", "on_hand", (units > F.col("received")).alias("oversold")
     )
+
+
+def stock_days_of_cover(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
+    """Units on hand per product against its selling rate over the last 90 days of sales."""
+    t = Tables(spark, data_dir)
+    stock = inventory.stock_by_product(t.import_lines, t.stock_movements, t.base_products)
+    return inventory.days_of_cover(build_mart(t), stock, days)

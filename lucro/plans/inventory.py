@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lucro.functions.money import dec
+from lucro.functions.money import dec, to_dec
 from lucro.functions.text import norm
 from lucro.operators.keys import first_per_key
 from lucro.session import shared_dir
@@ -80,6 +80,37 @@ def stock_by_product(import_lines: DataFrame, stock_movements: DataFrame, base_p
     )
 
 
+def days_of_cover(mart: DataFrame, stock: DataFrame, days: int = 90) -> DataFrame:
+    """Per product: units on hand against the recent selling rate.
+
+    The selling window is the ``days`` calendar days up to the latest order
+    date of the fact (both ends included); that date is a scalar subquery,
+    so the report depends only on the data.  ``avg_daily_units`` is the
+    window's units over ``days`` (4 places); ``days_of_cover`` is
+    ``max(on_hand, 0) * days / units`` rounded once to 1 place, NULL when
+    nothing sold in the window.  ``on_hand`` is the ledger's signed sum and
+    stays negative where withdrawals exceeded receipts, so such products show
+    up with 0 days of cover.  ``stock`` comes from :func:`stock_by_product`.
+    """
+    last = mart.agg(F.max("order_date")).scalar()
+    recent = (
+        mart.where(F.col("order_date").between(F.date_sub(last, days - 1), last))
+        .groupBy("product_code")
+        .agg(F.sum("quantity").alias("_units"))
+    )
+    joined = stock.join(recent, "product_code", "left")
+    units = F.coalesce(F.col("_units"), F.lit(0))
+    stocked = F.greatest(to_dec("on_hand", 18, 2), F.lit(0).cast(dec(18, 2)))
+    cover = (stocked * F.lit(days)).cast(dec(22, 2)) / to_dec("_units", 18, 2)
+    return joined.select(
+        "product_code",
+        "on_hand",
+        units.cast(dec(24, 2)).alias("units_sold"),
+        F.round(to_dec(units, 22, 2) / F.lit(days), 4).cast(dec(20, 4)).alias("avg_daily_units"),
+        F.when(F.col("_units") > 0, F.round(cover, 1)).cast(dec(20, 1)).alias("days_of_cover"),
+    )
+
+
 def lot_expiry_watch(
     import_lines: DataFrame, stock_movements: DataFrame, as_of: str | dt.date = "2025-12-31", days: int = 90
 ) -> DataFrame:

@@ -196,3 +196,18 @@ WITH l AS (SELECT DISTINCT line_id, order_id, subtotal_local FROM order_lines)
 SELECT o.site_id, CAST(o.ordered_at AS DATE) AS order_date, COUNT(*) AS lines,
        CAST(SUM(l.subtotal_local) AS DECIMAL(26,4)) AS revenue_local
 FROM l JOIN sale_orders o ON o.order_id = l.order_id GROUP BY 1, 2"""
+
+STOCK_DAYS_OF_COVER_SQL = over_mart(f"""
+, {_BALANCES},
+per AS (SELECT l.product_code, SUM(b.balance) AS on_hand
+        FROM lots l JOIN bal b ON b.lot_code = l.lot_code GROUP BY l.product_code),
+stock AS (SELECT p.product_code, CAST(COALESCE(per.on_hand, 0) AS DECIMAL(24,2)) AS on_hand
+          FROM (SELECT DISTINCT product_code FROM base_products) p LEFT JOIN per ON per.product_code = p.product_code),
+recent AS (SELECT product_code, SUM(quantity) AS units FROM mart
+           WHERE order_date BETWEEN (SELECT MAX(order_date) FROM mart) - 89 AND (SELECT MAX(order_date) FROM mart)
+           GROUP BY product_code)
+SELECT s.product_code, s.on_hand, CAST(COALESCE(r.units, 0) AS DECIMAL(24,2)) AS units_sold,
+       CAST({rdiv("CAST(COALESCE(r.units, 0) * 100 AS HUGEINT)", "9000", 4)} AS DECIMAL(20,4)) AS avg_daily_units,
+       CASE WHEN r.units > 0 THEN CAST({rdiv("CAST(greatest(s.on_hand, 0) * 100 AS HUGEINT) * 90", "CAST(r.units * 100 AS HUGEINT)", 1)}
+                                       AS DECIMAL(20,1)) END AS days_of_cover
+FROM stock s LEFT JOIN recent r ON r.product_code = s.product_code""")

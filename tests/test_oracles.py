@@ -63,6 +63,7 @@ CASES = [
     (supply.movements_with_known_lot, psql.MOVEMENTS_WITH_KNOWN_LOT_SQL),
     (supply.resolve_lot_ids, psql.RESOLVE_LOT_IDS_SQL),
     (supply.product_sales_vs_stock, psql.PRODUCT_SALES_VS_STOCK_SQL),
+    (supply.stock_days_of_cover, psql.STOCK_DAYS_OF_COVER_SQL),
     (checks.check_unique, qsql.CHECK_UNIQUE_SQL),
     (checks.check_foreign_keys, qsql.CHECK_FOREIGN_KEYS_SQL),
     (checks.check_rules, qsql.CHECK_RULES_SQL),
