@@ -7,8 +7,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-
 from lucro.session import scratch_path
 from lucro.sources.tables import Tables, table_path
 from lucro.streaming import jobs as streaming
@@ -23,7 +21,10 @@ def _run(query) -> None:
 def stock_posting_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     work = work_dir or scratch_path(spark, "stock-posting")
     t = Tables(spark, data_dir)
-    requests = streaming.read_stream(spark, table_path(data_dir, "stock_movements"), "stock_movements")
+    requests = streaming.read_stream(
+        spark, table_path(data_dir, "stock_movements"), "stock_movements",
+        bytes_per_trigger=streaming.POSTING_BYTES_PER_TRIGGER,
+    )
     _run(streaming.stock_posting_query(requests, t.import_lines, os.path.join(work, "out"), os.path.join(work, "checkpoint")))
     return streaming.read_decisions(spark, os.path.join(work, "out"))
 

@@ -32,15 +32,28 @@ from lucro.plans.sales import unify_sales
 from lucro.sources.tables import SCHEMAS
 
 
-def read_stream(spark: SparkSession, source: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
+def read_stream(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    files_per_trigger: int | None = None,
+    bytes_per_trigger: int | None = None,
+) -> DataFrame:
     """A file stream of one extract: ``source`` is a folder of Parquet files or one file.
 
     A single file is streamed as its folder filtered to that file name, so
     files added to the folder later under the same name pattern are picked up.
+    ``files_per_trigger`` or ``bytes_per_trigger`` (not both) caps how much
+    input one micro-batch takes; a file larger than the byte cap still forms
+    one batch by itself.
     """
+    if files_per_trigger and bytes_per_trigger:
+        raise ValueError("give files_per_trigger or bytes_per_trigger, not both")
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(bytes_per_trigger))
     if source.endswith(".parquet") and os.path.isfile(source):
         reader = reader.option("pathGlobFilter", os.path.basename(source))
         source = os.path.dirname(source)
@@ -58,6 +71,11 @@ POSTING_OUT = T.StructType([
 POSTING_STATE = T.StructType([T.StructField("balance_cents", T.LongType())])
 
 
+# Input bytes per posting micro-batch.  A lot's rows of one micro-batch are
+# decided together in memory, so the cap bounds what the busiest lot brings.
+POSTING_BYTES_PER_TRIGGER = 256 * 1024 * 1024
+
+
 def _post_group(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """One lot's requests of a micro-batch, decided in arrival order from the saved balance."""
     pdf = pd.concat(list(batches), ignore_index=True).sort_values("movement_id", kind="stable")

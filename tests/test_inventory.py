@@ -129,6 +129,24 @@ def test_stream_restart_resumes_without_double_posting(spark, sf_mid):
     assert as_dict(decisions) == brute_force(sf_mid)
 
 
+def test_byte_capped_stream_posts_file_by_file(spark, sf_mid):
+    work = tempfile.mkdtemp(prefix="posting-bytes-")
+    feed = os.path.join(work, "feed")
+    os.makedirs(feed)
+    table = pq.read_table(os.path.join(sf_mid, "stock_movements.parquet"))
+    n = table.num_rows
+    cuts = [0, n // 3, 2 * n // 3, n]
+    for i in range(3):
+        pq.write_table(table.slice(cuts[i], cuts[i + 1] - cuts[i]), os.path.join(feed, f"part-{i}.parquet"))
+    t = Tables(spark, sf_mid)
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    requests = streaming.read_stream(spark, feed, "stock_movements", bytes_per_trigger=1)
+    streaming.stock_posting_query(requests, t.import_lines, out, ckpt).awaitTermination()
+    batches = [d for d in os.listdir(os.path.join(out, "decisions")) if d.startswith("batch=")]
+    assert len(batches) == 3
+    assert as_dict(streaming.read_decisions(spark, out)) == brute_force(sf_mid)
+
+
 def _loop_fold(kinds, cents, balance):
     status, after = [], []
     for k, c in zip(kinds, cents):
