@@ -460,8 +460,8 @@ def stock_posting_batch(
     all earlier decisions of its lot (a rejected withdrawal changes nothing).
 
     Requests are range-partitioned on (lot, movement id) into ``partitions``
-    parts (default: the session's shuffle partitions) and checkpointed to the
-    shared folder, so a lot that holds a large share of the ledger is spread
+    parts (default: the shuffle partitions, merged by adaptive execution up
+    to its advisory size) and checkpointed to the shared folder, so a lot that holds a large share of the ledger is spread
     over several partitions instead of landing in one task.  A lot cut by a
     partition boundary is chained exactly: each of its runs is summarised by
     its balance map, the maps are applied in order to find each run's
@@ -471,12 +471,14 @@ def stock_posting_batch(
     ``max_map_pieces`` bounds a run's summary; a run beyond it is replayed
     from its raw requests.
     """
-    spark = import_lines.sparkSession
-    shared_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(import_lines.sparkSession)
     kinds = request_kinds(distinct_movements(stock_movements), import_lines)
+    # Without an explicit count adaptive execution merges neighbouring ranges
+    # up to its advisory partition size; merged ranges are still ranges.
+    by_range = ("lot_code", "movement_id")
+    spread = kinds.repartitionByRange(partitions, *by_range) if partitions else kinds.repartitionByRange(*by_range)
     ranged = (
-        kinds.repartitionByRange(n, "lot_code", "movement_id")
+        spread
         .sortWithinPartitions("lot_code", "movement_id")
         .withColumn("_pid", F.spark_partition_id())
         .checkpoint(eager=True)
