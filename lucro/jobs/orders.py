@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lucro.functions.clock import utc_wall_clock
 from lucro.plans import orders
 from lucro.plans.sales import order_courier_cost as courier_cost
 from lucro.sources.tables import Tables
@@ -112,7 +113,7 @@ def attach_current_price(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     lines = distinct_lines(t.order_lines, "listing_id", "unit_price_local", "created_at")
     versions = lines.groupBy("listing_id", F.col("unit_price_local").alias("price")).agg(
-        F.to_date(F.min("created_at")).alias("valid_from"), F.min("line_id").alias("_first_line")
+        F.to_date(F.min(utc_wall_clock("created_at"))).alias("valid_from"), F.min("line_id").alias("_first_line")
     )
     history = derive_valid_to(
         versions.withColumn("_order", F.struct("valid_from", "_first_line")), ["listing_id"], "_order", "_next"
@@ -187,6 +188,6 @@ def shipment_tracking_events(spark: SparkSession, data_dir: str) -> DataFrame:
         for code, place, note, days in TRACKING_MILESTONES
     ])
     events = ships.select("shipment_id", "created_at", F.inline(milestones))
-    at = F.col("created_at").cast("timestamp_ntz") + F.make_dt_interval(F.col("days"))
+    at = utc_wall_clock("created_at") + F.make_dt_interval(F.col("days"))
     return events.select("shipment_id", "status", "place", "note", at.alias("event_at"))
 

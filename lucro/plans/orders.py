@@ -8,9 +8,10 @@ size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lucro.functions.clock import utc_wall_clock
 from lucro.functions.money import dec, ratio_pct, rounded, to_dec
 from lucro.functions.text import norm
 from lucro.operators.allocation import prorate
@@ -172,9 +173,7 @@ def late_loaded_orders(sale_orders: DataFrame, lag_hours: int = 24) -> DataFrame
     The load time is a UTC instant and the order time a wall clock read as
     UTC; the lag is their difference, independent of the session time zone.
     """
-    spark: SparkSession = sale_orders.sparkSession
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    created_utc = F.convert_timezone(F.lit(tz), F.lit("UTC"), F.col("created_at").cast("timestamp_ntz"))
+    created_utc = utc_wall_clock("created_at")
     lag_us = F.timestamp_diff("MICROSECOND", F.col("ordered_at"), created_utc)
     limit_us = lag_hours * 3_600_000_000
     g = sale_orders.select(

@@ -81,3 +81,18 @@ def test_site_config_build_round_trip(spark):
     doc = quality.site_config_json_build(sites, countries).first().config
     parsed = spark.range(1).select(F.from_json(F.lit(doc), "pais string, moneda string, idioma string").alias("j")).first().j
     assert (parsed.pais, parsed.moneda, parsed.idioma) == ("CO", "COP", None) and '"idioma":null' in doc
+
+
+def test_utc_wall_clock_ignores_session_zone_even_in_a_repeated_hour(spark):
+    from lucro.functions.clock import utc_wall_clock
+
+    # 2024-04-07 03:30 UTC is 23:30 in Santiago during the hour its clocks repeat.
+    micros = int(dt.datetime(2024, 4, 7, 3, 30, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    df = spark.createDataFrame([(micros,)], "m long").select(F.timestamp_micros("m").alias("at"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ["UTC", "America/Santiago", "Asia/Tokyo"]:
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            assert df.select(utc_wall_clock("at").alias("w")).first().w == dt.datetime(2024, 4, 7, 3, 30)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
