@@ -134,3 +134,9 @@ def approx_customers_per_brand(spark: SparkSession, data_dir: str, rsd: float =
         F.count(F.lit(1)).alias("orders"), F.approx_count_distinct("customer_id", rsd).alias("customers")
     )
     return g.select("brand_name", "month", "orders", F.col("customers").cast("long")).orderBy("brand_name", "month")
+
+
+def customer_cohort_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and margin by customer cohort (month of first order) and order month."""
+    t = Tables(spark, data_dir)
+    return reports.customer_cohort_margin(build_mart(t), t.sale_orders)

@@ -256,6 +256,47 @@ def margin_by_order_status(mart: DataFrame, sale_orders: DataFrame) -> DataFrame
     return g.select("status_code", "lines", _money("revenue_usd"), _money("margin_usd")).orderBy("status_code")
 
 
+def customer_cohort_margin(mart: DataFrame, sale_orders: DataFrame) -> DataFrame:
+    """Per (cohort month, order month): customers, orders, revenue, margin and margin ratio.
+
+    A customer's cohort is the month of their first order in ``sale_orders``
+    (lines or not); an order's customer is its lowest ``customer_id``.  Fact
+    lines of orders without a known customer keep a NULL cohort.  Aggregated
+    in three steps (order, customer, cell) so the distinct counts need no row
+    expansion and a customer with many orders costs one partial row per task.
+    """
+    month = F.trunc(F.to_date("ordered_at"), "month")
+    customer_of = sale_orders.groupBy("order_id").agg(F.min("customer_id").alias("customer_id"))
+    cohorts = (
+        sale_orders.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.min(month).alias("cohort_month"))
+    )
+    lines = mart.select(
+        "order_id", F.trunc("order_date", "month").alias("order_month"), "revenue_usd", "margin_usd"
+    )
+    joined = lines.join(customer_of, "order_id", "left").join(cohorts, "customer_id", "left")
+    cell = ["cohort_month", "order_month"]
+    per_order = joined.groupBy(*cell, "customer_id", "order_id").agg(*_sums("revenue_usd", "margin_usd"))
+    per_customer = per_order.groupBy(*cell, "customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), *_sums("revenue_usd", "margin_usd")
+    )
+    g = per_customer.groupBy(*cell).agg(
+        F.count("customer_id").alias("customers"),
+        F.sum("orders").alias("orders"),
+        *_sums("revenue_usd", "margin_usd"),
+    )
+    out = g.select(
+        *cell,
+        "customers",
+        F.col("orders").cast("long").alias("orders"),
+        _money("revenue_usd"),
+        _money("margin_usd"),
+        ratio_pct(F.col("margin_usd"), F.col("revenue_usd")).alias("margin_pct"),
+    )
+    return out.orderBy(F.asc_nulls_first("cohort_month"), "order_month")
+
+
 def top_listings_by_revenue(mart: DataFrame, k: int = 50) -> DataFrame:
     """The ``k`` listings with the highest USD revenue; ties to the lowest id."""
     g = mart.groupBy("listing_id").agg(

@@ -249,3 +249,15 @@ SELECT country_code, country_name, COUNT(DISTINCT order_code) AS orders,
        {_r2("revenue_usd")} AS revenue_usd, {_r2("total_cost_usd")} AS total_cost_usd,
        {_r2("margin_usd")} AS margin_usd, {_ratio("margin_usd", "revenue_usd")} AS margin_pct
 FROM mart GROUP BY country_code, country_name ORDER BY margin_usd DESC NULLS FIRST, country_code"""
+
+CUSTOMER_COHORT_MARGIN_SQL = over_mart(f"""
+, oc AS (SELECT order_id, MIN(customer_id) AS customer_id FROM sale_orders GROUP BY order_id),
+c AS (SELECT customer_id, CAST(date_trunc('month', MIN(CAST(ordered_at AS DATE))) AS DATE) AS cohort_month
+      FROM sale_orders WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT c.cohort_month, CAST(date_trunc('month', m.order_date) AS DATE) AS order_month,
+       COUNT(DISTINCT oc.customer_id) AS customers, COUNT(DISTINCT m.order_id) AS orders,
+       {_r2("m.revenue_usd")} AS revenue_usd, {_r2("m.margin_usd")} AS margin_usd,
+       {_ratio("m.margin_usd", "m.revenue_usd")} AS margin_pct
+FROM mart m LEFT JOIN oc ON oc.order_id = m.order_id LEFT JOIN c ON c.customer_id = oc.customer_id
+GROUP BY 1, 2
+ORDER BY 1 NULLS FIRST, 2""")
