@@ -22,6 +22,12 @@ def shipping_cost_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.shipping_cost_recovery(t.sale_orders, t.order_costs, t.shipments, t.web_sites, t.countries)
 
 
+def courier_cost_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipments, cost, mean cost and share per courier, country and month."""
+    t = Tables(spark, data_dir)
+    return orders.courier_cost_comparison(t.shipments, t.sale_orders, t.web_sites, t.countries)
+
+
 def order_cost_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return orders.order_cost_rows(orders.order_cost_pivot(t.order_costs, t.sale_orders))

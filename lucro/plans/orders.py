@@ -8,7 +8,7 @@ size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lucro.functions.clock import utc_wall_clock
@@ -250,3 +250,38 @@ def shipping_cost_recovery(
         F.col("paid").cast(dec(26, 4)).alias("courier_paid_local"),
         ratio_pct(F.col("charged"), F.col("paid")).alias("recovery_pct"),
     )
+
+
+def courier_cost_comparison(
+    shipments: DataFrame, sale_orders: DataFrame, web_sites: DataFrame, countries: DataFrame
+) -> DataFrame:
+    """Per selling country, currency, courier and shipment month: shipments,
+    courier cost, mean cost per shipment and the courier's share of the
+    country's shipments that month.
+
+    The month is the UTC month of the shipment's creation; the country is
+    the order's site's (the lowest site id if an order id repeats).
+    Shipments of unknown orders, sites or countries are left out.  The mean is ``sum / count`` rounded once to 4 places and the
+    share is rounded once to 2 places.  The shipments are aggregated first;
+    the share's window runs over those few aggregated rows.
+    """
+    sites = broadcast_if_small(site_dimension(web_sites, countries).select("site_id", "country_code"))
+    orders = sale_orders.groupBy("order_id").agg(F.min("site_id").alias("site_id"))
+    ships = shipments.select(
+        "order_id", "courier_name", "currency_code", "courier_cost_local",
+        F.trunc(F.to_date(utc_wall_clock("created_at")), "month").alias("month"),
+    )
+    joined = ships.join(orders, "order_id", "inner").join(sites, "site_id", "inner")
+    key = ["country_code", "currency_code", "courier_name", "month"]
+    g = joined.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("shipments"), F.sum("courier_cost_local").alias("cost")
+    )
+    in_country = Window.partitionBy("country_code", "month")
+    share = (F.col("shipments") * 100).cast(dec(14, 0)) / F.sum("shipments").over(in_country).cast(dec(12, 0))
+    return g.select(
+        *key,
+        "shipments",
+        F.col("cost").cast(dec(26, 4)).alias("cost_local"),
+        rounded(F.try_divide(F.col("cost"), F.col("shipments").cast(dec(20, 0))), 4, 20).alias("avg_cost_local"),
+        rounded(share, 2, 8).alias("share_pct"),
+    )

@@ -137,3 +137,20 @@ SELECT country_code, country_name, month, orders, shipped_orders,
        CAST({rdiv("CAST(charged * 10000 AS HUGEINT) * 100", "CAST(paid * 10000 AS HUGEINT)", 2)} AS DECIMAL(26,2))
          AS recovery_pct
 FROM g"""
+
+COURIER_COST_COMPARISON_SQL = f"""
+WITH o AS (SELECT order_id, MIN(site_id) AS site_id FROM sale_orders GROUP BY order_id),
+s AS (SELECT sh.order_id, sh.courier_name, sh.currency_code, sh.courier_cost_local,
+             CAST(date_trunc('month', CAST(timezone('UTC', sh.created_at) AS DATE)) AS DATE) AS month
+      FROM shipments sh),
+j AS (SELECT k.iso_code AS country_code, s.currency_code, s.courier_name, s.month, s.courier_cost_local
+      FROM s JOIN o ON o.order_id = s.order_id JOIN web_sites w ON w.site_id = o.site_id
+      JOIN countries k ON k.country_id = w.country_id),
+g AS (SELECT country_code, currency_code, courier_name, month, COUNT(*) AS shipments,
+             SUM(courier_cost_local) AS cost
+      FROM j GROUP BY 1, 2, 3, 4)
+SELECT country_code, currency_code, courier_name, month, shipments, CAST(cost AS DECIMAL(26,4)) AS cost_local,
+       CAST({rdiv("CAST(cost * 10000 AS HUGEINT)", "shipments * 10000", 4)} AS DECIMAL(20,4)) AS avg_cost_local,
+       CAST({rdiv("shipments * 100", "SUM(shipments) OVER (PARTITION BY country_code, month)", 2)} AS DECIMAL(8,2))
+         AS share_pct
+FROM g"""

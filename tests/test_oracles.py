@@ -32,6 +32,7 @@ CASES = [
     (orders.order_cost_rows, osql.ORDER_COST_ROWS_SQL),
     (orders.order_courier_cost, osql.ORDER_COURIER_COST_SQL),
     (orders.shipping_cost_recovery, osql.SHIPPING_COST_RECOVERY_SQL),
+    (orders.courier_cost_comparison, osql.COURIER_COST_COMPARISON_SQL),
     (orders.header_cost_prorate, osql.HEADER_COST_PRORATE_SQL),
     (orders.order_totals_recompute, osql.ORDER_TOTALS_RECOMPUTE_SQL),
     (orders.line_header_reconcile, osql.LINE_HEADER_RECONCILE_SQL),
