@@ -7,6 +7,7 @@ unless the caller passes its own.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,11 +43,11 @@ def load_mart(spark: SparkSession, data_dir: str, root: str, log_path: str) -> d
         return rows
 
     publish.audited(spark, log_path, MODULE, MART_TABLE, "build and publish unified sales", write_fact)
-    reports_dir = os.path.join(root, "_reports", result["version"] or "empty-run")
+    reports_dir = os.path.join(root, "_reports", result["version"] or f"empty-{uuid.uuid4().hex[:12]}")
     lines_without_rate(build_extract(t), t.fx_rates).select("line_id", "order_code", "currency_code", "order_date") \
-        .write.mode("overwrite").parquet(os.path.join(reports_dir, "lines_without_rate"))
+        .write.mode("errorifexists").parquet(os.path.join(reports_dir, "lines_without_rate"))
     orders.mart_key_duplicates(t.order_lines, t.sale_orders, t.listings) \
-        .write.mode("overwrite").parquet(os.path.join(reports_dir, "repeated_order_product"))
+        .write.mode("errorifexists").parquet(os.path.join(reports_dir, "repeated_order_product"))
     result["reports"] = reports_dir
     return result
 
@@ -87,8 +88,8 @@ def unify_sales_mart_stub(spark: SparkSession, data_dir: str, root: str | None =
     long_codes = seen.where(F.length("product_code") > 20).select(
         "line_id", "product_code", F.length("product_code").alias("length")
     )
-    long_codes.write.mode("overwrite").parquet(
-        os.path.join(root, "_reports", result["version"] or "empty-run", "long_product_codes")
+    long_codes.write.mode("errorifexists").parquet(
+        os.path.join(root, "_reports", result["version"] or f"empty-{uuid.uuid4().hex[:12]}", "long_product_codes")
     )
     return seen.select(*STUB_COLUMNS)
 

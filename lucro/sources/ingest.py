@@ -59,7 +59,8 @@ def read_strict(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def ingest_table(spark: SparkSession, data_dir: str, table: str, out_dir: str) -> DataFrame:
-    """Write clean and rejected rows of one extract; return its ingest statistics."""
+    """Write clean and rejected rows of one extract under ``out_dir/<table>``
+    (which must not exist yet); return its ingest statistics."""
     df = read_strict(spark, data_dir, table)
     cols = df.columns
     grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
@@ -67,7 +68,7 @@ def ingest_table(spark: SparkSession, data_dir: str, table: str, out_dir: str) -
         "_status", F.when(F.col("_rule").isNull(), "clean").otherwise("rejected")
     )
     target = os.path.join(out_dir, table)
-    tagged.write.mode("overwrite").partitionBy("_status").parquet(target)
+    tagged.write.mode("errorifexists").partitionBy("_status").parquet(target)
     written = spark.read.parquet(target)
     return written.agg(
         F.lit(table).alias("table_name"),

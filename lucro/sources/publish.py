@@ -47,6 +47,26 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return rows[0]["v"] if rows else None
 
 
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write ``df`` as Parquet at ``path`` unless an earlier attempt already did.
+
+    For work that may be replayed with the same rows, such as a streaming
+    micro-batch after a restart.  A committed earlier write leaves readable
+    data files and is kept as it is (returns False); an attempt that died
+    before committing left only hidden temporary files, so the rows are
+    appended beside them.  Nothing is ever deleted.
+    """
+    spark = df.sparkSession
+    try:
+        spark.read.parquet(path).schema
+        return False
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+    df.write.mode("append").parquet(path)
+    return True
+
+
 def read_published(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame | None:
     """What readers of the table see now; None when nothing was ever published."""
     version = current_version(spark, root)

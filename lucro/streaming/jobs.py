@@ -29,6 +29,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from lucro.functions.money import dec
 from lucro.plans import inventory as inv
 from lucro.plans.sales import unify_sales
+from lucro.sources.publish import write_once
 from lucro.sources.tables import SCHEMAS
 
 
@@ -115,9 +116,9 @@ def stock_posting_query(
     ledger_dir = os.path.join(out_dir, "ledger")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(decisions_dir, f"batch={batch_id}"))
+        write_once(batch, os.path.join(decisions_dir, f"batch={batch_id}"))
         accepted = batch.where(F.col("status") == inv.ACCEPTED).select("movement_id", "lot_code")
-        accepted.write.mode("overwrite").parquet(os.path.join(ledger_dir, f"batch={batch_id}"))
+        write_once(accepted, os.path.join(ledger_dir, f"batch={batch_id}"))
 
     writer = decided.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -160,9 +161,10 @@ def daily_sales_query(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            "site_id", "order_date", "lines", F.col("revenue_local").cast(dec(26, 4))
-        ).write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
+        write_once(
+            batch.select("site_id", "order_date", "lines", F.col("revenue_local").cast(dec(26, 4))),
+            os.path.join(out_dir, f"batch={batch_id}"),
+        )
 
     writer = agg.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -196,8 +198,8 @@ def mart_append_query(
             batch, statics["sale_orders"], statics["web_sites"], statics["countries"], statics["listings"],
             statics["shipments"], statics["fx_rates"], statics["base_products"], statics["import_lines"],
         )
-        rows.drop("order_id", "listing_id", "currency_code", "mapped").write.mode("overwrite").parquet(
-            os.path.join(out_dir, f"batch={batch_id}")
+        write_once(
+            rows.drop("order_id", "listing_id", "currency_code", "mapped"), os.path.join(out_dir, f"batch={batch_id}")
         )
 
     writer = fresh.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

@@ -174,3 +174,19 @@ def test_ingest_counts(spark, sf_mid):
     r = stats["order_lines"]
     assert (r.rows_read, r.duplicates, r.rejected) == (len(lines), len(lines) - len(distinct), rejected)
     assert r.rows_kept == r.rows_read - r.duplicates - r.rejected
+
+
+def test_write_once_keeps_a_committed_batch_and_completes_a_died_one(spark):
+    from lucro.sources.publish import write_once
+
+    root = tempfile.mkdtemp(prefix="write-once-")
+    rows = spark.range(5)
+    done = os.path.join(root, "batch=0")
+    assert write_once(rows, done)
+    assert not write_once(spark.range(100), done)
+    assert spark.read.parquet(done).count() == 5
+    # an attempt that died before committing leaves only hidden files behind
+    died = os.path.join(root, "batch=1")
+    os.makedirs(os.path.join(died, "_temporary", "0"))
+    assert write_once(rows, died)
+    assert spark.read.parquet(died).count() == 5
