@@ -44,9 +44,11 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``.  Only when it is unset (local tests)
-    is a fresh folder under the system temporary directory taken; it is then
-    registered as the context's checkpoint folder so later calls agree.
+    Read from ``spark.checkpoint.dir``.  Only when it is unset on a local
+    session (tests, small runs) is a fresh folder under the system temporary
+    directory taken; it is then registered as the context's checkpoint
+    folder so later calls agree.  A cluster session without the setting is
+    refused: a machine-local folder is not visible to the executors.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
@@ -54,6 +56,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the driver and all executors")
     import tempfile
 
     value = tempfile.mkdtemp(prefix="lucro-shared-")
