@@ -222,3 +222,59 @@ def test_balance_map_equals_fold_for_every_start(ops, starts):
     assert xs[0] == 0 and all(a < b for a, b in zip(xs, xs[1:]))
     for b in [*starts, *xs.tolist(), *(x - 1 for x in xs.tolist() if x > 0)]:
         assert inv.apply_balance_map(xs, offs, b) == _loop_fold(kinds, cents, b)[2]
+
+
+def test_lot_with_a_third_of_all_requests_is_split_and_exact(spark):
+    """Requests made up for the test: lot L0 carries a third of them; odd rows
+    include zero and negative quantities, unknown types, an unknown lot,
+    re-delivered copies and ids out of arrival order."""
+    import datetime as dt
+    import random
+    from decimal import Decimal
+
+    from lucro.sources.tables import SCHEMAS
+
+    rng = random.Random(7)
+    day = dt.date(2025, 1, 1)
+    created = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    lots = [f"L{i}" for i in range(40)]
+    import_rows = [
+        (i, i, "S", "CL", "CLP", day, day, lot, "P1", Decimal("10.00"), Decimal("1.0000"), Decimal("10.0000"),
+         Decimal("1.000000"), Decimal("1.0000"), Decimal("10.0000"), None, created)
+        for i, lot in enumerate(lots)
+    ]
+    types = ["entrada", "salida", "salida", " Salida ", "ajuste", "devolucion"]
+    moves = []
+    for mid in rng.sample(range(1, 30_000), 6000):
+        lot = "L0" if rng.random() < 1 / 3 else rng.choice(lots[1:] + ["NO-SUCH-LOT"])
+        qty = Decimal(rng.choice([0, -5, 1, 2, 3, 5, 8, 13, 20, 50])) + Decimal("0.25") * rng.randint(0, 3)
+        moves.append((mid, lot, rng.choice(types), "test", qty, None, None, dt.datetime(2025, 1, 1)))
+    moves += rng.sample(moves, 200)  # re-delivered copies
+    lines = spark.createDataFrame(import_rows, SCHEMAS["import_lines"])
+    movements = spark.createDataFrame(moves, SCHEMAS["stock_movements"])
+
+    decided = inv.stock_posting_batch(lines, movements, partitions=8)
+    assert busiest_lot_parts(decided) > 1
+    got = as_dict(decided)
+
+    want = {}
+    balances: dict[str, int] = {}
+    for mid, lot, kind, _, qty, *_ in sorted(set(moves)):
+        t = kind.strip().lower()
+        cents = int(qty * 100)
+        bal = balances.get(lot, 0)
+        if qty <= 0:
+            status = "bad_quantity"
+        elif t not in KNOWN:
+            status = "bad_type"
+        elif lot not in lots:
+            status = "unknown_lot"
+        elif t == "salida" and cents > bal:
+            status = "insufficient_stock"
+        else:
+            status = "accepted"
+            bal = bal - cents if t == "salida" else bal + cents
+        if lot in lots:
+            balances[lot] = bal
+        want[mid] = (lot, status, bal if lot in lots else None)
+    assert got == want
