@@ -195,3 +195,8 @@ def stock_days_of_cover(spark: SparkSession, data_dir: str, days: int = 90) -> D
     t = Tables(spark, data_dir)
     stock = inventory.stock_by_product(t.import_lines, t.stock_movements, t.base_products)
     return inventory.days_of_cover(build_mart(t), stock, days)
+
+
+def supplier_cost_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted USD unit cost per product, supplier and import month, with its change."""
+    return imports.supplier_cost_drift(Tables(spark, data_dir).import_lines)

@@ -211,3 +211,17 @@ SELECT s.product_code, s.on_hand, CAST(COALESCE(r.units, 0) AS DECIMAL(24,2)) AS
        CASE WHEN r.units > 0 THEN CAST({rdiv("CAST(greatest(s.on_hand, 0) * 100 AS HUGEINT) * 90", "CAST(r.units * 100 AS HUGEINT)", 1)}
                                        AS DECIMAL(20,1)) END AS days_of_cover
 FROM stock s LEFT JOIN recent r ON r.product_code = s.product_code""")
+
+SUPPLIER_COST_DRIFT_SQL = f"""
+WITH g AS (SELECT product_code, supplier_code, CAST(date_trunc('month', ordered_on) AS DATE) AS month,
+                  COUNT(*) AS lines, SUM(quantity) AS units,
+                  CAST(SUM(subtotal_usd) * 10000 AS HUGEINT) AS g4, CAST(SUM(quantity) * 100 AS HUGEINT) AS u2
+           FROM import_lines GROUP BY 1, 2, 3),
+c AS (SELECT *, CAST({rdiv("g4", "100 * u2", 4)} AS DECIMAL(16,4)) AS unit_cost_usd FROM g),
+p AS (SELECT *, LAG(unit_cost_usd) OVER (PARTITION BY product_code, supplier_code ORDER BY month) AS prev_unit_cost_usd
+      FROM c)
+SELECT product_code, supplier_code, month, lines, CAST(units AS DECIMAL(24,2)) AS units, unit_cost_usd,
+       prev_unit_cost_usd,
+       CAST({rdiv("CAST((unit_cost_usd - prev_unit_cost_usd) * 10000 AS HUGEINT) * 100",
+                  "CAST(prev_unit_cost_usd * 10000 AS HUGEINT)", 2)} AS DECIMAL(12,2)) AS change_pct
+FROM p"""

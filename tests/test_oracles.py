@@ -55,6 +55,7 @@ CASES = [
     (supply.import_line_valuation, psql.IMPORT_LINE_VALUATION_SQL),
     (supply.import_charge_amounts, psql.IMPORT_CHARGE_AMOUNTS_SQL),
     (supply.supplier_spend, psql.SUPPLIER_SPEND_SQL),
+    (supply.supplier_cost_drift, psql.SUPPLIER_COST_DRIFT_SQL),
     (supply.import_lead_time, psql.IMPORT_LEAD_TIME_SQL),
     (supply.customs_code_matrix, psql.CUSTOMS_CODE_MATRIX_SQL),
     (supply.assign_customs_code, psql.ASSIGN_CUSTOMS_CODE_SQL),
