@@ -13,9 +13,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution (partition coalescing, skewed
-# join splitting, runtime broadcast conversion), UTC session time and
-# Arrow-backed pandas exchange for the few Python stages.
+# join splitting, runtime broadcast conversion), UTC session time,
+# Arrow-backed pandas exchange for the few Python stages, and streaming state
+# kept in RocksDB on local disk (checkpointed), so de-duplication state and
+# per-lot balances are not bounded by executor memory.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
