@@ -140,3 +140,9 @@ def customer_cohort_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and margin by customer cohort (month of first order) and order month."""
     t = Tables(spark, data_dir)
     return reports.customer_cohort_margin(build_mart(t), t.sale_orders)
+
+
+def returns_margin_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and margin of cancelled and returned orders per brand and month, against the totals."""
+    t = Tables(spark, data_dir)
+    return reports.returns_margin_impact(build_mart(t), t.sale_orders)

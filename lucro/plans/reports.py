@@ -297,6 +297,45 @@ def customer_cohort_margin(mart: DataFrame, sale_orders: DataFrame) -> DataFrame
     return out.orderBy(F.asc_nulls_first("cohort_month"), "order_month")
 
 
+CANCELLED = "cancelada"
+RETURNED = "devuelta"
+
+
+def returns_margin_impact(mart: DataFrame, sale_orders: DataFrame) -> DataFrame:
+    """Per brand and order month: fact lines, revenue and margin, the part of
+    each that cancelled and returned orders account for, and the percent of
+    revenue they take.
+
+    An order's status is its lowest status code, compared trimmed and in
+    lower case; lines of orders without a status count in the totals only.
+    One aggregate with conditional sums, combined map-side.
+    """
+    status = sale_orders.groupBy("order_id").agg(F.min(F.lower(F.trim("status_code"))).alias("_status"))
+    lines = mart.select(
+        "order_id", "brand", F.trunc("order_date", "month").alias("month"), "revenue_usd", "margin_usd"
+    ).join(status, "order_id", "left")
+
+    def part(col: str, code: str):
+        return F.coalesce(F.sum(F.when(F.col("_status") == code, F.col(col))), F.lit(0))
+
+    g = lines.groupBy("brand", "month").agg(
+        F.count(F.lit(1)).alias("lines"),
+        *_sums("revenue_usd", "margin_usd"),
+        part("revenue_usd", CANCELLED).alias("cancelled_revenue_usd"),
+        part("revenue_usd", RETURNED).alias("returned_revenue_usd"),
+        part("margin_usd", CANCELLED).alias("cancelled_margin_usd"),
+        part("margin_usd", RETURNED).alias("returned_margin_usd"),
+    )
+    lost = F.col("cancelled_revenue_usd") + F.col("returned_revenue_usd")
+    return g.select(
+        "brand", "month", "lines",
+        _money("revenue_usd"), _money("margin_usd"),
+        _money("cancelled_revenue_usd"), _money("returned_revenue_usd"),
+        _money("cancelled_margin_usd"), _money("returned_margin_usd"),
+        ratio_pct(lost, F.col("revenue_usd")).alias("lost_revenue_pct"),
+    ).orderBy("brand", "month")
+
+
 def top_listings_by_revenue(mart: DataFrame, k: int = 50) -> DataFrame:
     """The ``k`` listings with the highest USD revenue; ties to the lowest id."""
     g = mart.groupBy("listing_id").agg(

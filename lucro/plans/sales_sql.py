@@ -261,3 +261,18 @@ SELECT c.cohort_month, CAST(date_trunc('month', m.order_date) AS DATE) AS order_
 FROM mart m LEFT JOIN oc ON oc.order_id = m.order_id LEFT JOIN c ON c.customer_id = oc.customer_id
 GROUP BY 1, 2
 ORDER BY 1 NULLS FIRST, 2""")
+
+RETURNS_MARGIN_IMPACT_SQL = over_mart(f"""
+, st AS (SELECT order_id, MIN(lower(trim(status_code))) AS status FROM sale_orders GROUP BY order_id),
+l AS (SELECT m.brand, CAST(date_trunc('month', m.order_date) AS DATE) AS month, m.revenue_usd, m.margin_usd,
+             CASE WHEN st.status = 'cancelada' THEN m.revenue_usd ELSE 0 END AS c_rev,
+             CASE WHEN st.status = 'devuelta' THEN m.revenue_usd ELSE 0 END AS r_rev,
+             CASE WHEN st.status = 'cancelada' THEN m.margin_usd ELSE 0 END AS c_mar,
+             CASE WHEN st.status = 'devuelta' THEN m.margin_usd ELSE 0 END AS r_mar
+      FROM mart m LEFT JOIN st ON st.order_id = m.order_id)
+SELECT brand, month, COUNT(*) AS lines, {_r2("revenue_usd")} AS revenue_usd, {_r2("margin_usd")} AS margin_usd,
+       {_r2("c_rev")} AS cancelled_revenue_usd, {_r2("r_rev")} AS returned_revenue_usd,
+       {_r2("c_mar")} AS cancelled_margin_usd, {_r2("r_mar")} AS returned_margin_usd,
+       CAST({rdiv("CAST(SUM(c_rev + r_rev) * 10000 AS HUGEINT) * 100", "CAST(SUM(revenue_usd) * 10000 AS HUGEINT)", 2)}
+            AS DECIMAL(26,2)) AS lost_revenue_pct
+FROM l GROUP BY brand, month ORDER BY brand, month""")

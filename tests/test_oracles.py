@@ -28,6 +28,7 @@ CASES = [
     (sales.currency_exposure, ssql.CURRENCY_EXPOSURE_SQL),
     (sales.margin_by_order_status, ssql.MARGIN_BY_ORDER_STATUS_SQL),
     (sales.customer_cohort_margin, ssql.CUSTOMER_COHORT_MARGIN_SQL),
+    (sales.returns_margin_impact, ssql.RETURNS_MARGIN_IMPACT_SQL),
     (orders.order_cost_pivot, osql.ORDER_COST_PIVOT_SQL),
     (orders.order_cost_rows, osql.ORDER_COST_ROWS_SQL),
     (orders.order_courier_cost, osql.ORDER_COURIER_COST_SQL),
