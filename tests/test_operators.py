@@ -190,3 +190,15 @@ def test_write_once_keeps_a_committed_batch_and_completes_a_died_one(spark):
     os.makedirs(os.path.join(died, "_temporary", "0"))
     assert write_once(rows, died)
     assert spark.read.parquet(died).count() == 5
+
+
+def test_report_views_read_through_sql_equal_the_reports(spark, sf_small):
+    listed = {r.view_name: r.row_count for r in loads.report_views(spark, sf_small).collect()}
+    assert set(listed) == {"unified_sales", *loads.VIEWS}
+    mart = spark.table("unified_sales")
+    for name, report in loads.VIEWS.items():
+        via_sql = spark.sql(f"SELECT * FROM {name}")
+        direct = report(mart)
+        assert listed[name] == direct.count()
+        assert sorted(map(tuple, via_sql.collect()), key=str) == sorted(map(tuple, direct.collect()), key=str)
+    assert_same_rows(spark.sql("SELECT * FROM vw_country_margin"), sf_small, sales_sql.COUNTRY_MARGIN_SQL)
