@@ -197,8 +197,7 @@ def test_report_views_read_through_sql_equal_the_reports(spark, sf_small):
     assert set(listed) == {"unified_sales", *loads.VIEWS}
     mart = spark.table("unified_sales")
     for name, report in loads.VIEWS.items():
-        via_sql = spark.sql(f"SELECT * FROM {name}")
-        direct = report(mart)
-        assert listed[name] == direct.count()
-        assert sorted(map(tuple, via_sql.collect()), key=str) == sorted(map(tuple, direct.collect()), key=str)
+        via_sql = sorted(map(tuple, spark.sql(f"SELECT * FROM {name}").collect()), key=str)
+        assert via_sql == sorted(map(tuple, report(mart).collect()), key=str)
+        assert listed[name] == len(via_sql)
     assert_same_rows(spark.sql("SELECT * FROM vw_country_margin"), sf_small, sales_sql.COUNTRY_MARGIN_SQL)
