@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 #: Unsplit stretches above this many bytes are encoded piece by piece.
 LEAF_BYTES = 4096
 #: Distinct stretches a worker remembers before it starts afresh.
-CACHE_ENTRIES = 1_000_000
+CACHE_ENTRIES = 300_000
 #: Texts are encoded in groups of about this many bytes, which bounds memory.
-GROUP_BYTES = 8_000_000
+GROUP_BYTES = 1_000_000
 
 
 class BpeCodec:
@@ -158,17 +158,12 @@ def read_tokenizer(folder: str | None = None, name: str = "word_bpe_49k.json") -
         return file.read()
 
 
-def groups(texts: list[str | None], most: int = GROUP_BYTES):
-    """The texts in consecutive groups of about ``most`` characters, a longer text alone."""
-    group, size = [], 0
-    for text in texts:
-        if group and size + len(text or "") > most:
-            yield group
-            group, size = [], 0
-        group.append(text)
-        size += len(text or "")
-    if group:
-        yield group
+def groups(texts: pa.Array, most: int = GROUP_BYTES):
+    """The texts in consecutive groups of about ``most`` bytes, a longer text alone."""
+    place = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // most
+    cuts = np.concatenate(([0], np.flatnonzero(np.diff(place)) + 1, [len(texts)])) if len(texts) else [0]
+    for start, end in zip(cuts, cuts[1:]):
+        yield texts.slice(start, end - start).to_pylist()
 
 
 IDS = pa.list_(pa.int32())
@@ -180,7 +175,7 @@ def bpe_encode(text: Column, tokenizer_json: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(tokenizer_json)
-        return pa.chunked_array([codec.encode(g) for g in groups(texts.to_pylist())], IDS).combine_chunks()
+        return pa.chunked_array([codec.encode(g) for g in groups(texts)], IDS).combine_chunks()
 
     return encode(text)
 
@@ -201,7 +196,7 @@ def bpe_round_trip(text: Column, tokenizer_json: str) -> Column:
     @F.arrow_udf("ids array<int>, decoded string")
     def transcode(texts: pa.Array) -> pa.Array:
         codec = _codec(tokenizer_json)
-        ids = [codec.encode(g) for g in groups(texts.to_pylist())]
+        ids = [codec.encode(g) for g in groups(texts)]
         decoded = pa.chunked_array([codec.decode(x) for x in ids], pa.string()).combine_chunks()
         return pa.StructArray.from_arrays([pa.chunked_array(ids, IDS).combine_chunks(), decoded], ["ids", "decoded"])
 
