@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lucro.llm import bpe_codec, language_id, pseudonyms, token_counts
+from lucro.llm import bpe_codec, language_id, pseudonyms, similarity_join, source_mixing, token_counts
 
 
 #: Key of the pseudonyms where a job is given none.  Keep your own key secret: it maps pseudonyms back.
 PSEUDONYM_KEY = "change-me"
 
+#: Share of the tokens that each kind of document should have in the training mix.
+MIX_WEIGHTS = {"good": 0.82, "poor": 0.10, "toxic": 0.08}
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -44,3 +47,23 @@ def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens that each document would take under a unigram tokenizer."""
     counts = token_counts.unigram_token_count(F.col("text"), token_counts.read_vocabulary())
     return documents(spark, data_dir).select("doc_id", counts.alias("n_tokens"))
+
+
+def similarity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of every document under links of 90 percent similarity between sets of three-word shingles."""
+    return similarity_join.similar_classes(documents(spark, data_dir), words=3, percent=90)
+
+
+def labelled_kinds(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """``text`` and ``domain`` (good, poor or toxic) of the documents that the label table covers."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where("quality is not null and toxic is not null")
+    kind = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").otherwise("poor")
+    return docs.select("doc_id", "text").join(labels.select("doc_id", kind.alias("domain")), "doc_id")
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often every document should appear for the mix to meet its target weights."""
+    docs = documents(spark, data_dir)
+    rates = source_mixing.mix(docs, labelled_kinds(spark, docs, data_dir), MIX_WEIGHTS)
+    shares = [F.col("p")[k].alias(f"p_{name}") for k, name in enumerate(MIX_WEIGHTS)]
+    return rates.select(F.col("id").alias("doc_id"), "n_tokens", *shares, "rate")

@@ -171,3 +171,18 @@ def similar_classes(rows: DataFrame, id: str = "doc_id", text: str = "text", wor
         "n", "d0", "d1", F.coalesce("component", "id").alias("component_id"))
     return described.join(named, ["n", "d0", "d1"], "left").select(
         F.col("id").alias(id), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+
+
+def keep_first_of_class(rows: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows without near duplicates: of each class the one with the smallest id stays.
+
+    Texts without words and rows without an id have no duplicates and stay.  Of
+    rows that share the kept id, one stays.
+    """
+    classes = similar_classes(rows, id, text, words, percent)
+    ids = saved(classes.where(f"`{id}` is not null").groupBy(F.col(id).alias("_id")).agg(
+        F.count("*").alias("_times"), F.min("component_id").alias("_first")).where("_times > 1 or _first <> _id"), "duplicates")
+    marked = rows.join(ids, rows[id] == ids["_id"], "left")
+    once = marked.where("_times is null").select(*[rows[c] for c in rows.columns])
+    repeated = marked.where("_times > 1 and _first = _id").select(*[rows[c] for c in rows.columns])
+    return once.unionByName(repeated.dropDuplicates([id]))
