@@ -51,11 +51,12 @@ def fit_rates(shares: DataFrame, weights: dict[str, float], least: float = 0.0,
     ``weights`` gives each domain's target share of the tokens, in the order
     of the domains.  The mix has as many tokens as the documents; with a
     ``least`` rate above 0 it has as many as it takes for no domain to shrink.
-    The surplus is weighted by the inverse of the domains' overlap, so domains
+    Targets that no rates can meet are met as closely as steps still gain 5
+    percent.  The surplus is weighted by the inverse of the domains' overlap, so domains
     that share documents don't slow the descent down.
     """
     target = np.array(list(weights.values()), float) / sum(weights.values())
-    size, steps = len(target), []
+    size, steps, before = len(target), [], np.inf
     n, p = F.col("n_tokens"), F.col("p")
     for _ in range(iterations):
         sums = shares.withColumn("r", _rate(steps, least)).agg(
@@ -67,8 +68,9 @@ def fit_rates(shares: DataFrame, weights: dict[str, float], least: float = 0.0,
             break
         total = (held / target.clip(1e-9)).max() if least > 0 else held.sum()
         surplus = mixed - total * target
-        if np.abs(surplus).max() <= tolerance * total:
+        if (gap := np.abs(surplus).max() / total) <= tolerance or gap > 0.95 * before:
             break
+        before = gap
         steps.append(np.linalg.solve(overlap + np.eye(size) * held.sum() * 1e-6, surplus))
     return shares.withColumn("rate", _rate(steps, least))
 
