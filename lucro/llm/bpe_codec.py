@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -173,9 +174,9 @@ def bpe_encode(text: Column, tokenizer_json: str) -> Column:
     """Token ids (array of int) of a text column; a missing or empty text gives an empty array."""
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        codec = _codec(tokenizer_json)
-        return pa.chunked_array([codec.encode(g) for g in groups(texts)], IDS).combine_chunks()
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(_codec(tokenizer_json).encode, groups(texts))
 
     return encode(text)
 
@@ -184,8 +185,9 @@ def bpe_decode(ids: Column, tokenizer_json: str) -> Column:
     """The text of a column of token ids, special tokens included; missing ids give an empty text."""
 
     @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
-        return _codec(tokenizer_json).decode(pa.array([x or [] for x in lists.to_pylist()], IDS))
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            yield _codec(tokenizer_json).decode(pa.array([x or [] for x in lists.to_pylist()], IDS))
 
     return decode(ids)
 
@@ -194,10 +196,11 @@ def bpe_round_trip(text: Column, tokenizer_json: str) -> Column:
     """Struct of the token ``ids`` and their ``decoded`` text, in one pass over the text column."""
 
     @F.arrow_udf("ids array<int>, decoded string")
-    def transcode(texts: pa.Array) -> pa.Array:
+    def transcode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(tokenizer_json)
-        ids = [codec.encode(g) for g in groups(texts)]
-        decoded = pa.chunked_array([codec.decode(x) for x in ids], pa.string()).combine_chunks()
-        return pa.StructArray.from_arrays([pa.chunked_array(ids, IDS).combine_chunks(), decoded], ["ids", "decoded"])
+        for texts in batches:
+            for group in groups(texts):
+                ids = codec.encode(group)
+                yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"])
 
     return transcode(text)
