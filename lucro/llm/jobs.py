@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lucro.llm import bpe_codec, language_id, pseudonyms, similarity_join, source_mixing, token_counts
+from lucro.llm import bpe_codec, language_id, pseudonyms, quality_rules, similarity_join, source_mixing, token_counts
 
 
 #: Key of the pseudonyms where a job is given none.  Keep your own key secret: it maps pseudonyms back.
@@ -67,3 +67,10 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     rates = source_mixing.mix(docs, labelled_kinds(spark, docs, data_dir), MIX_WEIGHTS)
     shares = [F.col("p")[k].alias(f"p_{name}") for k, name in enumerate(MIX_WEIGHTS)]
     return rates.select(F.col("id").alias("doc_id"), "n_tokens", *shares, "rate")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every document and whether it passes the quality rules of its language."""
+    good = spark.read.parquet(f"{data_dir}/labels.parquet").where("quality = 1")
+    judged = quality_rules.judge_quality(documents(spark, data_dir), good)
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
