@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lucro.llm import bpe_codec, language_id, pseudonyms, quality_rules, similarity_join, source_mixing, token_counts
+from lucro.llm import bpe_codec, hamming_search, language_id, pseudonyms, quality_rules, similarity_join, source_mixing, token_counts, weak_labels
 
 
 #: Key of the pseudonyms where a job is given none.  Keep your own key secret: it maps pseudonyms back.
@@ -74,3 +74,15 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     good = spark.read.parquet(f"{data_dir}/labels.parquet").where("quality = 1")
     judged = quality_rules.judge_quality(documents(spark, data_dir), good)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document by a model that learns from heuristic votes."""
+    return weak_labels.classify_quality(documents(spark, data_dir))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings, by Hamming distance of their sign codes, of every one whose id is divisible by 20."""
+    codes = spark.read.parquet(f"{data_dir}/embeddings.parquet").select(
+        F.col("vec_id").alias("id"), hamming_search.sign_code(F.col("embedding")).alias("code"))
+    return hamming_search.nearest_codes(codes, codes.where("id % 20 = 0"))

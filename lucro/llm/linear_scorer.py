@@ -1,4 +1,4 @@
-"""A softmax model over hashed words, trained on a bounded sample and applied to whole texts."""
+"""A softmax model over hashed words and word endings, trained on a bounded sample and applied to whole texts."""
 
 from __future__ import annotations
 
@@ -16,8 +16,8 @@ BUCKETS = 1 << 15
 
 
 def _buckets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket of every word, and where each text's words begin."""
-    words, at = word_hashes(texts)
+    """Bucket of every word and of its ending, and where each text's buckets begin."""
+    words, at = word_hashes(texts, endings=True)
     return (words >> np.uint64(49)).astype(np.int64), at
 
 
@@ -83,7 +83,7 @@ def score_text(text: Column, model: LinearScorer) -> Column:
         sizes, shares = [np.zeros(0, np.int64)], [np.zeros((0, len(model.bias)))]
         for group in groups(texts):
             buckets, at = _buckets(group)
-            sizes.append(np.diff(at))
+            sizes.append(np.diff(at) // 2)
             shares.append(model.probabilities(buckets, at))
         p = np.concatenate(shares)
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(p) + 1, dtype=np.int32) * p.shape[1]), pa.array(p.ravel()))

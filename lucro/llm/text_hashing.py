@@ -35,10 +35,12 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
-def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[str | None], endings: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, and where each text's words begin (one more entry than texts).
 
-    Words are runs of other than ASCII white space; A-Z count as a-z.
+    Words are runs of other than ASCII white space; A-Z count as a-z.  With
+    ``endings``, the hash of its last two bytes follows each word's own, and
+    counts as a word.
     """
     raw = [(text or "").encode().lower() for text in texts]
     data = np.frombuffer(b"\n".join(raw) + b"\n", np.uint8)
@@ -49,8 +51,11 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     first = np.flatnonzero(~space & np.concatenate(([True], space[:-1])))
     last = np.flatnonzero(space & np.concatenate(([False], ~space[:-1])))
     words = mix((sums[last] - sums[first]) * down[first])
-    ends = np.cumsum([len(r) + 1 for r in raw])
-    return words, np.concatenate(([0], np.searchsorted(first, ends)))
+    at = np.concatenate(([0], np.searchsorted(first, np.cumsum([len(r) + 1 for r in raw]))))
+    if endings:
+        last_two = mix(data[last - 1] * np.uint64(257) + data[last - 2])
+        return np.stack((words, last_two), axis=1).ravel(), at * 2
+    return words, at
 
 
 def shingle_sets(texts: list[str | None], size: int) -> list[np.ndarray]:
