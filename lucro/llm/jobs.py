@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lucro.llm import bpe_codec, hamming_search, language_id, pseudonyms, quality_rules, similarity_join, source_mixing, token_counts, weak_labels
+from lucro.llm import bpe_codec, hamming_search, language_id, license_scan, pseudonyms, quality_rules, similarity_join, source_mixing, token_counts, weak_labels
 
 
 #: Key of the pseudonyms where a job is given none.  Keep your own key secret: it maps pseudonyms back.
@@ -86,3 +86,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = spark.read.parquet(f"{data_dir}/embeddings.parquet").select(
         F.col("vec_id").alias("id"), hamming_search.sign_code(F.col("embedding")).alias("code"))
     return hamming_search.nearest_codes(codes, codes.where("id % 20 = 0"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document declares."""
+    return license_scan.scan_licenses(documents(spark, data_dir))
