@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 #: Unsplit stretches above this many bytes are encoded piece by piece.
 LEAF_BYTES = 4096
 #: Distinct stretches a worker remembers before it starts afresh.
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 200_000
 #: Texts are encoded in groups of about this many bytes, which bounds memory.
 GROUP_BYTES = 1_000_000
 

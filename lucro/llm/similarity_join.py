@@ -29,7 +29,6 @@ ORDERS = tuple(np.uint64(k * 0x9E3779B97F4A7C15 % (1 << 64)) for k in (1, 2, 3,
 FREQUENT = 3
 #: The most frequent tokens that go last in the first order.  A bound on memory only: any order gives all links.
 MOST_FREQUENT = 500_000
-GROUP_BYTES = 4_000_000
 SKETCH = ["s0", "s1", "s2", "s3"]
 
 
@@ -118,7 +117,7 @@ def similar_classes(rows: DataFrame, id: str = "doc_id", text: str = "text", wor
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for group in groups(batch["text"], GROUP_BYTES):
+            for group in groups(batch["text"]):
                 yield pa.RecordBatch.from_pydict({"id": batch["id"].slice(at, len(group)), **_describe(group, words)})
                 at += len(group)
 
@@ -144,7 +143,7 @@ def similar_classes(rows: DataFrame, id: str = "doc_id", text: str = "text", wor
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for group in groups(batch["text"], GROUP_BYTES):
+            for group in groups(batch["text"]):
                 found = []
                 for tokens in shingle_sets(group, words):
                     ranks = _ranks(tokens, 0) >> np.uint64(1)

@@ -23,16 +23,15 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def _symbols() -> np.ndarray:
-    return mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+    """A number for each byte; none for white space, so it adds nothing to a word."""
+    return np.where(_SPACE, np.uint64(0), mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE)))
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2^64."""
-    up = np.full(size, _BASE, np.uint64)
-    down = np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+def _powers(size: int) -> np.ndarray:
+    """Powers of the base modulo 2^64."""
+    powers = np.full(size, _BASE, np.uint64)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
 
 
 def word_hashes(texts: list[str | None], endings: bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -44,15 +43,16 @@ def word_hashes(texts: list[str | None], endings: bool = False) -> tuple[np.ndar
     """
     raw = [(text or "").encode().lower() for text in texts]
     data = np.frombuffer(b"\n".join(raw) + b"\n", np.uint8)
-    up, down = _powers(1 << (len(data) + 1).bit_length())
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_symbols()[data] * up[:len(data)], out=sums[1:])
     space = _SPACE[data]
     first = np.flatnonzero(~space & np.concatenate(([True], space[:-1])))
-    last = np.flatnonzero(space & np.concatenate(([False], ~space[:-1])))
-    words = mix((sums[last] - sums[first]) * down[first])
+    if not len(first):
+        return np.zeros(0, np.uint64), np.zeros(len(raw) + 1, np.int64)
+    reach = np.diff(first, append=len(data))
+    within = np.arange(first[0], len(data)) - np.repeat(first, reach)
+    words = mix(np.add.reduceat(_symbols()[data[first[0]:]] * _powers(reach.max())[within], first - first[0]))
     at = np.concatenate(([0], np.searchsorted(first, np.cumsum([len(r) + 1 for r in raw]))))
     if endings:
+        last = np.flatnonzero(space & np.concatenate(([False], ~space[:-1])))
         last_two = mix(data[last - 1] * np.uint64(257) + data[last - 2])
         return np.stack((words, last_two), axis=1).ravel(), at * 2
     return words, at
