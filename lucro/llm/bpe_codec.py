@@ -14,7 +14,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -38,15 +38,10 @@ class BpeCodec:
         from tokenizers import Tokenizer
 
         spec = json.loads(tokenizer_json)
-        suffix = spec["model"].get("end_of_word_suffix") or ""
         special = sorted((t["content"] for t in spec["added_tokens"]), key=len, reverse=True)
         spec.update(truncation=None, padding=None)
         self.tokenizer = Tokenizer.from_str(json.dumps(spec))
-        # The bare model: a string of byte symbols in, the tokens of that one word out.
-        self.model = Tokenizer.from_str(json.dumps(
-            spec | {"added_tokens": [], "normalizer": None, "pre_tokenizer": None, "post_processor": None}))
         self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
-        self.width = {i: len(t.removesuffix(suffix) if suffix else t) for t, i in spec["model"]["vocab"].items()}
         self.leaf_bytes = leaf_bytes
         # Without a decoder of its own, a file's tokens are joined with spaces.
         self.names = None
@@ -54,8 +49,25 @@ class BpeCodec:
             names = {**spec["model"]["vocab"], **{t["content"]: t["id"] for t in spec["added_tokens"]}}
             self.names = pa.array([name for name, _ in sorted(names.items(), key=lambda x: x[1])], pa.large_string())
             assert sorted(names.values()) == list(range(len(names)))
+        self.tokenizer_json = tokenizer_json
         self.forget()
 
+    @cached_property
+    def model(self):
+        """The bare model, for long stretches only: a string of byte symbols in, the tokens of that one word out."""
+        from tokenizers import Tokenizer
+
+        spec = json.loads(self.tokenizer_json) | {"added_tokens": []}
+        parts = ("normalizer", "pre_tokenizer", "post_processor", "truncation", "padding")
+        return Tokenizer.from_str(json.dumps(spec | dict.fromkeys(parts)))
+
+    @cached_property
+    def width(self) -> dict[int, int]:
+        """Number of byte symbols of each token."""
+        model = json.loads(self.tokenizer_json)["model"]
+        suffix = model.get("end_of_word_suffix") or ""
+        return {i: len(token.removesuffix(suffix)) for token, i in model["vocab"].items()}
+
     def forget(self) -> None:
         """Start with no remembered stretches: their slots, and each slot's ids in one long array."""
         self.slots: dict[bytes, int] = {}
@@ -145,8 +157,10 @@ class BpeCodec:
             reach *= 2
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _codec(tokenizer_json: str) -> BpeCodec:
+    # As many threads as Spark grants the task, not one for each core of the machine.
+    os.environ.setdefault("RAYON_NUM_THREADS", os.environ.get("OMP_NUM_THREADS", "1"))
     return BpeCodec(tokenizer_json)
 
 
