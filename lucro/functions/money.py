@@ -53,8 +53,3 @@ def mean_of(sum_col: Column, count_col: Column, scale: int, precision: int) -> C
 def per_rate(amount: Column, rate: Column) -> Column:
     """Local amount to USD: ``amount / rate`` exactly (decimal(37,19)); 0 when the rate is not positive."""
     return F.when(rate > 0, to_dec(amount, 16, 4) / to_dec(rate, 14, 6)).otherwise(F.lit(0).cast(dec(37, 19)))
-
-
-def hundredths(col: Column) -> Column:
-    """A decimal(…,2) quantity as an exact count of hundredths (long)."""
-    return (col * F.lit(100)).cast("long")

@@ -20,6 +20,14 @@ def json_object_keys_sorted(col: Column | str) -> Column:
 
 def is_json_object(col: Column | str) -> Column:
     """TRUE for text that parses as a JSON object, FALSE for arrays, scalars
-    and malformed text, and TRUE for SQL NULL (a NULL setting is allowed)."""
+    and malformed text, and TRUE for SQL NULL (a NULL setting is allowed).
+
+    The key function stops at the object's end.  Text after it shows when the
+    text is put into an array, where it must be the only element, and into an
+    object, where it must be the only value.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.isNull(), F.lit(True)).otherwise(F.json_object_keys(c).isNotNull())
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    single = F.size(F.json_object_keys(F.concat(F.lit('{"d":'), c, F.lit("}")))) == 1
+    return F.when(c.isNull(), F.lit(True)).otherwise(
+        F.json_object_keys(c).isNotNull() & F.coalesce(alone & single, F.lit(False)))

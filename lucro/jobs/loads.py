@@ -17,7 +17,7 @@ from lucro.plans import inventory, orders, reports
 from lucro.plans.sales import MART_COLUMNS, STUB_COLUMNS, lines_without_rate, unify_sales_stub
 from lucro.session import scratch_path
 from lucro.sources import ingest, publish
-from lucro.sources.tables import Tables
+from lucro.sources.tables import SCHEMAS, Tables
 
 MODULE = "unification"
 MART_TABLE = "unified_sales"
@@ -119,21 +119,30 @@ def stock_posting_batch(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def opening_receipts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Post opening receipts for lots without one: append them to a ledger copy with
-    new movement ids above the current maximum, and return them."""
+    """Post opening receipts for lots without one and return those of this run.
+
+    They are appended to the ledger folder under ``work_dir``, with movement
+    ids above all so far.  Receipts that earlier runs appended there count, so
+    running again adds nothing.
+    """
     from lucro.operators.numbering import next_id, number_rows
 
     work = work_dir or scratch_path(spark, "opening-receipts")
     t = Tables(spark, data_dir)
-    receipts = inventory.opening_receipts(t.import_lines, t.stock_movements)
-    numbered = number_rows(receipts, ["lot_code"], "movement_id", start=next_id(t.stock_movements, "movement_id"))
+    path, schema = os.path.join(work, "ledger"), SCHEMAS["stock_movements"]
+    columns = ["movement_id", "lot_code", "movement_type"]
+    posted = t.stock_movements.select(*columns).unionByName(publish.read_appended(spark, path, schema).select(*columns))
+    receipts = inventory.opening_receipts(t.import_lines, posted)
+    numbered = number_rows(receipts, ["lot_code"], "movement_id", start=next_id(posted, "movement_id"))
     ledger_rows = numbered.select(
         "movement_id", "lot_code", "movement_type", "origin", "quantity",
         F.lit(None).cast("string").alias("reference"), F.lit(None).cast("string").alias("note"), "moved_at",
     )
-    path = os.path.join(work, "ledger")
-    ledger_rows.write.mode("append").parquet(path)
-    return spark.read.parquet(path).select("lot_code", "movement_type", "origin", "quantity", "moved_at")
+    written = scratch_path(spark, "receipts-of-run")
+    ledger_rows.write.parquet(written)
+    added = spark.read.schema(schema).parquet(written)
+    added.write.mode("append").parquet(path)
+    return added.select("lot_code", "movement_type", "origin", "quantity", "moved_at")
 
 
 def mart_refresh_publish(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -151,7 +160,7 @@ def load_audit_log(spark: SparkSession, data_dir: str, log_path: str | None = No
     root = scratch_path(spark, "unified-sales")
     log_path = log_path or os.path.join(root, "_load_log")
     load_mart(spark, data_dir, root, log_path)
-    return publish.read_log(spark, log_path)
+    return publish.read_log(spark, log_path).withColumn("rows_affected", F.expr("try_cast(rows_affected as int)"))
 
 
 def ingest_raw_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -153,7 +153,7 @@ def assign_courier(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min_by("courier_name", F.struct(-F.col("_n"), F.col("courier_name"))).alias("courier_name"))
     )
     waybill = F.concat(
-        F.lit("GUIA-"), F.date_format("ordered_at", "yyyyMM"), F.lit("-"), F.lpad(F.col("order_id").cast("string"), 10, "0")
+        F.lit("GU-"), F.date_format("ordered_at", "yyyyMM"), F.lit("-"), F.lpad(F.col("order_id").cast("string"), 10, "0")
     )
     guard = F.when(F.length(F.col("order_id").cast("string")) > 10, F.raise_error(F.lit("order id too wide for a waybill")))
     return orders_.join(per_country, "country_id", "left").select(
@@ -164,14 +164,14 @@ def assign_courier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Milestones of a shipment: status, place, note and days after dispatch.
 TRACKING_MILESTONES = [
-    ("saliohub", "hub central", "salida inicial desde el hub", 0),
-    ("entransito", "en ruta", "movimiento en curso hacia destino", 2),
-    ("entregado", None, "entrega confirmada", 3),
+    ("despachado", "bodega de origen", "el paquete quedó en manos del transportista", 0),
+    ("en_camino", "ruta nacional", "el paquete viaja a la ciudad del cliente", 2),
+    ("recibido", None, "el cliente firmó la recepción", 3),
 ]
 
 
 def shipment_tracking_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three tracking rows per shipment: leaves the hub, in transit, delivered.
+    """Three tracking rows per shipment: dispatched, on its way, received.
 
     Times count from the shipment's creation; the delivery place names the
     destination country of the order's site.
@@ -187,7 +187,7 @@ def shipment_tracking_events(spark: SparkSession, data_dir: str) -> DataFrame:
     milestones = F.array(*[
         F.struct(
             F.lit(code).alias("status"),
-            (F.lit(place) if place else F.concat(F.lit("pais "), F.col("iso_code"))).alias("place"),
+            (F.lit(place) if place else F.concat(F.lit("domicilio, "), F.col("iso_code"))).alias("place"),
             F.lit(note).alias("note"),
             F.lit(days).alias("days"),
         )

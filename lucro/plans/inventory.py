@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -189,11 +190,11 @@ ACCEPTED = "accepted"
 KIND_RECEIPT, KIND_WITHDRAWAL, KIND_BAD_QTY, KIND_BAD_TYPE, KIND_UNKNOWN_LOT = 0, 1, 2, 3, 4
 
 
-def request_kinds(requests: DataFrame, import_lines: DataFrame) -> DataFrame:
+def request_kinds(requests: DataFrame, import_lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Classify requests by the order-independent checks, first failure winning.
 
     Columns: movement_id, lot_code, kind, known (lot exists), cents
-    (quantity in hundredths).
+    (quantity in hundredths), and the request's own columns named in ``keep``.
     """
     known = lots(import_lines).select("lot_code", F.lit(True).alias("_known"))
     t = norm("movement_type")
@@ -210,6 +211,7 @@ def request_kinds(requests: DataFrame, import_lines: DataFrame) -> DataFrame:
         kind.alias("kind"),
         F.col("_known").isNotNull().alias("known"),
         (F.col("quantity") * 100).cast("long").alias("cents"),
+        *keep,
     )
 
 

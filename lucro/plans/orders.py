@@ -8,6 +8,8 @@ size.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,16 +94,21 @@ def order_totals_recompute(
         .groupBy("order_id")
         .agg(F.sum("amount").alias("_costs"))
     )
+    rate_places = 4
     if tax_rate is None:
         rates = web_sites.select("site_id", "country_id").join(
             countries.select("country_id", F.col("tax_rate").alias("_rate")), "country_id", "left"
         ).select("site_id", "_rate")
         orders = sale_orders.join(rates, "site_id", "left")
     else:
-        orders = sale_orders.withColumn("_rate", F.lit(str(tax_rate)).cast(dec(6, 4)))
+        rate = Decimal(str(tax_rate))
+        rate_places = max(4, -rate.as_tuple().exponent)
+        if rate_places > 9:
+            raise ValueError(f"tax_rate has more than 9 decimals: {tax_rate}")
+        orders = sale_orders.withColumn("_rate", F.lit(str(rate)).cast(dec(rate_places + 2, rate_places)))
     joined = orders.join(gross, "order_id", "left").join(costs, "order_id", "left")
     g = F.coalesce(F.col("_gross"), F.lit(0)).cast(dec(28, 6))
-    tax = g * to_dec("_rate", 6, 4)
+    tax = g * to_dec("_rate", rate_places + 2, rate_places)
     c = F.coalesce(F.col("_costs"), F.lit(0)).cast(dec(28, 4))
     net = g + tax + c
     out = joined.select(

@@ -18,7 +18,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 import time
-import traceback
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -47,24 +46,52 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return rows[0]["v"] if rows else None
 
 
-def write_once(df: DataFrame, path: str) -> bool:
-    """Write ``df`` as Parquet at ``path`` unless an earlier attempt already did.
+BATCH_LOG = T.StructType([T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())])
+
+
+def _finished(spark: SparkSession, root: str) -> DataFrame:
+    """The attempt that counts for each finished batch."""
+    return read_appended(spark, os.path.join(root, "_finished"), BATCH_LOG).groupBy("batch").agg(F.min("attempt").alias("attempt"))
+
+
+def write_batch(df: DataFrame, root: str, batch: int) -> bool:
+    """Write the rows of a numbered batch under ``root`` unless an earlier attempt finished it.
 
     For work that may be replayed with the same rows, such as a streaming
-    micro-batch after a restart.  A committed earlier write leaves readable
-    data files and is kept as it is (returns False); an attempt that died
-    before committing left only hidden temporary files, so the rows are
-    appended beside them.  Nothing is ever deleted.
+    micro-batch after a restart.  Every attempt writes to a folder of its own
+    and is logged once all its files are in place; readers see logged attempts
+    only, so one that died at any point leaves nothing visible.
     """
     spark = df.sparkSession
+    if not _finished(spark, root).where(F.col("batch") == batch).isEmpty():
+        return False
+    attempt = _new_version()
+    df.write.parquet(os.path.join(root, f"batch={batch}", f"attempt={attempt}"))
+    spark.createDataFrame([(batch, attempt)], BATCH_LOG).coalesce(1).write.mode("append").parquet(os.path.join(root, "_finished"))
+    return True
+
+
+def read_batches(spark: SparkSession, root: str, schema: T.StructType | None = None, last_only: bool = False) -> DataFrame:
+    """Rows of all finished batches under ``root``, or of the last one, with their ``batch`` number."""
+    finished = _finished(spark, root).orderBy(F.desc("batch"))
+    folders = [os.path.join(root, f"batch={r.batch}", f"attempt={r.attempt}") for r in (finished.limit(1) if last_only else finished).collect()]
+    if not folders:
+        return spark.createDataFrame([], T.StructType([*(schema or T.StructType()).fields, BATCH_LOG["batch"]]))
+    reader = spark.read.option("basePath", root)
+    if schema is not None:
+        reader = reader.schema(T.StructType([*schema.fields, *BATCH_LOG.fields]))
+    return reader.parquet(*folders).withColumn("batch", F.col("batch").cast("long")).drop("attempt")
+
+
+def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows appended to a folder so far; none if nothing has written there yet."""
     try:
         spark.read.parquet(path).schema
-        return False
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
-    df.write.mode("append").parquet(path)
-    return True
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_published(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame | None:
@@ -112,7 +139,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("target_table", T.StringType()),
     T.StructField("step", T.StringType()),
     T.StructField("status", T.StringType()),
-    T.StructField("rows_affected", T.IntegerType()),
+    T.StructField("rows_affected", T.LongType()),
     T.StructField("duration_ms", T.IntegerType()),
     T.StructField("message", T.StringType()),
     T.StructField("logged_at", T.TimestampNTZType()),
@@ -146,7 +173,7 @@ def audited(
         rows = action()
     except Exception as err:
         ms = int((time.perf_counter() - start) * 1000)
-        message = (str(err).strip().splitlines() or [type(err).__name__])[0][:500]
+        message = str(err).strip() or type(err).__name__
         append_log(spark, log_path, [(module, target_table, step, "error", None, ms, message)])
         raise
     ms = int((time.perf_counter() - start) * 1000)
@@ -181,13 +208,13 @@ def jdbc_load(df: DataFrame, url: str, table: str, properties: dict[str, str], b
     """Replace a database table's rows with ``df`` in batched inserts.
 
     ``truncate`` keeps the table definition (and its constraints) and empties
-    it before the insert, as the reporting database expects.
+    it before the insert, as the reporting database expects.  An empty ``df``
+    leaves the table as it is.
     """
+    if df.isEmpty():
+        return
     props = dict(properties)
     props.setdefault("batchsize", str(batch_size))
     props.setdefault("truncate", "true")
     df.write.jdbc(url, table, mode="overwrite", properties=props)
 
-
-def format_error(err: BaseException) -> str:
-    return "".join(traceback.format_exception_only(type(err), err)).strip()

@@ -172,20 +172,6 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES = tuple(SCHEMAS)
 
-# Declared text widths, in characters, used by the width checks and the
-# ingest rules.
-DECLARED_WIDTHS: dict[str, dict[str, int]] = {
-    "countries": {"iso_code": 2, "currency_code": 3},
-    "web_sites": {"currency_code": 3},
-    "fx_rates": {"base_currency": 3, "quote_currency": 3},
-    "base_products": {"product_code": 20, "product_name": 160},
-    "import_lines": {"product_code": 20, "local_currency": 3},
-    "import_charges": {"local_currency": 3},
-    "listings": {"commercial_name": 180, "product_code": 20},
-    "sale_orders": {"order_code": 40, "notes": 300, "currency_code": 3},
-    "shipments": {"currency_code": 3},
-}
-
 
 def required_columns(table: str) -> list[str]:
     """Columns the declared schema marks as never NULL."""

@@ -3,8 +3,8 @@
 All three read an append-only extract as a file stream, collapse
 re-delivered rows with streaming de-duplication on the row id, and write
 through ``foreachBatch`` into one folder per micro-batch id.  A restarted
-query re-runs an unfinished batch under the same id and overwrites that
-folder, and the checkpoint holds source offsets and operator state, so a
+query re-runs an unfinished batch under the same id, readers see finished
+attempts only, and the checkpoint holds source offsets and operator state, so a
 stop at any point neither loses nor doubles rows.
 
 The extracts' business times are ``timestamp_ntz`` and re-deliveries can
@@ -29,7 +29,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from lucro.functions.money import dec
 from lucro.plans import inventory as inv
 from lucro.plans.sales import unify_sales
-from lucro.sources.publish import write_once
+from lucro.sources.publish import read_batches, write_batch
 from lucro.sources.tables import SCHEMAS
 
 
@@ -69,6 +69,9 @@ POSTING_OUT = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("balance_cents", T.LongType()),
 ])
+# The rest of an accepted request, for its ledger row.
+MOVEMENT = T.StructType([f for f in SCHEMAS["stock_movements"].fields if f.name not in POSTING_OUT.names])
+ARRIVAL = ["file_modification_time", "file_path", "row_index"]
 POSTING_STATE = T.StructType([T.StructField("balance_cents", T.LongType())])
 
 
@@ -79,7 +82,7 @@ POSTING_BYTES_PER_TRIGGER = 256 * 1024 * 1024
 
 def _post_group(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """One lot's requests of a micro-batch, decided in arrival order from the saved balance."""
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("movement_id", kind="stable")
+    pdf = pd.concat(list(batches), ignore_index=True).sort_values(ARRIVAL, ignore_index=True)
     known = bool(pdf["known"].iloc[0])
     kinds = pdf["kind"].to_numpy()
     if not known:
@@ -95,6 +98,7 @@ def _post_group(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Data
         "lot_code": pdf["lot_code"].to_numpy(),
         "status": status,
         "balance_cents": after,
+        **{name: pdf[name] for name in MOVEMENT.names},
     })
 
 
@@ -105,20 +109,21 @@ def stock_posting_query(
 
     Requests are de-duplicated on ``movement_id``, classified against the
     static lot list (stream-static join), then folded per lot with
-    ``applyInPandasWithState``.  Decisions land in ``out_dir/decisions`` and
+    ``applyInPandasWithState`` in the order in which they arrived: by file time,
+    then by place in the file.  Decisions land in ``out_dir/decisions`` and
     accepted movements in ``out_dir/ledger``.
     """
-    kinds = inv.request_kinds(requests.dropDuplicates(["movement_id"]), import_lines)
+    placed = requests.select("*", *[F.col(f"_metadata.{name}") for name in ARRIVAL]).dropDuplicates(["movement_id"])
+    kinds = inv.request_kinds(placed, import_lines, keep=[*MOVEMENT.names, *ARRIVAL])
     decided = kinds.groupBy("lot_code").applyInPandasWithState(
-        _post_group, POSTING_OUT, POSTING_STATE, "append", GroupStateTimeout.NoTimeout
+        _post_group, T.StructType([*POSTING_OUT.fields, *MOVEMENT.fields]), POSTING_STATE, "append", GroupStateTimeout.NoTimeout
     )
     decisions_dir = os.path.join(out_dir, "decisions")
     ledger_dir = os.path.join(out_dir, "ledger")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, os.path.join(decisions_dir, f"batch={batch_id}"))
-        accepted = batch.where(F.col("status") == inv.ACCEPTED).select("movement_id", "lot_code")
-        write_once(accepted, os.path.join(ledger_dir, f"batch={batch_id}"))
+        write_batch(batch.select(*POSTING_OUT.names), decisions_dir, batch_id)
+        write_batch(batch.where(F.col("status") == inv.ACCEPTED).select(*SCHEMAS["stock_movements"].names), ledger_dir, batch_id)
 
     writer = decided.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -126,7 +131,7 @@ def stock_posting_query(
 
 
 def read_decisions(spark: SparkSession, out_dir: str) -> DataFrame:
-    d = spark.read.schema(POSTING_OUT).parquet(os.path.join(out_dir, "decisions"))
+    d = read_batches(spark, os.path.join(out_dir, "decisions"), POSTING_OUT)
     return d.select(
         "movement_id", "lot_code", "status",
         (F.col("balance_cents").cast(dec(24, 0)) / F.lit(100)).cast(dec(24, 2)).alias("balance_after"),
@@ -161,10 +166,7 @@ def daily_sales_query(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_once(
-            batch.select("site_id", "order_date", "lines", F.col("revenue_local").cast(dec(26, 4))),
-            os.path.join(out_dir, f"batch={batch_id}"),
-        )
+        write_batch(batch.select("site_id", "order_date", "lines", F.col("revenue_local").cast(dec(26, 4))), out_dir, batch_id)
 
     writer = agg.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -173,10 +175,7 @@ def daily_sales_query(
 
 def read_daily(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest complete aggregate written by :func:`daily_sales_query`."""
-    with_batch = T.StructType([*DAILY_SCHEMA.fields, T.StructField("batch", T.LongType())])
-    snapshots = spark.read.schema(with_batch).parquet(out_dir)
-    last = snapshots.agg(F.max("batch").alias("batch"))
-    return snapshots.join(last, "batch").drop("batch")
+    return read_batches(spark, out_dir, DAILY_SCHEMA, last_only=True).drop("batch")
 
 
 # Incremental fact append ----------------------------------------------------------
@@ -198,9 +197,7 @@ def mart_append_query(
             batch, statics["sale_orders"], statics["web_sites"], statics["countries"], statics["listings"],
             statics["shipments"], statics["fx_rates"], statics["base_products"], statics["import_lines"],
         )
-        write_once(
-            rows.drop("order_id", "listing_id", "currency_code", "mapped"), os.path.join(out_dir, f"batch={batch_id}")
-        )
+        write_batch(rows.drop("order_id", "listing_id", "currency_code", "mapped"), out_dir, batch_id)
 
     writer = fresh.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -206,6 +206,9 @@ def test_opening_receipts_second_run_adds_nothing(spark, sf_mid):
     assert ledger.agg({"movement_id": "min"}).first()[0] > t.stock_movements.agg({"movement_id": "max"}).first()[0]
     extended = t.stock_movements.unionByName(ledger.select(*t.stock_movements.columns))
     assert plans.opening_receipts(t.import_lines, extended).count() == 0
+    before = ledger.count()
+    assert loads.opening_receipts(spark, sf_mid, work_dir=work).count() == 0
+    assert spark.read.parquet(os.path.join(work, "ledger")).count() == before
 
 
 @settings(max_examples=300, deadline=None)

@@ -176,20 +176,58 @@ def test_ingest_counts(spark, sf_mid):
     assert r.rows_kept == r.rows_read - r.duplicates - r.rejected
 
 
-def test_write_once_keeps_a_committed_batch_and_completes_a_died_one(spark):
-    from lucro.sources.publish import write_once
-
-    root = tempfile.mkdtemp(prefix="write-once-")
-    rows = spark.range(5)
-    done = os.path.join(root, "batch=0")
-    assert write_once(rows, done)
-    assert not write_once(spark.range(100), done)
-    assert spark.read.parquet(done).count() == 5
-    # an attempt that died before committing leaves only hidden files behind
-    died = os.path.join(root, "batch=1")
-    os.makedirs(os.path.join(died, "_temporary", "0"))
-    assert write_once(rows, died)
-    assert spark.read.parquet(died).count() == 5
+def test_batches_count_once_and_half_written_attempts_not_at_all(spark):
+    from lucro.sources.publish import read_batches, write_batch
+
+    root = tempfile.mkdtemp(prefix="batches-")
+    assert read_batches(spark, root, spark.range(0).schema).count() == 0
+    assert write_batch(spark.range(5), root, 0)
+    assert not write_batch(spark.range(100), root, 0)
+    # an attempt that stopped while its files were moved into place
+    spark.range(70, 73).write.parquet(os.path.join(root, "batch=1", "attempt=stopped"))
+    assert read_batches(spark, root).count() == 5
+    assert write_batch(spark.range(10, 14), root, 1)
+    assert sorted(r.id for r in read_batches(spark, root).collect()) == [0, 1, 2, 3, 4, 10, 11, 12, 13]
+    assert {r.batch for r in read_batches(spark, root, last_only=True).collect()} == {1}
+
+
+def test_load_log_keeps_whole_errors_and_large_counts(spark):
+    from lucro.sources import publish
+
+    log, text = os.path.join(tempfile.mkdtemp(prefix="log-"), "log"), "first line\n" + "x" * 2000
+    publish.audited(spark, log, "m", "t", "s", lambda: 3_000_000_000)
+
+    def fail():
+        raise ValueError(text)
+
+    with pytest.raises(ValueError):
+        publish.audited(spark, log, "m", "t", "s", fail)
+    rows = {r.status: r for r in publish.read_log(spark, log).collect()}
+    assert rows["ok"].rows_affected == 3_000_000_000 and rows["error"].message == text
+
+
+def test_json_objects_with_text_after_them_fail(spark):
+    from lucro.functions.text import is_json_object
+
+    cases = {'{"a":1}': True, " {} ": True, '{"a":1} basura': False, '{"a":1},{"b":2}': False, '{"a":1},"b":2': False, "[1]": False, "{": False, "": False}
+    rows = spark.createDataFrame([(k,) for k in cases], "t string")
+    assert {r.t: r.ok for r in rows.withColumn("ok", is_json_object("t")).collect()} == cases
+
+
+def test_charges_and_tax_round_once(spark, sf_small):
+    from decimal import Decimal
+
+    from lucro.plans.imports import import_charge_amounts
+    from lucro.plans.orders import order_totals_recompute
+    from lucro.sources.tables import Tables
+
+    charge = spark.createDataFrame([(1, 1, "flete", Decimal("150.9182"), False, Decimal("26.360978"))],
+                                   "charge_id long, import_id long, charge_type string, type_value decimal(14,4), is_percentage boolean, fx_rate decimal(14,6)")
+    assert import_charge_amounts(charge).first().local_amount == Decimal("3978.3513")
+    t = Tables(spark, sf_small)
+    got = order_totals_recompute(t.sale_orders, t.order_lines, t.order_costs, t.web_sites, t.countries, tax_rate=0.12345).collect()
+    cent = Decimal("0.0001")
+    assert got and all(abs(r.tax_total - r.gross_total * Decimal("0.12345")) <= cent for r in got)
 
 
 def test_report_views_read_through_sql_equal_the_reports(spark, sf_small):

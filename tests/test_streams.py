@@ -3,10 +3,12 @@
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from lucro.jobs.streams import statics
 from lucro.plans import sales_sql, supply_sql
+from lucro.sources.publish import read_batches
 from lucro.sources.tables import Tables
 from lucro.streaming import jobs as streaming
 from tests.oracle import assert_same_rows
@@ -45,7 +47,7 @@ def test_fact_append_restart_no_line_doubled(spark, sf_mid):
             w()
         q = streaming.mart_append_query(streaming.read_stream(spark, feed, "order_lines", 1), dims, out, ckpt)
         q.awaitTermination()
-    got = spark.read.parquet(out).select(
+    got = read_batches(spark, out).select(
         "line_id", "order_code", "order_date", "revenue_usd", "total_cost_usd", "margin_usd", "margin_pct"
     )
     assert got.count() == got.select("line_id").distinct().count()
@@ -54,3 +56,36 @@ def test_fact_append_restart_no_line_doubled(spark, sf_mid):
         f"FROM ({sales_sql.UNIFY_SALES_MART_SQL})"
     )
     assert_same_rows(got, sf_mid, sql)
+
+
+def test_posting_follows_arrival_whatever_the_batches(spark, sf_small):
+    """Requests arrive with ids in no order; one file or four give what a plain replay gives."""
+    import datetime as dt
+    import random
+    from decimal import Decimal
+
+    pick, t = random.Random(3), Tables(spark, sf_small)
+    lots = [r.lot_code for r in t.import_lines.select("lot_code").limit(3).collect()]
+    ids = pick.sample(range(1000), 400)
+    rows = [(i, pick.choice(lots), pick.choice(["entrada", "salida"]), "x", Decimal(pick.randint(1, 9)), None, None, dt.datetime(2025, 1, 1)) for i in ids]
+    balance, expected = dict.fromkeys(lots, 0), {}
+    for i, lot, kind, _, quantity, *_ in rows:
+        after = balance[lot] + (quantity if kind == "entrada" else -quantity)
+        expected[i] = after >= 0
+        balance[lot] = after if after >= 0 else balance[lot]
+    schema = pq.read_schema(os.path.join(sf_small, "stock_movements.parquet"))
+    table = pa.Table.from_pylist([dict(zip(t.stock_movements.columns, r)) for r in rows], schema=schema.remove_metadata())
+    for parts in (1, 4):
+        work = tempfile.mkdtemp(prefix="posting-")
+        feed = os.path.join(work, "feed")
+        os.makedirs(feed)
+        for k in range(parts):
+            size = len(rows) // parts
+            pq.write_table(table.slice(k * size, size), os.path.join(feed, f"part-{k}.parquet"))
+            os.utime(os.path.join(feed, f"part-{k}.parquet"), (1_700_000_000 + k, 1_700_000_000 + k))
+        stream = streaming.read_stream(spark, feed, "stock_movements", 1)
+        streaming.stock_posting_query(stream, t.import_lines, os.path.join(work, "out"), os.path.join(work, "ckpt")).awaitTermination()
+        got = {r.movement_id: r.status == "accepted" for r in streaming.read_decisions(spark, os.path.join(work, "out")).collect()}
+        assert got == expected
+        ledger = read_batches(spark, os.path.join(work, "out", "ledger"))
+        assert {*t.stock_movements.columns} <= {*ledger.columns} and ledger.where("quantity is null").isEmpty()

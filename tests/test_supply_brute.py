@@ -152,7 +152,9 @@ def test_tracking_three_events_per_shipment(spark, sf_mid):
     events = orders.shipment_tracking_events(spark, sf_mid)
     ships = read(sf_mid, "shipments")
     assert events.count() == 3 * len(ships)
-    assert {r.status for r in events.select("status").distinct().collect()} == {"saliohub", "entransito", "entregado"}
+    first = {r.status: r for r in events.orderBy("shipment_id").limit(3).collect()}
+    assert {s: (first[s].event_at - first["despachado"].event_at).days for s in first} == {"despachado": 0, "en_camino": 2, "recibido": 3}
+    assert first["recibido"].place.startswith("domicilio, ")
 
 
 def test_assign_courier_one_per_order(spark, sf_mid):
