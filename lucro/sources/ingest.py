@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lucro.sources.tables import SCHEMAS, required_columns, table_path
 
@@ -58,6 +59,13 @@ def read_strict(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
+def _ingested(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """All rows of an ingested table.  The schema is given, since an empty extract leaves no file to read it from."""
+    schema = T.StructType([*SCHEMAS[table].fields, T.StructField("_copies", T.LongType()),
+                           T.StructField("_rule", T.StringType()), T.StructField("_status", T.StringType())])
+    return spark.read.schema(schema).parquet(os.path.join(out_dir, table))
+
+
 def ingest_table(spark: SparkSession, data_dir: str, table: str, out_dir: str) -> DataFrame:
     """Write clean and rejected rows of one extract under ``out_dir/<table>``
     (which must not exist yet); return its ingest statistics."""
@@ -69,7 +77,7 @@ def ingest_table(spark: SparkSession, data_dir: str, table: str, out_dir: str) -
     )
     target = os.path.join(out_dir, table)
     tagged.write.mode("errorifexists").partitionBy("_status").parquet(target)
-    written = spark.read.parquet(target)
+    written = _ingested(spark, out_dir, table)
     return written.agg(
         F.lit(table).alias("table_name"),
         F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows_read"),
@@ -89,13 +97,13 @@ def ingest_raw_extracts(spark: SparkSession, data_dir: str, out_dir: str, tables
 
 def clean_table(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """The clean rows of an ingested table, one per distinct row."""
-    return spark.read.parquet(os.path.join(out_dir, table)).where(F.col("_status") == "clean").drop(
+    return _ingested(spark, out_dir, table).where(F.col("_status") == "clean").drop(
         "_copies", "_rule", "_status"
     )
 
 
 def rejected_rows(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """Rejected rows of an ingested table with the rule each broke."""
-    return spark.read.parquet(os.path.join(out_dir, table)).where(F.col("_status") == "rejected").drop(
+    return _ingested(spark, out_dir, table).where(F.col("_status") == "rejected").drop(
         "_copies", "_status"
     ).withColumnRenamed("_rule", "rule")

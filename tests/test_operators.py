@@ -176,6 +176,17 @@ def test_ingest_counts(spark, sf_mid):
     assert r.rows_kept == r.rows_read - r.duplicates - r.rejected
 
 
+def test_ingest_of_an_empty_extract(spark):
+    from lucro.sources import ingest
+    from lucro.sources.tables import SCHEMAS
+
+    source, out = tempfile.mkdtemp(prefix="extract-"), tempfile.mkdtemp(prefix="ingest-")
+    spark.createDataFrame([], SCHEMAS["shipments"]).write.parquet(os.path.join(source, "shipments.parquet"))
+    stats = ingest.ingest_raw_extracts(spark, source, out, tables=("shipments",)).first()
+    assert (stats.rows_read, stats.duplicates, stats.rejected, stats.rows_kept) == (0, 0, 0, 0)
+    assert ingest.clean_table(spark, out, "shipments").count() == ingest.rejected_rows(spark, out, "shipments").count() == 0
+
+
 def test_batches_count_once_and_half_written_attempts_not_at_all(spark):
     from lucro.sources.publish import read_batches, write_batch
 
