@@ -12,9 +12,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lucro.jobs.sales import build_extract, build_mart
+from lucro.jobs.sales import build_mart, read_mart, sales_fact
 from lucro.plans import inventory, orders, reports
-from lucro.plans.sales import MART_COLUMNS, STUB_COLUMNS, lines_without_rate, unify_sales_stub
+from lucro.plans.sales import MART_COLUMNS, STUB_COLUMNS, unify_sales_stub
 from lucro.session import scratch_path
 from lucro.sources import ingest, publish
 from lucro.sources.tables import SCHEMAS, Tables
@@ -23,32 +23,37 @@ MODULE = "unification"
 MART_TABLE = "unified_sales"
 
 
-def load_mart(spark: SparkSession, data_dir: str, root: str, log_path: str) -> dict:
-    """Build the fact table and publish it as a new version, with its load reports.
+def load_mart(
+    spark: SparkSession, data_dir: str, root: str, log_path: str, fx_rates: DataFrame | None = None
+) -> dict:
+    """Build the fact table once and publish it as a new version, with its load reports.
 
-    * writes the fact partitioned by order month beside earlier versions and
-      publishes it only after the write succeeded; an empty build publishes
-      nothing and keeps the previous version;
-    * writes the lines left out for lack of a rate and the repeated
-      (order code, product code) pairs under ``root/_reports``;
+    * writes all lines partitioned by whether they have a rate and by order
+      month, beside earlier versions, and publishes them only after the write
+      succeeded; without a rated line nothing is published and the previous
+      version stays;
+    * derives both reports under ``root/_reports`` from the written files: the
+      lines left out for lack of a rate, and repeated (order code, product
+      code) pairs;
     * appends one load-log row (or an error row, then re-raises).
+
+    ``fx_rates`` replaces the extract's rates.
     """
-    t = Tables(spark, data_dir)
-    mart = build_mart(t).select(*MART_COLUMNS).withColumn("order_month", F.trunc("order_date", "month"))
-    result: dict = {}
+    lines = build_mart(Tables(spark, data_dir), keep_unrated=True, fx_rates=fx_rates)
+    lines = lines.withColumn("has_rate", F.col("fx_rate").isNotNull()).withColumn("order_month", F.trunc("order_date", "month"))
+    version, result = publish.new_version(), {}
 
     def write_fact() -> int:
-        version, rows = publish.publish(mart, root, partition_by=["order_month"])
-        result["version"], result["rows"] = version, rows
+        result["version"], rows = publish.publish(
+            lines, root, ["has_rate", "order_month"], counted="has_rate", version=version)
         return rows
 
-    publish.audited(spark, log_path, MODULE, MART_TABLE, "build and publish unified sales", write_fact)
-    reports_dir = os.path.join(root, "_reports", result["version"] or f"empty-{uuid.uuid4().hex[:12]}")
-    lines_without_rate(build_extract(t), t.fx_rates).select("line_id", "order_code", "currency_code", "order_date") \
-        .write.mode("errorifexists").parquet(os.path.join(reports_dir, "lines_without_rate"))
-    orders.mart_key_duplicates(t.order_lines, t.sale_orders, t.listings) \
-        .write.mode("errorifexists").parquet(os.path.join(reports_dir, "repeated_order_product"))
-    result["reports"] = reports_dir
+    result["rows"] = publish.audited(spark, log_path, MODULE, MART_TABLE, "build and publish unified sales", write_fact)
+    written = spark.read.schema(lines.schema).parquet(publish.version_path(root, version))
+    result["reports"] = os.path.join(root, "_reports", version)
+    written.where("not has_rate").select("line_id", "order_code", "currency_code", "order_date") \
+        .write.parquet(os.path.join(result["reports"], "lines_without_rate"))
+    orders.repeated_products(written).write.parquet(os.path.join(result["reports"], "repeated_order_product"))
     return result
 
 
@@ -56,7 +61,7 @@ def unify_sales_mart(spark: SparkSession, data_dir: str, root: str | None = None
     """Build, publish and log the fact table; return the published rows."""
     root = root or scratch_path(spark, "unified-sales")
     load_mart(spark, data_dir, root, os.path.join(root, "_load_log"))
-    seen = publish.read_published(spark, root)
+    seen = read_mart(spark, root)
     if seen is None:
         return build_mart(Tables(spark, data_dir)).select(*MART_COLUMNS).limit(0)
     return seen.select(*MART_COLUMNS)
@@ -149,7 +154,7 @@ def mart_refresh_publish(spark: SparkSession, data_dir: str, root: str | None =
     """Publish a fresh fact version and return what readers now see."""
     root = root or scratch_path(spark, "unified-sales")
     load_mart(spark, data_dir, root, os.path.join(root, "_load_log"))
-    seen = publish.read_published(spark, root)
+    seen = read_mart(spark, root)
     if seen is None:
         return spark.createDataFrame([], "line_id long, order_code string, revenue_usd decimal(16,4), margin_usd decimal(16,4)")
     return seen.select("line_id", "order_code", "revenue_usd", "margin_usd")
@@ -184,9 +189,9 @@ def register_report_views(spark: SparkSession, mart: DataFrame, mart_view: str =
     return [mart_view, *VIEWS]
 
 
-def report_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the KPI views over the fact table and list them with their row counts, read through SQL."""
-    names = register_report_views(spark, build_mart(Tables(spark, data_dir)).select(*MART_COLUMNS))
+def report_views(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
+    """Publish the KPI views over the fact table (the one published at ``mart_dir``, if given) and list them with their row counts, read through SQL."""
+    names = register_report_views(spark, sales_fact(spark, data_dir, mart_dir).select(*MART_COLUMNS))
     parts = [spark.sql(f"SELECT '{n}' AS view_name, COUNT(*) AS row_count FROM {n}") for n in names]
     out = parts[0]
     for p in parts[1:]:

@@ -9,7 +9,7 @@ from lucro.functions.money import rounded
 from lucro.functions.text import norm
 from lucro.plans import fx, imports, inventory, products
 from lucro.sources.tables import Tables
-from lucro.jobs.sales import build_mart
+from lucro.jobs.sales import sales_fact
 
 
 def fx_period_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,10 +119,10 @@ def round_robin_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     return imports.round_robin_assign(il, "import_id", il, "supplier_code")
 
 
-def landed_cost_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+def landed_cost_margin(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Per mapped product: revenue, margin as stored and margin after import charges."""
     t = Tables(spark, data_dir)
-    mart = build_mart(t).where(F.col("mapped"))
+    mart = sales_fact(spark, data_dir, mart_dir).where(F.col("mapped"))
     per_unit = imports.import_cost_allocation(t.import_charges, t.import_lines).select(
         "product_code", "import_cost_per_unit_usd"
     )
@@ -178,10 +178,10 @@ def stock_posting_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.stock_posting_batch(t.import_lines, t.stock_movements)
 
 
-def product_sales_vs_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_sales_vs_stock(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Units sold per product against units received and on hand."""
     t = Tables(spark, data_dir)
-    sold = build_mart(t).groupBy("product_code").agg(F.sum("quantity").alias("_sold"))
+    sold = sales_fact(spark, data_dir, mart_dir).groupBy("product_code").agg(F.sum("quantity").alias("_sold"))
     stock = inventory.stock_by_product(t.import_lines, t.stock_movements, t.base_products)
     joined = stock.join(sold, "product_code", "left")
     units = F.coalesce(F.col("_sold"), F.lit(0)).cast("decimal(24,2)")
@@ -190,11 +190,11 @@ def product_sales_vs_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stock_days_of_cover(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
+def stock_days_of_cover(spark: SparkSession, data_dir: str, days: int = 90, mart_dir: str | None = None) -> DataFrame:
     """Units on hand per product against its selling rate over the last 90 days of sales."""
     t = Tables(spark, data_dir)
     stock = inventory.stock_by_product(t.import_lines, t.stock_movements, t.base_products)
-    return inventory.days_of_cover(build_mart(t), stock, days)
+    return inventory.days_of_cover(sales_fact(spark, data_dir, mart_dir), stock, days)
 
 
 def supplier_cost_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -204,8 +204,12 @@ def mart_key_duplicates(order_lines: DataFrame, sale_orders: DataFrame, listings
     joined = lines.join(sale_orders.select("order_id", "order_code"), "order_id").join(
         listings.select("listing_id", "product_code"), "listing_id"
     )
-    g = joined.groupBy("order_code", "product_code").agg(F.count(F.lit(1)).alias("lines"))
-    return g.where(F.col("lines") > 1)
+    return repeated_products(joined)
+
+
+def repeated_products(lines: DataFrame) -> DataFrame:
+    """(order code, product code) pairs on more than one of the lines, with how many."""
+    return lines.groupBy("order_code", "product_code").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1")
 
 
 def shipping_cost_recovery(

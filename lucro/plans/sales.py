@@ -80,8 +80,6 @@ def sales_extract(
     listings: DataFrame,
     shipments: DataFrame,
     require_country: bool = True,
-    site_dim: DataFrame | None = None,
-    site_condition: Column | None = None,
     listing_dim: DataFrame | None = None,
     prorate_header: bool = False,
 ) -> DataFrame:
@@ -94,10 +92,8 @@ def sales_extract(
     never multiply lines.  Extra columns used downstream: ``order_id``,
     ``listing_id``, ``currency_code`` (the site's), ``ordered_at``.
 
-    ``site_dim`` replaces the site/country dimension (with ``site_condition``
-    as an extra join condition, e.g. a rate period), and ``listing_dim``
-    replaces the bare listings with an enriched listing dimension; both are
-    joined once.  The site dimension is broadcast after a size check; the
+    ``listing_dim`` replaces the bare listings with an enriched listing
+    dimension.  The site dimension is broadcast after a size check; the
     listing join is a shuffle join on ``listing_id`` when listings are large.
     """
     lines = distinct_lines(order_lines, "listing_id", "quantity", "unit_price_local", "subtotal_local")
@@ -105,18 +101,14 @@ def sales_extract(
     orders = sale_orders.select(
         "order_id", "order_code", "site_id", "ordered_at", "tax_total", "cost_total"
     ).join(courier, "order_id", "left")
-    dim = site_dim if site_dim is not None else site_dimension(web_sites, countries, require_country)
-    dim = broadcast_if_small(dim.withColumnRenamed("site_id", "_site_id"))
-    cond = F.col("site_id") == F.col("_site_id")
-    if site_condition is not None:
-        cond = cond & site_condition
+    sites = broadcast_if_small(site_dimension(web_sites, countries, require_country))
     lst = listing_dim if listing_dim is not None else listings.select("listing_id", "commercial_name")
     with_orders = lines.join(orders, "order_id", "inner").withColumn("order_date", F.to_date("ordered_at"))
     if prorate_header:
         with_orders = prorate(
             with_orders, "order_id", "subtotal_local", "line_id", {"tax_share": "tax_total", "cost_share": "cost_total"}
         )
-    joined = with_orders.join(dim, cond, "inner").drop("_site_id").join(lst, "listing_id", "inner")
+    joined = with_orders.join(sites, "site_id", "inner").join(lst, "listing_id", "inner")
     extra = [c for c in joined.columns if c not in EXTRACT_COLUMNS and c not in (
         "order_id", "listing_id", "currency_code", "ordered_at", "_courier")]
     return joined.select(
@@ -143,12 +135,9 @@ def sales_extract(
     )
 
 
-PREVIEW_COLUMNS = ["line_id", "order_date", "order_code", "site_id", "quantity", "subtotal_local", "courier_local"]
-
-
 def capped_extract(extract: DataFrame, n: int = 500) -> DataFrame:
     """The first ``n`` extract rows by (order_code, line_id): a preview, planned as a top-k."""
-    return extract.orderBy("order_code", "line_id").limit(n).select(*PREVIEW_COLUMNS)
+    return extract.orderBy("order_code", "line_id").limit(n).select(*EXTRACT_COLUMNS)
 
 
 def line_money(
@@ -197,7 +186,7 @@ def line_money(
     return {name: c.alias(name) for name, c in cols.items()}
 
 
-def unify_sales(
+def price_lines(
     order_lines: DataFrame,
     sale_orders: DataFrame,
     web_sites: DataFrame,
@@ -209,45 +198,51 @@ def unify_sales(
     import_lines: DataFrame,
     header_costs: str = "repeat",
 ) -> DataFrame:
-    """The unified sales fact: one row per sold line, in USD, with margin.
+    """Extract lines with the USD rate of their day and the sums behind their unit cost.
 
-    ``header_costs`` decides how an order's header tax and costs reach its
-    lines: ``"repeat"`` copies them to every line (multi-line orders then
-    count them once per line), ``"prorate"`` splits them by line subtotal
-    with exact remainders.
-
-    Lines whose site currency has no rate period on the order date are left
-    out (see :func:`lines_without_rate`).  Besides the mart columns it keeps
-    ``order_id``, ``listing_id``, ``currency_code`` and ``mapped`` (the
-    listing's product code matched the product master) for reports.
+    ``rate`` is NULL where the site's currency has no rate period on the order
+    date.  ``tax_local`` and ``cost_local`` are the header's tax and costs as
+    :func:`unify_sales` describes.
     """
-    periods = fx_period_cleanup(fx_rates).select(
-        F.col("quote_currency").alias("currency_code"), "rate_id", "rate",
-        F.col("valid_from").alias("_fx_from"), F.col("effective_to").alias("_fx_to"),
-    )
-    site_rates = site_dimension(web_sites, countries).join(periods, "currency_code", "inner")
-    in_period = (F.col("order_date") >= F.col("_fx_from")) & (
-        F.col("_fx_to").isNull() | (F.col("order_date") < F.col("_fx_to"))
-    )
-    ctx = listing_context(listings, base_products, import_lines)
-    fact = sales_extract(
+    if header_costs not in ("repeat", "prorate"):
+        raise ValueError(f"header_costs must be 'repeat' or 'prorate', not {header_costs!r}")
+    extract = sales_extract(
         order_lines, sale_orders, web_sites, countries, listings, shipments,
-        site_dim=site_rates, site_condition=in_period, listing_dim=ctx,
+        listing_dim=listing_context(listings, base_products, import_lines),
         prorate_header=header_costs == "prorate",
     )
-    if header_costs not in ("repeat", "prorate"):
-        raise ValueError(f"header_costs must be 'repeat' or 'prorate', not {header_costs!r}")
     tax, costs = ("tax_share", "cost_share") if header_costs == "prorate" else ("tax_total", "cost_total")
+    periods = broadcast_if_small(fx_period_cleanup(fx_rates))
+    rated = attach_rate_asof(extract, "currency_code", "order_date", periods)
+    return rated.withColumn("tax_local", F.col(tax).cast(dec(16, 4))).withColumn("cost_local", F.col(costs))
+
+
+def unify_sales(*tables: DataFrame, header_costs: str = "repeat", keep_unrated: bool = False) -> DataFrame:
+    """The unified sales fact: one row per sold line, in USD, with margin.
+
+    ``tables`` are those of :func:`price_lines`.  ``header_costs`` decides how
+    an order's header tax and costs reach its lines: ``"repeat"`` copies them
+    to every line (multi-line orders then count them once per line),
+    ``"prorate"`` splits them by line subtotal with exact remainders.
+
+    Lines whose site currency has no rate period on the order date are left
+    out, or kept without USD values when ``keep_unrated`` is set.  Besides the
+    mart columns it keeps ``order_id``, ``listing_id``, ``currency_code`` and
+    ``mapped`` (the listing's product code matched the product master) for
+    reports.
+    """
+    lines = price_lines(*tables, header_costs=header_costs)
+    if not keep_unrated:
+        lines = lines.where(F.col("rate").isNotNull())
     money = line_money(
-        F.col("subtotal_local"), F.col(costs), F.col("quantity"), F.col("rate"),
+        F.col("subtotal_local"), F.col("cost_local"), F.col("quantity"), F.col("rate"),
         F.col("goods_usd"), F.col("units"),
     )
-    return fact.select(
+    return lines.select(
         "line_id", "order_date", "country_code", "country_name", "site_id", "site_code", "brand",
         "order_code", "product_code",
         F.trim("commercial_name").alias("listing_name"),
-        "product_name", "category", "quantity", "unit_price_local", "subtotal_local",
-        F.col(tax).cast(dec(16, 4)).alias("tax_local"),
+        "product_name", "category", "quantity", "unit_price_local", "subtotal_local", "tax_local",
         "courier_local",
         F.col("rate").cast(dec(16, 6)).alias("fx_rate"),
         money["revenue_usd"], money["unit_cost_usd"], money["logistics_usd"],
@@ -256,12 +251,6 @@ def unify_sales(
     )
 
 
-def lines_without_rate(extract: DataFrame, fx_rates: DataFrame) -> DataFrame:
-    """Extract lines that the mart leaves out because no rate period covers them."""
-    rated = attach_rate_asof(extract, "currency_code", "order_date", fx_period_cleanup(fx_rates), how="left")
-    return rated.where(F.col("rate_id").isNull()).drop("rate_id", "rate")
-
-
 STUB_COLUMNS = [
     "line_id", "order_date", "country_code", "site_id", "brand", "order_code", "product_code",
     "quantity", "subtotal_local", "tax_local", "courier_local", "fx_rate", "revenue_usd",

@@ -107,8 +107,7 @@ SALES_EXTRACT_SQL = (
 )
 
 CAPPED_EXTRACT_SQL = (
-    "SELECT line_id, order_date, order_code, site_id, quantity, subtotal_local, courier_local "
-    f"FROM ({SALES_EXTRACT_SQL}) ORDER BY order_code, line_id LIMIT 500"
+    f"SELECT * FROM ({SALES_EXTRACT_SQL}) ORDER BY order_code, line_id LIMIT 500"
 )
 
 # The fact built without lookups: rate 1, no product cost, code = commercial name.

@@ -26,10 +26,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _new_version() -> str:
+def new_version() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
 
 
+def version_path(root: str, version: str) -> str:
+    return os.path.join(root, "versions", version)
+
+
 def _published_log(root: str) -> str:
     return os.path.join(root, "_published")
 
@@ -65,7 +69,7 @@ def write_batch(df: DataFrame, root: str, batch: int) -> bool:
     spark = df.sparkSession
     if not _finished(spark, root).where(F.col("batch") == batch).isEmpty():
         return False
-    attempt = _new_version()
+    attempt = new_version()
     df.write.parquet(os.path.join(root, f"batch={batch}", f"attempt={attempt}"))
     spark.createDataFrame([(batch, attempt)], BATCH_LOG).coalesce(1).write.mode("append").parquet(os.path.join(root, "_finished"))
     return True
@@ -100,7 +104,7 @@ def read_published(spark: SparkSession, root: str, schema: T.StructType | None =
     if version is None:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(os.path.join(root, "versions", version))
+    return reader.parquet(version_path(root, version))
 
 
 def publish(
@@ -108,18 +112,21 @@ def publish(
     root: str,
     partition_by: Sequence[str] = (),
     keep_on_empty: bool = True,
+    counted: str = "true",
+    version: str | None = None,
 ) -> tuple[str | None, int]:
     """Write ``df`` as a new version of the table at ``root`` and publish it.
 
-    Returns (version, rows).  With ``keep_on_empty`` an empty result is
-    written nowhere and the published version stays as it was (version None).
+    Returns (version, rows); only rows for which the condition ``counted``
+    holds count.  ``version`` names the version (see :func:`new_version`).  With ``keep_on_empty`` an empty result is
+    not published and the published version stays as it was (version None).
     Rows are counted while writing, with an observation, not by a second job.
     """
     spark = df.sparkSession
-    version = _new_version()
-    path = os.path.join(root, "versions", version)
+    version = version or new_version()
+    path = version_path(root, version)
     obs = Observation("publish")
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+    writer = df.observe(obs, F.count_if(F.expr(counted)).alias("rows")).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -172,6 +172,38 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES = tuple(SCHEMAS)
 
+# Tables of the retail system that single jobs look things up in; they are not part of the extracts.
+LOOKUP_SCHEMAS: dict[str, T.StructType] = {
+    "couriers": _schema(
+        ("courier_id", LONG, False),
+        ("courier_name", STR, False),
+        ("country_id", LONG, False),
+        ("service_level", STR, False),
+        ("active", BOOL, False),
+        ("created_at", TS, False),
+    ),
+    "price_history": _schema(
+        ("price_id", LONG, False),
+        ("listing_id", LONG, False),
+        ("currency_code", STR, False),
+        ("price", dec(16, 4), False),
+        ("valid_from", DATE, False),
+        ("valid_to", DATE, True),
+        ("created_at", TS, False),
+    ),
+    "customer_addresses": _schema(
+        ("address_id", LONG, False),
+        ("customer_id", LONG, False),
+        ("country_id", LONG, False),
+        ("alias", STR, False),
+        ("city", STR, False),
+        ("postal_code", STR, True),
+        ("is_default", BOOL, False),
+        ("active", BOOL, False),
+        ("created_at", TS, False),
+    ),
+}
+
 
 def required_columns(table: str) -> list[str]:
     """Columns the declared schema marks as never NULL."""
@@ -184,7 +216,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one extract with its declared schema (nullable as declared)."""
-    schema = SCHEMAS[name]
+    schema = SCHEMAS.get(name) or LOOKUP_SCHEMAS[name]
     # Parquet readers treat every column as nullable; the declared
     # nullability is enforced by the checks, not by the reader.
     relaxed = T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
@@ -199,7 +231,7 @@ class Tables:
         self.data_dir = data_dir
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
+        if name in SCHEMAS or name in LOOKUP_SCHEMAS:
             return read_table(self.spark, self.data_dir, name)
         raise AttributeError(name)
 

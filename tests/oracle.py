@@ -8,13 +8,13 @@ import os
 
 import duckdb
 
-from lucro.sources.tables import TABLE_NAMES
+from lucro.sources.tables import LOOKUP_SCHEMAS, TABLE_NAMES
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
+    for name in (*TABLE_NAMES, *LOOKUP_SCHEMAS):
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
