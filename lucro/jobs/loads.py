@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lucro.jobs.sales import build_mart, read_mart, sales_fact
+from lucro.operators.merge import union_all
 from lucro.plans import inventory, orders, reports
+from lucro.plans.fx import corrected_rates
 from lucro.plans.sales import MART_COLUMNS, STUB_COLUMNS, unify_sales_stub
 from lucro.session import scratch_path
 from lucro.sources import ingest, publish
@@ -160,6 +162,70 @@ def mart_refresh_publish(spark: SparkSession, data_dir: str, root: str | None =
     return seen.select("line_id", "order_code", "revenue_usd", "margin_usd")
 
 
+def fx_restatement(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the fact with corrected exchange rates and return the lines that it changes.
+
+    The fact is published as it stands, then anew with the corrections.  Only
+    lines of sites whose currency has a correction can differ, so only those
+    are compared.
+    """
+    root = root or scratch_path(spark, "unified-sales")
+    t = Tables(spark, data_dir)
+    log, versions = os.path.join(root, "_load_log"), []
+    for rates in (None, corrected_rates(t.fx_rates)):
+        load_mart(spark, data_dir, root, log, fx_rates=rates)
+        versions.append(read_mart(spark, root))
+    if versions[0] is None or versions[1] is None:
+        versions = [build_mart(t).limit(0) if v is None else v for v in versions]
+    corrected = t.fx_rates.groupBy(F.col("quote_currency").alias("currency_code"), "valid_from").count().where("count > 1")
+    values = ["fx_rate", "revenue_usd", "margin_usd"]
+    old, new = (
+        lines.join(corrected, "currency_code", "left_semi").select(
+            "line_id", F.col("order_date").alias(f"{side}_date"), *[F.col(c).alias(f"{side}_{c}") for c in values])
+        for side, lines in zip(("old", "new"), versions)
+    )
+    change = F.when(F.col("old_fx_rate").isNull(), "added").when(F.col("new_fx_rate").isNull(), "removed").otherwise("restated")
+    return old.join(new, "line_id", "full").where("not old_fx_rate <=> new_fx_rate").select(
+        "line_id", F.coalesce("old_date", "new_date").alias("order_date"), change.alias("change"),
+        *[f"{side}_{c}" for c in values for side in ("old", "new")])
+
+
+DASHBOARD = {
+    "category_profitability": reports.category_profitability,
+    "brand_effectiveness": reports.brand_effectiveness,
+    "country_margin": reports.country_margin,
+    "product_buy_vs_sell": reports.product_buy_vs_sell,
+    "top_sites_by_margin": reports.top_sites_by_margin,
+    "logistics_efficiency": reports.logistics_efficiency,
+}
+
+
+def write_dashboard(mart: DataFrame, folder: str) -> DataFrame:
+    """Write each dashboard report over the fact as a table in ``folder``; rows and revenue of each."""
+    spark, totals = mart.sparkSession, []
+    for name, report in DASHBOARD.items():
+        rows, path = report(mart), os.path.join(folder, name)
+        rows.write.parquet(path)
+        totals.append(spark.read.schema(rows.schema).parquet(path).agg(
+            F.lit(name).alias("report"), F.count("*").alias("rows"),
+            F.coalesce(F.sum("revenue_usd"), F.lit(0)).cast("decimal(36,2)").alias("revenue_usd")))
+    return union_all(*totals)
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the fact, then write every dashboard report from that version alone.
+
+    To write the reports again without a new fact, call :func:`write_dashboard`
+    with :func:`lucro.jobs.sales.read_mart`.
+    """
+    root = root or scratch_path(spark, "unified-sales")
+    load_mart(spark, data_dir, root, os.path.join(root, "_load_log"))
+    mart = read_mart(spark, root)
+    if mart is None:
+        mart = build_mart(Tables(spark, data_dir)).limit(0)
+    return write_dashboard(mart, os.path.join(root, "_dashboard", publish.new_version()))
+
+
 def load_audit_log(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """Run the fact load as module 'unification' and return the log rows it appended."""
     root = scratch_path(spark, "unified-sales")

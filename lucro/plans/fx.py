@@ -37,6 +37,11 @@ def fx_period_cleanup(fx_rates: DataFrame) -> DataFrame:
     )
 
 
+def corrected_rates(fx_rates: DataFrame) -> DataFrame:
+    """The rates with corrections in force: of several rows for one (currency, start), the newest."""
+    return first_per_key(fx_rates, ["quote_currency", "valid_from"], ["rate_id"], descending=True)
+
+
 def current_fx_rates(fx_rates: DataFrame) -> DataFrame:
     """Per currency, the open row (``valid_to`` NULL) with the latest start, then lowest id."""
     open_rows = fx_rates.where(F.col("valid_to").isNull()).withColumn("neg_id", -F.col("rate_id"))

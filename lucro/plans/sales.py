@@ -82,6 +82,7 @@ def sales_extract(
     require_country: bool = True,
     listing_dim: DataFrame | None = None,
     prorate_header: bool = False,
+    courier_digits: int = 16,
 ) -> DataFrame:
     """Order lines joined to order, site, brand, country and listing.
 
@@ -126,7 +127,7 @@ def sales_extract(
         "unit_price_local",
         "subtotal_local",
         "commercial_name",
-        F.coalesce("_courier", F.lit(0)).cast(dec(16, 4)).alias("courier_local"),
+        F.coalesce("_courier", F.lit(0)).cast(dec(courier_digits, 4)).alias("courier_local"),
         "order_id",
         "listing_id",
         "currency_code",
@@ -197,6 +198,7 @@ def price_lines(
     base_products: DataFrame,
     import_lines: DataFrame,
     header_costs: str = "repeat",
+    courier_digits: int = 16,
 ) -> DataFrame:
     """Extract lines with the USD rate of their day and the sums behind their unit cost.
 
@@ -209,7 +211,7 @@ def price_lines(
     extract = sales_extract(
         order_lines, sale_orders, web_sites, countries, listings, shipments,
         listing_dim=listing_context(listings, base_products, import_lines),
-        prorate_header=header_costs == "prorate",
+        prorate_header=header_costs == "prorate", courier_digits=courier_digits,
     )
     tax, costs = ("tax_share", "cost_share") if header_costs == "prorate" else ("tax_total", "cost_total")
     periods = broadcast_if_small(fx_period_cleanup(fx_rates))
