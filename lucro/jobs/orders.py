@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lucro.functions.clock import utc_wall_clock
 from lucro.plans import orders
+from lucro.plans.sales import distinct_lines
 from lucro.plans.sales import order_courier_cost as courier_cost
 from lucro.sources.tables import Tables
 
@@ -106,60 +107,18 @@ def listing_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_current_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order line with its listing's open price version.
+    """Each line of a known listing with the listing's open price version, NULL without one.
 
-    The price history is derived from the lines themselves: a version per
-    (listing, price) starting on the first day the price was sold, ending at
-    the next version's start.  Versions are grouped before the window, so a
-    listing on a tenth of all lines adds only its few price versions to it.
+    Of several open versions the latest start counts, then the lowest id.
     """
-    from lucro.operators.merge import derive_valid_to
-    from lucro.plans.sales import distinct_lines
-
     t = Tables(spark, data_dir)
-    lines = distinct_lines(t.order_lines, "listing_id", "unit_price_local", "created_at")
-    versions = lines.groupBy("listing_id", F.col("unit_price_local").alias("price")).agg(
-        F.to_date(F.min(utc_wall_clock("created_at"))).alias("valid_from"), F.min("line_id").alias("_first_line")
-    )
-    history = derive_valid_to(
-        versions.withColumn("_order", F.struct("valid_from", "_first_line")), ["listing_id"], "_order", "_next"
-    ).withColumn("valid_to", F.col("_next.valid_from"))
-    current = history.where(F.col("_next").isNull()).select(
-        "listing_id", F.col("price").alias("current_price"), F.col("valid_from").alias("price_valid_from")
-    )
-    known = t.listings.select("listing_id")
-    joined = lines.join(known, "listing_id", "left_semi").join(current, "listing_id", "left")
-    return joined.select(
-        "line_id", "order_id", "listing_id", "unit_price_local", "current_price", "price_valid_from",
-        (F.col("unit_price_local") != F.col("current_price")).alias("price_differs"),
-    )
-
-
-def assign_courier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One courier per order from the active couriers of its site's country, with its shipment row.
-
-    The courier catalogue is derived from past shipments: a courier is
-    active in a country when it shipped there; each country's courier is the
-    one with the most shipments (ties by name).  Each order gets a shipment
-    row with a waybill code of the order month and id.
-    """
-    t = Tables(spark, data_dir)
-    sites = t.web_sites.select("site_id", "country_id")
-    orders_ = t.sale_orders.select("order_id", "site_id", "ordered_at", "currency_code").join(sites, "site_id", "left")
-    shipped = t.shipments.select("order_id", "courier_name").join(orders_.select("order_id", "country_id"), "order_id")
-    per_country = (
-        shipped.groupBy("country_id", "courier_name").agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("country_id")
-        .agg(F.min_by("courier_name", F.struct(-F.col("_n"), F.col("courier_name"))).alias("courier_name"))
-    )
-    waybill = F.concat(
-        F.lit("GU-"), F.date_format("ordered_at", "yyyyMM"), F.lit("-"), F.lpad(F.col("order_id").cast("string"), 10, "0")
-    )
-    guard = F.when(F.length(F.col("order_id").cast("string")) > 10, F.raise_error(F.lit("order id too wide for a waybill")))
-    return orders_.join(per_country, "country_id", "left").select(
-        "order_id", "site_id", "country_id", "courier_name",
-        F.coalesce(guard.cast("string"), waybill).alias("waybill_code"), "currency_code",
-    )
+    current = t.price_history.where("valid_to is null").groupBy("listing_id").agg(
+        F.max_by(F.struct("price", "valid_from"), F.struct("valid_from", -F.col("price_id"))).alias("_open"))
+    known = t.listings.select("listing_id").join(current, "listing_id", "left")
+    return distinct_lines(t.order_lines, "listing_id", "unit_price_local").join(known, "listing_id").select(
+        "line_id", "order_id", "listing_id", "unit_price_local", F.col("_open.price").alias("current_price"),
+        F.col("_open.valid_from").alias("price_valid_from"),
+        (F.col("unit_price_local") != F.col("_open.price")).alias("price_differs"))
 
 
 # Milestones of a shipment: status, place, note and days after dispatch.

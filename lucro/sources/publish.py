@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lucro.session import scratch_path
+
 
 def new_version() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
@@ -98,6 +100,32 @@ def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(path)
 
 
+RUN_LOG = T.StructType([T.StructField("run", T.StringType())])
+
+
+def write_run(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> None:
+    """Append the tables of one run under ``root``: readers see all of them once the last is written, or none."""
+    run = new_version()
+    for name, rows in tables.items():
+        rows.write.parquet(os.path.join(root, name, run))
+    spark.createDataFrame([(run,)], RUN_LOG).coalesce(1).write.mode("append").parquet(os.path.join(root, "_runs"))
+
+
+def read_runs(spark: SparkSession, root: str, table: str, schema: T.StructType | str) -> DataFrame:
+    """Rows of a table from all finished runs under ``root``."""
+    runs = read_appended(spark, os.path.join(root, "_runs"), RUN_LOG).collect()
+    if not runs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[os.path.join(root, table, r.run) for r in runs])
+
+
+def staged(rows: DataFrame, purpose: str) -> DataFrame:
+    """Rows written to the shared folder and read back, for results that several outputs are made of."""
+    path = scratch_path(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def read_published(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame | None:
     """What readers of the table see now; None when nothing was ever published."""
     version = current_version(spark, root)

@@ -19,7 +19,7 @@ import re
 
 import pytest
 
-MODULES = ["checks", "maintenance", "orders", "sales", "supply"]
+MODULES = ["booking", "checks", "costing", "maintenance", "orders", "sales", "supply"]
 
 PYTHON_ALLOWED = {"supply.stock_posting_batch"}
 CARTESIAN_ALLOWED = {"supply.customs_code_matrix", "supply.assign_customs_code"}

@@ -133,19 +133,15 @@ def test_approx_customers_within_five_percent(spark, sf_mid):
 def test_attach_current_price(spark, sf_mid):
     lines = read(sf_mid, "order_lines").drop_duplicates("line_id")
     known = set(read(sf_mid, "listings")["listing_id"])
-    versions = (
-        lines.assign(day=lines["created_at"].dt.date)
-        .groupby(["listing_id", "unit_price_local"])
-        .agg(start=("day", "min"), first_line=("line_id", "min"))
-        .reset_index()
-        .sort_values(["listing_id", "start", "first_line"])
-    )
-    current = versions.groupby("listing_id").tail(1).set_index("listing_id")["unit_price_local"].to_dict()
+    prices = read(sf_mid, "price_history")
+    current = {}
+    for v in prices[prices["valid_to"].isna()].sort_values(["valid_from", "price_id"], ascending=[False, True]).itertuples():
+        current.setdefault(v.listing_id, v.price)
     got = {r.line_id: r for r in orders.attach_current_price(spark, sf_mid).collect()}
     want = lines[lines["listing_id"].isin(known)]
     assert set(got) == set(want["line_id"])
     for r in want.itertuples():
-        assert got[r.line_id].current_price == current[r.listing_id]
+        assert got[r.line_id].current_price == current.get(r.listing_id)
 
 
 def test_tracking_three_events_per_shipment(spark, sf_mid):
@@ -155,9 +151,3 @@ def test_tracking_three_events_per_shipment(spark, sf_mid):
     first = {r.status: r for r in events.orderBy("shipment_id").limit(3).collect()}
     assert {s: (first[s].event_at - first["despachado"].event_at).days for s in first} == {"despachado": 0, "en_camino": 2, "recibido": 3}
     assert first["recibido"].place.startswith("domicilio, ")
-
-
-def test_assign_courier_one_per_order(spark, sf_mid):
-    out = orders.assign_courier(spark, sf_mid)
-    assert out.count() == out.select("order_id").distinct().count() == len(read(sf_mid, "sale_orders"))
-    assert out.select("waybill_code").distinct().count() == out.count()
