@@ -22,25 +22,30 @@ TRAINING_ROWS = 4000
 HEURISTICS = {
     "length": ("n_words < 5", "n_words >= 50"),
     "symbols": ("n_symbols > 0.05 * word_chars", "n_symbols < 0.01 * word_chars"),
+    "plain_words": ("n_plain < 0.7 * n_words", "n_plain >= 0.9 * n_words"),
     "lines": ("n_dup_lines > 0.3 * n_lines", "n_dup_lines < 0.1 * n_lines"),
     "phrases": ("n_repeat_words > 0.3 * n_words", "n_repeat_words < 0.15 * n_words"),
     "word_length": ("word_chars < 3 * n_words or word_chars > 12 * n_words", "word_chars between 4 * n_words and 9 * n_words"),
     "capitals": ("n_capitals > 0.3 * word_chars", "n_capitals < 0.1 * word_chars"),
     "sentences": ("n_stops < 0.01 * n_words or n_stops > 0.5 * n_words", "n_stops between 0.02 * n_words and 0.3 * n_words"),
 }
+#: A word of letters, with usual punctuation around it.
+PLAIN_WORD = r"(?<!\S)[(\"'“„]*+\p{L}[\p{L}\p{M}'’-]*+[.,;:!?)\"'”]*+(?!\S)"
 
 
 def heuristic_votes(rows: DataFrame, text: str = "text") -> DataFrame:
     """Add ``votes``: for each heuristic 0 (bad), 1 (no opinion) or 2 (good)."""
     counted = text_measures(rows.withColumn("n_capitals", F.regexp_count(text, F.lit("[A-Z]")))
-                            .withColumn("n_stops", F.regexp_count(text, F.lit("[.!?]"))), text)
+                            .withColumn("n_stops", F.regexp_count(text, F.lit("[.!?]")))
+                            .withColumn("n_plain", F.regexp_count(text, F.lit(PLAIN_WORD))), text)
     votes = [F.when(F.expr(bad), 0).when(F.expr(good), 2).otherwise(1) for bad, good in HEURISTICS.values()]
-    return counted.withColumn("votes", F.array(*votes)).drop("n_capitals", "n_stops")
+    return counted.withColumn("votes", F.array(*votes)).drop("n_capitals", "n_stops", "n_plain")
 
 
-#: Votes (bad, none, good) expected on good and on bad documents before any are seen, and their weight against the corpus.
-#: Heuristics look for different faults, so a bad document may have one bad vote only, while good ones hardly get any.
-EXPECTED = (((0.002, 0.048, 0.95), 5.0), ((0.2, 0.05, 0.75), 0.2))
+#: Votes (bad, good) expected on good and on bad documents before any are seen.
+EXPECTED = ((0.002, 0.998), (0.2, 0.8))
+#: As many documents of each kind stand behind that expectation, whatever the size of the corpus.
+EXPECTED_DOCUMENTS = 10
 
 
 def fit_votes(patterns: np.ndarray, counts: np.ndarray, iterations: int = 200) -> np.ndarray:
@@ -48,15 +53,15 @@ def fit_votes(patterns: np.ndarray, counts: np.ndarray, iterations: int = 200) -
 
     Starts with documents that have a bad vote as likely bad, then alternates
     between estimating each heuristic's votes on good and bad documents and
-    re-labelling.
+    re-labelling.  No opinion counts neither way.
     """
     good = np.where((patterns == 0).any(axis=1), 0.05, 0.95)
-    hot = patterns[:, :, None] == np.arange(3)
+    hot = patterns[:, :, None] == np.array([0, 2])
     for _ in range(iterations):
         logs = []
-        for share, (expected, trust) in zip((good, 1 - good), EXPECTED):
+        for share, expected in zip((good, 1 - good), EXPECTED):
             weight = share * counts
-            table = np.einsum("n,nhv->hv", weight, hot) + np.array(expected) * trust * counts.sum()
+            table = np.einsum("n,nhv->hv", weight, hot) + np.array(expected) * EXPECTED_DOCUMENTS
             logs.append(np.log(weight.sum() + 1) + np.einsum("nhv,hv->n", hot, np.log(table / table.sum(axis=1, keepdims=True))))
         new = 1 / (1 + np.exp(np.clip(logs[1] - logs[0], -500, 500)))
         if np.abs(new - good).max() < 1e-6:

@@ -115,3 +115,13 @@ def test_quality_without_labels(spark):
     assert sum(kept[i] for i in range(150)) >= 147
     assert sum(kept[i] for i in range(150, 175)) <= 5
     assert weak_labels.classify_quality(rows.where("false")).count() == 0
+
+
+def test_accuracy_of_heuristics_is_learned():
+    pick = np.random.default_rng(6)
+    good = pick.random(50_000) < 0.8
+    wrong = np.where(good[:, None], [0.3, 0.02, 0.02, 0.02, 0.02, 0.02], 0.3)  # the first is often wrong on good documents
+    votes = np.where((pick.random(wrong.shape) < wrong) == good[:, None], 0, 2)
+    patterns, place, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
+    found = weak_labels.fit_votes(patterns, counts.astype(float))[place.ravel()] >= 0.5
+    assert (found == good).mean() > 0.97
