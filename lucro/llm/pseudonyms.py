@@ -14,14 +14,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: What counts as a personal value, tried in this order at each place.
+#: Length of international bank account numbers, by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+#: What may be a personal value, tried in this order at each place.  Card and account numbers also need valid check digits.
 FORMATS = {
     "e-mail address": r"[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
     "date, year first": r"(?:19|20)\d\d-\d\d-\d\d(?!\d)",
     "date, year last": r"\d\d/\d\d/(?:19|20)\d\d(?!\d)",
     "IPv4 address": r"\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
     "hexadecimal key": r"(?=[a-f]*\d)[0-9a-f]{32,}+(?![A-Za-z0-9])",
-    "card or account number": r"\d(?:[ -]?\d){12,18}(?!\d)",
+    "bank account number": "(?:" + "|".join(
+        rf"(?:{of.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{size - 4}}}" for size, of in IBAN_LENGTHS.items()) + ")(?![A-Za-z0-9])",
+    "card number": r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{6}[ -]\d{13})(?!\d)",
     "international phone number": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)",
     "phone number": r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
     "social security number": r"\d{3}-\d\d-\d{4}(?!\d)",
@@ -88,23 +97,29 @@ def _luhn(digits: str) -> str:
             "'twice', not s.twice), s -> s.sum), 10)")
 
 
+def _iban_check(country: str, account: str) -> str:
+    """SQL: the two check digits of a bank account number."""
+    return (f"lpad(98 - aggregate(split(concat({account}, {country}, '00'), ''), 0, (s, c) -> "
+            "if(c between '0' and '9', s * 10 + cast(c as int), s * 100 + ascii(c) - 55) % 97), 2, '0')")
+
+
 def _value(back: bool) -> str:
-    """SQL: the pseudonym of one value ``v`` (or the value of a pseudonym)."""
+    """SQL: the pseudonym of one value ``v`` (or the value of a pseudonym); null if ``v`` is not valid."""
     ending = "regexp_extract(v, '[.][A-Za-z]+$', 0)"
     address = f"concat({_characters(f'left(v, length(v) - length({ending}))', back)}, {ending})"
 
     def day(form: str) -> str:
         parsed = f"cast(try_to_timestamp(v, '{form}') as date)"
         number = _number(f"datediff({parsed}, date'1900-01-01')", *DAY_SIDES, back)
-        return f"coalesce(date_format(date_add(date'1900-01-01', cast({number} as int)), '{form}'), v)"
+        return f"date_format(date_add(date'1900-01-01', cast({number} as int)), '{form}')"
 
     octets = "cast(split(v, '[.]') as array<int>)"
     host = _number(f"aggregate({octets}, 0L, (s, o) -> s * 256 + o)", 65536, 65536, back)
     dotted = f"array_join(transform(array(3, 2, 1, 0), k -> shiftright({host}, 8 * k) & 255), '.')"
-    # The last digit keeps its distance from the valid check digit, so valid numbers stay valid and others don't turn valid.
-    body = "left(w, length(w) - 1)"
-    account = (f"transform(transform(array({_digits('v')}), w -> named_struct('old', w, 'new', {_characters(body, back)})), w -> "
-               f"concat(w.new, pmod(cast(right(w.old, 1) as int) - {_luhn('left(w.old, length(w.old) - 1)')} + {_luhn('w.new')}, 10)))[0]")
+    card = (f"transform(filter(array({_digits('v')}), w -> right(w, 1) = {_luhn('left(w, length(w) - 1)')}), w -> "
+            f"transform(array({_characters('left(w, length(w) - 1)', back)}), n -> concat(n, {_luhn('n')}))[0])")
+    iban = (f"transform(filter(array(replace(v, ' ', '')), w -> substring(w, 3, 2) = {_iban_check('left(w, 2)', 'substring(w, 5)')}), w -> "
+            f"transform(array({_characters('substring(w, 5)', back)}), n -> concat(left(w, 2), {_iban_check('left(w, 2)', 'n')}, n))[0])")
     country = "regexp_extract(v, '^([+][0-9]{1,3}(?=[^0-9]))?', 0)"
     phone = f"concat({_digits(country)}, {_characters(_digits(f'substring(v, length({country}) + 1)'), back)})"
     return f"""case
@@ -112,28 +127,32 @@ def _value(back: bool) -> str:
         when v rlike '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' then {day('yyyy-MM-dd')}
         when contains(v, '/') then {day('dd/MM/yyyy')}
         when v rlike '^[0-9]+([.][0-9]+){{3}}$' and not v rlike '[0-9]{{3}}[.][0-9]{{3}}[.][0-9]{{4}}'
-            then if(array_max({octets}) < 256, {dotted}, v)
+            then if(array_max({octets}) < 256, {dotted}, null)
         when v rlike '^[0-9a-f]{{32,}}$' then {_hexadecimal('v', back)}
-        when v rlike '^[0-9]([ -]?[0-9]){{12,18}}$' then {_filled(account)}
-        else {_filled(phone)} end"""
+        when v rlike '^[A-Z]' then {_filled(iban, '[A-Z0-9]')}
+        when v rlike '^[0-9]([ -]?[0-9]){{12,18}}$' then {_filled(card)}
+        else {_filled(f'array({phone})')} end"""
 
 
 def _digits(value: str) -> str:
     return f"regexp_replace({value}, '[^0-9]', '')"
 
 
-def _filled(digits: str) -> str:
-    """SQL: ``v`` with its digits replaced in order, so a number's pseudonym doesn't depend on how it is spaced."""
-    return (f"transform(array({digits}), d -> aggregate(split(v, ''), named_struct('out', '', 'k', 1), (s, c) -> if(c between '0' and '9', "
+def _filled(found: str, kind: str = "[0-9]") -> str:
+    """SQL: ``v`` with its digits replaced in order, so a number's pseudonym doesn't depend on how it is spaced.
+
+    ``found`` is an array of the new digits, empty if there are none.
+    """
+    return (f"get(transform({found}, d -> aggregate(split(v, ''), named_struct('out', '', 'k', 1), (s, c) -> if(c rlike '{kind}', "
             "named_struct('out', concat(s.out, substring(d, s.k, 1)), 'k', s.k + 1), "
-            "named_struct('out', concat(s.out, c), 'k', s.k)), s -> s.out))[0]")
+            "named_struct('out', concat(s.out, c), 'k', s.k)), s -> s.out)), 0)")
 
 
 def pseudonymise(rows: DataFrame, key: str, text: str = "text", count: str = "n_values", restore: bool = False) -> DataFrame:
     """Replace the personal values in a text column and add how many there were as ``count``.
 
-    A missing text stays missing and counts 0; invalid dates and addresses stay
-    as they are.  All other columns pass through; one named like ``count`` is
+    A missing text stays missing and counts 0; invalid numbers, dates and
+    addresses stay as they are and don't count.  All other columns pass through; one named like ``count`` is
     replaced.  ``restore`` maps pseudonyms back to the values, with the same key.
     """
     quoted = "'" + key.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -141,9 +160,10 @@ def pseudonymise(rows: DataFrame, key: str, text: str = "text", count: str = "n_
     replaced = f"transform(_values, v -> {_value(restore)})".replace("{key}", quoted)
     return (
         rows.withColumn("_values", F.expr(f"if({column} rlike '[0-9@]', regexp_extract_all({column}, r'{PATTERN}', 0), null)"))
+        .withColumn("_new", F.expr(replaced))
         .withColumn(text, F.expr(
-            f"if(size(_values) > 0, array_join(zip_with(split({column}, r'{PATTERN}'), {replaced}, "
+            f"if(size(_values) > 0, array_join(zip_with(split({column}, r'{PATTERN}'), zip_with(_values, _new, (v, n) -> coalesce(n, v)), "
             f"(gap, new) -> concat(gap, coalesce(new, ''))), ''), {column})"))
-        .withColumn(count, F.greatest(F.size("_values"), F.lit(0)))
-        .drop("_values")
+        .withColumn(count, F.greatest(F.size(F.array_compact("_new")), F.lit(0)))
+        .drop("_values", "_new")
     )

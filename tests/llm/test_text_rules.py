@@ -82,19 +82,33 @@ def test_pseudonyms_hide_link_and_return(spark):
     def shape(text):
         return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub(r"\d", "0", text)))
 
-    for i in (0, 1, 3, 4, 6, 7):
+    for i in (0, 1, 3, 4, 6):
         assert new[i].text != rows[i] and shape(new[i].text) == shape(rows[i])
-    for i in (8, 9, 10, 11):
+    for i in (7, 8, 9, 10, 11):
         assert new[i].text == rows[i]
     spaced, plain = re.findall(r"\d[\d ]+\d", new[0].text)
     assert spaced.replace(" ", "") == plain
     digits = [int(c) for c in plain[::-1]]
     assert (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
-    assert [new[i].n_values for i in (0, 1, 9, 11)] == [2, 2, 0, 0]
+    assert [new[i].n_values for i in (0, 1, 7, 8, 9, 11)] == [2, 2, 0, 0, 0, 0]
     back = {r.id: r.text for r in pseudonyms.pseudonymise(hidden, "a'key\\", restore=True).collect()}
     assert back == dict(enumerate(rows))
 
 
+def test_only_valid_account_numbers_are_replaced(spark):
+    # All numbers are made up or published examples.
+    valid = ["DE89 3704 0044 0532 0130 00 BIC", "GB82WEST12345698765432", "3782 822463 10005", "4111-1111-1111-1111 12/27", "2 4111 1111 1111 1111"]
+    other = ["1990 1991 1992 1993", "DE88 3704 0044 0532 0130 00", "4111 1111 1111 1112"]
+    frame = spark.createDataFrame(list(enumerate(valid + other)), "id int, text string")
+    hidden = pseudonyms.pseudonymise(frame, "k")
+    new = [(r.text, r.n_values) for r in hidden.orderBy("id").collect()]
+    assert all(text != old and n == 1 for (text, n), old in zip(new, valid))
+    assert new[len(valid):] == [(text, 0) for text in other]
+    moved = "".join(new[1][0][4:] + new[1][0][:4])
+    assert int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
+    assert [r.text for r in pseudonyms.pseudonymise(hidden, "k", restore=True).orderBy("id").collect()] == valid + other
+
+
 def test_text_measures_equal_plain_counts(spark):
     pick = random.Random(2)
     rows = [None, "", " \n\t", "a", "a b c a b c", "x x x x x", "# a\n# a\nb\n\n"] + [
