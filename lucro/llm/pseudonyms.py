@@ -24,8 +24,8 @@ IBAN_LENGTHS = {
 #: What may be a personal value, tried in this order at each place.  Card and account numbers also need valid check digits.
 FORMATS = {
     "e-mail address": r"[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
-    "date, year first": r"(?:19|20)\d\d-\d\d-\d\d(?!\d)",
-    "date, year last": r"\d\d/\d\d/(?:19|20)\d\d(?!\d)",
+    "date, year first": r"(?:19|20)\d\d(?:-\d\d-\d\d|/\d\d?/\d\d?|\.\d\d?\.\d\d?)(?!\d)",
+    "date, year last": r"(?:\d\d?/\d\d?/|\d\d?\.\d\d?\.|\d\d?-\d\d?-)(?:19|20)\d\d(?!\d)",
     "IPv4 address": r"\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
     "hexadecimal key": r"(?=[a-f]*\d)[0-9a-f]{32,}+(?![A-Za-z0-9])",
     "bank account number": "(?:" + "|".join(
@@ -38,6 +38,8 @@ FORMATS = {
 PATTERN = "(?<![A-Za-z0-9])(?:" + "|".join(FORMATS.values()) + ")"
 #: Days from 1900-01-01 to 2099-12-31: 17 * 4297.
 DAY_SIDES = (17, 4297)
+#: Most steps to a date of the same form.  At least a fifth of all dates has it, so 300 steps miss it once in 10 ** 29 dates.
+WALK = 300
 ROUNDS = 8
 
 
@@ -97,6 +99,34 @@ def _luhn(digits: str) -> str:
             "'twice', not s.twice), s -> s.sum), 10)")
 
 
+def _date(back: bool) -> str:
+    """SQL: another date written like ``v``; null if ``v`` is none.
+
+    With the year last, the day comes first unless only month first makes a date.
+    The permutation is repeated until its date can be written, and read again,
+    in the same way: one digit stays one digit, month first stays month first.
+    """
+    def days(year: str, month: str, day: str) -> str:
+        return (f"datediff(cast(try_to_timestamp(concat_ws('-', {year}, lpad({month}, 2, '0'), lpad({day}, 2, '0')), 'yyyy-MM-dd') as date), "
+                "date'1900-01-01')")
+
+    def form(year: int, month: int, day: int) -> str:
+        return (f"named_struct('n', {days(f'p[{year}]', f'p[{month}]', f'p[{day}]')}, 'month', length(p[{month}]), 'day', length(p[{day}]), "
+                f"'order', '{year}{month}{day}')")
+
+    new = "date_add(date'1900-01-01', cast(x as int))"
+    fits = (f"(f.month = 2 or month({new}) < 10) and (f.day = 2 or day({new}) < 10) and (f.order <> '201' or day({new}) > 12)")
+    walked = (f"aggregate(sequence(1, {WALK}), cast(f.n as bigint), (x, i) -> if(i > 1 and {fits}, x, {_number('x', *DAY_SIDES, back)}))")
+    year, month, day = f"date_format({new}, 'yyyy')", f"lpad(month({new}), greatest(f.month, length(month({new}))), '0')", \
+        f"lpad(day({new}), greatest(f.day, length(day({new}))), '0')"
+    mark = "regexp_extract(v, '[-/.]', 0)"
+    written = (f"case f.order when '012' then concat_ws({mark}, {year}, {month}, {day}) "
+               f"when '210' then concat_ws({mark}, {day}, {month}, {year}) else concat_ws({mark}, {month}, {day}, {year}) end")
+    forms = f"if(length(p[0]) = 4, array({form(0, 1, 2)}), array({form(2, 1, 0)}, {form(2, 0, 1)}))"
+    found = f"flatten(transform(array(split(v, '[-/.]')), p -> filter({forms}, f -> f.n is not null)))"
+    return f"get(transform(slice({found}, 1, 1), f -> transform(array({walked}), x -> {written})[0]), 0)"
+
+
 def _iban_check(country: str, account: str) -> str:
     """SQL: the two check digits of a bank account number."""
     return (f"lpad(98 - aggregate(split(concat({account}, {country}, '00'), ''), 0, (s, c) -> "
@@ -108,11 +138,6 @@ def _value(back: bool) -> str:
     ending = "regexp_extract(v, '[.][A-Za-z]+$', 0)"
     address = f"concat({_characters(f'left(v, length(v) - length({ending}))', back)}, {ending})"
 
-    def day(form: str) -> str:
-        parsed = f"cast(try_to_timestamp(v, '{form}') as date)"
-        number = _number(f"datediff({parsed}, date'1900-01-01')", *DAY_SIDES, back)
-        return f"date_format(date_add(date'1900-01-01', cast({number} as int)), '{form}')"
-
     octets = "cast(split(v, '[.]') as array<int>)"
     host = _number(f"aggregate({octets}, 0L, (s, o) -> s * 256 + o)", 65536, 65536, back)
     dotted = f"array_join(transform(array(3, 2, 1, 0), k -> shiftright({host}, 8 * k) & 255), '.')"
@@ -124,8 +149,7 @@ def _value(back: bool) -> str:
     phone = f"concat({_digits(country)}, {_characters(_digits(f'substring(v, length({country}) + 1)'), back)})"
     return f"""case
         when contains(v, '@') then {address}
-        when v rlike '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' then {day('yyyy-MM-dd')}
-        when contains(v, '/') then {day('dd/MM/yyyy')}
+        when v rlike '^([0-9]{{4}}([-/.][0-9]{{1,2}}){{2}}|([0-9]{{1,2}}[-/.]){{2}}[0-9]{{4}})$' then {_date(back)}
         when v rlike '^[0-9]+([.][0-9]+){{3}}$' and not v rlike '[0-9]{{3}}[.][0-9]{{3}}[.][0-9]{{4}}'
             then if(array_max({octets}) < 256, {dotted}, null)
         when v rlike '^[0-9a-f]{{32,}}$' then {_hexadecimal('v', back)}

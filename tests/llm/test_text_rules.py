@@ -109,6 +109,20 @@ def test_only_valid_account_numbers_are_replaced(spark):
     assert [r.text for r in pseudonyms.pseudonymise(hidden, "k", restore=True).orderBy("id").collect()] == valid + other
 
 
+def test_dates_of_all_forms_are_replaced(spark):
+    forms = ["25.12.1999", "1/5/1999", "2001/05/17", "12/25/1999", "2/25/1999", "1.12.2004", "03-04-1987", "2001/5/7", "1999-12-31", "31/12/1999"]
+    rows = [f"on {form}." for form in forms] + ["on 31.02.1999.", "on 13/13/1999."]
+    frame = spark.createDataFrame([(i, text) for i, text in enumerate(rows * 5)], "id int, text string").withColumn(
+        "text", F.expr("if(id < 12, text, replace(text, '19', '20'))"))
+    hidden = pseudonyms.pseudonymise(frame, "k")
+    before = [r.text for r in frame.orderBy("id").collect()]
+    new = [(r.text, r.n_values) for r in hidden.orderBy("id").collect()]
+    for i, (old, (text, n)) in enumerate(zip(before, new)):
+        assert (text != old, n) == ((True, 1) if i % 12 < 10 else (False, 0))
+        assert re.sub(r"\d", "0", text) == re.sub(r"\d", "0", old)
+    assert [r.text for r in pseudonyms.pseudonymise(hidden, "k", restore=True).orderBy("id").collect()] == before
+
+
 def test_text_measures_equal_plain_counts(spark):
     pick = random.Random(2)
     rows = [None, "", " \n\t", "a", "a b c a b c", "x x x x x", "# a\n# a\nb\n\n"] + [
