@@ -45,33 +45,38 @@ def _rate(steps: list[np.ndarray], least: float) -> Column:
 
 
 def fit_rates(shares: DataFrame, weights: dict[str, float], least: float = 0.0, tolerance: float = 1e-4,
-              iterations: int = 30) -> DataFrame:
+              iterations: int = 100) -> DataFrame:
     """Add ``rate`` to the result of ``domain_shares``.
 
     ``weights`` gives each domain's target share of the tokens, in the order
     of the domains.  The mix has as many tokens as the documents; with a
     ``least`` rate above 0 it has as many as it takes for no domain to shrink.
-    Targets that no rates can meet are met as closely as steps still gain 5
-    percent.  The surplus is weighted by the inverse of the domains' overlap, so domains
-    that share documents don't slow the descent down.
+    Targets that no rates can meet are approached until the projected gradient
+    vanishes: no document's rate can move to bring them closer.  The surplus is
+    weighted by the inverse of the domains' overlap in the documents whose rates
+    can move, so neither shared documents nor rates at ``least`` slow the descent down.
     """
     target = np.array(list(weights.values()), float) / sum(weights.values())
-    size, steps, before = len(target), [], np.inf
+    size, steps = len(target), []
     n, p = F.col("n_tokens"), F.col("p")
-    for _ in range(iterations):
-        sums = shares.withColumn("r", _rate(steps, least)).agg(
-            *[F.sum(n * p[k]) for k in range(size)], *[F.sum(F.col("r") * n * p[k]) for k in range(size)],
-            *[F.sum(n * p[k] * p[j]) for k in range(size) for j in range(size)]).first()
-        sums = np.array([x or 0.0 for x in sums])
-        held, mixed, overlap = sums[:size], sums[size:2 * size], sums[2 * size:].reshape(size, size)
-        if not held.sum():
+
+    def sums(rows: DataFrame, *terms: Column) -> np.ndarray:
+        return np.array([x or 0.0 for x in rows.agg(*map(F.sum, terms)).first()], float)
+
+    held = sums(shares, *[n * p[k] for k in range(size)])
+    total = (held / target.clip(1e-9)).max() if least > 0 else held.sum()
+    for _ in range(iterations if held.sum() else 0):
+        rated = shares.withColumn("r", _rate(steps, least))
+        surplus = sums(rated, *[F.col("r") * n * p[k] for k in range(size)]) - total * target
+        if np.abs(surplus).max() / total <= tolerance:
             break
-        total = (held / target.clip(1e-9)).max() if least > 0 else held.sum()
-        surplus = mixed - total * target
-        if (gap := np.abs(surplus).max() / total) <= tolerance or gap > 0.95 * before:
+        fall = sum((p[k] * float(x) for k, x in enumerate(surplus / total)), F.lit(0.0))
+        movable = ((F.col("r") > least) | (fall < 0)).cast("double")
+        gradient, *overlap = sums(rated, n * F.abs(F.col("r") - F.greatest(F.col("r") - fall, F.lit(float(least)))),
+                                  *[movable * n * p[k] * p[j] for k in range(size) for j in range(size)])
+        if gradient / total <= tolerance / 100:
             break
-        before = gap
-        steps.append(np.linalg.solve(overlap + np.eye(size) * held.sum() * 1e-6, surplus))
+        steps.append(np.linalg.solve(np.reshape(overlap, (size, size)) + np.eye(size) * held.sum() * 1e-6, surplus))
     return shares.withColumn("rate", _rate(steps, least))
 
 

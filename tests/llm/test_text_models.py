@@ -98,6 +98,16 @@ def test_rates_meet_targets(spark):
     assert source_mixing.fit_rates(shares.where("false"), {"a": 1, "b": 1}).count() == 0
 
 
+def test_rare_domains_reach_their_targets(spark):
+    pick = np.random.default_rng(1)
+    scores = np.exp(1.5 * (pick.normal(size=(3000, 3)) + 1.5 * np.eye(3)[pick.choice(3, 3000, p=[0.17, 0.03, 0.8])]))
+    rows = [(i, int(n), p.tolist()) for i, (n, p) in enumerate(zip(pick.integers(20, 900, 3000), scores / scores.sum(axis=1, keepdims=True)))]
+    shares = spark.createDataFrame(rows, "id long, n_tokens long, p array<double>")
+    for least, off in ((0.0, 0.0002), (1.0, 0.005)):
+        mixed = sum(np.array(r.p) * r.n_tokens * r.rate for r in source_mixing.fit_rates(shares, {"a": 0.82, "b": 0.1, "c": 0.08}, least).collect())
+        assert mixed / mixed.sum() == pytest.approx([0.82, 0.1, 0.08], abs=off)
+
+
 def test_repeats_follow_rates(spark):
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (None, "d")], "doc_id long, rate string")
     rates = spark.createDataFrame([(1, 0.0), (2, 1.0), (3, 3.0), (None, 5.0)], "id long, rate double")
