@@ -159,6 +159,21 @@ def test_licence_notices(spark):
     assert all(vocabulary.search(n.lower()) for of in license_scan.NOTICES.values() for n in of)
 
 
+def test_licence_notices_wrapped_over_lines(spark):
+    ordinary = [f"water runs under the green bridge number {i} of the town" for i in range(200)]
+    headers = [
+        "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+        "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.",
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n"
+        " * file, You can obtain one at https://mozilla.org/MPL/2.0/. */",
+        "A book. All rights\nreserved.\n\nThis work is licensed under a Creative Commons\nAttribution-NonCommercial 4.0\nInternational License.",
+    ]
+    rows = spark.createDataFrame(list(enumerate(ordinary + headers)), "doc_id long, text string")
+    found = {r.doc_id: r for r in license_scan.scan_licenses(rows).collect()}
+    assert [found[200 + i].licenses for i in range(3)] == [["GPL-3.0"], ["MPL-2.0"], ["CC-BY-NC-4.0", "proprietary"]]
+    assert [(found[200 + i].n_notices, found[200 + i].n_unknown) for i in range(3)] == [(1, 0), (1, 0), (2, 0)]
+
+
 def test_nearest_codes_equal_brute_force(spark):
     pick = np.random.default_rng(4)
     vectors = np.concatenate([pick.normal(size=(300, 64)), np.repeat(pick.normal(size=(1, 64)), 60, axis=0)])
