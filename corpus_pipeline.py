@@ -15,12 +15,20 @@ from lucro.llm import bpe_codec, jobs, language_id, pseudonyms, similarity_join,
 from lucro.llm.components import saved
 
 
+#: Score from which a predicted language replaces the given one.
+SURE_OF_LANGUAGE = 0.9
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: without text or without a letter.  A missing ``lang`` is filled in."""
+    """Drop documents in no language: without text or without a letter.
+
+    ``lang`` becomes the predicted language where that is sure or none is given.
+    """
     model = language_id.train_language_model(docs, key="doc_id")
     found = docs.withColumn("_found", language_id.predict_language(F.col("text"), model))
     return (found.where(F.col("_found.lang") != language_id.UNDETERMINED)
-            .withColumn("lang", F.coalesce("lang", "_found.lang")).select(docs.columns))
+            .withColumn("lang", F.when(F.col("_found.score") >= SURE_OF_LANGUAGE, F.col("_found.lang"))
+                                .otherwise(F.coalesce("lang", "_found.lang"))).select(docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

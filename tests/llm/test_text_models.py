@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
+import corpus_pipeline
 from lucro.llm import bpe_codec, language_id, source_mixing, text_hashing, token_counts, weak_labels
 
 WORDS = {"en": "the and of with house water green", "de": "der und schön mit haus wasser grün", "es": "el y de con casa agua verdeño"}
@@ -33,6 +34,13 @@ def test_language_of_unseen_texts_and_odd_rows(spark, labelled):
     assert all(0 <= r.found.score <= 1 for r in found) and len(found) == 19
 
 
+def test_wrong_language_is_corrected(spark, labelled):
+    wrong = spark.createDataFrame([(7000, sentence("de", 7000, 500), "en"), (7001, sentence("es", 7001, 500), None)], labelled.schema)
+    found = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, labelled.union(wrong), "").collect()}
+    assert (found[7000], found[7001]) == ("de", "es")
+    assert all(found[i] == lang for i, lang in enumerate(list(WORDS) * 60))
+
+
 def test_language_without_labels(spark, labelled):
     model = language_id.train_language_model(labelled.where("false"), key="doc_id")
     assert {r.x.lang for r in labelled.select(language_id.predict_language(F.col("text"), model).alias("x")).collect()} == {"und"}
