@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lucro.llm import bpe_codec, hamming_search, language_id, license_scan, pseudonyms, quality_rules, similarity_join, source_mixing, token_counts, weak_labels
+from lucro.llm import (bpe_codec, fill_in_middle, hamming_search, language_id, license_scan, line_dedup, merkle_manifest, pseudonyms,
+                       quality_rules, similarity_join, source_mixing, token_counts, weak_labels)
 
 
 #: Key of the pseudonyms where a job is given none.  Keep your own key secret: it maps pseudonyms back.
@@ -91,3 +94,36 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that each document declares."""
     return license_scan.scan_licenses(documents(spark, data_dir))
+
+
+def fill_in_middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut for fill-in-the-middle training, with digests of the result and of the text restored from it."""
+    made = documents(spark, data_dir).select("doc_id", fill_in_middle.fill_in_middle(F.col("text"), F.col("doc_id")).alias("made"))
+    return made.select(
+        "doc_id", F.col("made.n_units").alias("n"), "made.form", "made.prefix_chars", "made.middle_chars",
+        F.sha2("made.output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restore_text(F.col("made.output"), F.col("made.form")), 256).alias("restored_sha256"))
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's proof in the manifest of all documents, and whether it still holds.
+
+    To show that a change is noticed, a fifth of the documents are checked with
+    their text in lower case.
+    """
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf = merkle_manifest.leaf_digest(*values, F.col("text"))
+    altered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    leaves = documents(spark, data_dir).select("doc_id", "source", leaf.alias("leaf"), F.when(
+        altered, merkle_manifest.leaf_digest(*values, lower)).alias("altered_leaf"))
+    root, proven = merkle_manifest.prove_rows(leaves, group="source", key="doc_id", digest="leaf")
+    folded = merkle_manifest.fold_proof(F.col("proof"), F.coalesce("altered_leaf", "leaf"))
+    return proven.select("doc_id", "leaf", "subroot", F.lit(root).alias("root"), merkle_manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document, how many of them went because other documents hold them, and a digest of the text that stays."""
+    kept = line_dedup.drop_shared_lines(documents(spark, data_dir).select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
