@@ -8,7 +8,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from lucro.session import scratch_path
-from lucro.sources.publish import read_batches
 from lucro.sources.tables import Tables, table_path
 from lucro.streaming import jobs as streaming
 
@@ -49,8 +48,7 @@ def mart_incremental_append(spark: SparkSession, data_dir: str, work_dir: str |
     lines = streaming.read_stream(spark, table_path(data_dir, "order_lines"), "order_lines")
     out = os.path.join(work, "out")
     _run(streaming.mart_append_query(lines, statics(t), out, os.path.join(work, "checkpoint")))
-    appended = read_batches(spark, out)
-    return appended.select(
+    return streaming.read_appended_lines(spark, out).select(
         "line_id", "order_code", "order_date", "revenue_usd", "total_cost_usd", "margin_usd", "margin_pct"
     )
 

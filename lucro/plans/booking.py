@@ -9,6 +9,7 @@ from lucro.functions.money import dec, rounded, to_dec
 from lucro.functions.text import norm
 from lucro.operators.broadcast import broadcast_if_small
 from lucro.operators.keys import first_per_key
+from lucro.operators.ranges import range_join
 from lucro.plans.orders import COST_TYPES
 from lucro.plans.sales import distinct_lines
 
@@ -41,12 +42,12 @@ def price_order_lines(order_lines: DataFrame, sale_orders: DataFrame, price_hist
     days = sale_orders.select("order_id", F.to_date("ordered_at").alias("_day"))
     lines = distinct_lines(order_lines, "listing_id", "quantity").join(days, "order_id")
     prices = price_history.select(F.col("listing_id").alias("_listing"), "price_id", "price", "valid_from", "valid_to")
-    met = lines.join(prices, F.expr(
-        "listing_id = _listing and valid_from <= _day and (valid_to is null or _day < valid_to)"), "left")
-    return met.groupBy("order_id", "line_id").agg(
-        F.first("listing_id").alias("listing_id"), F.first("quantity").alias("quantity"),
-        F.max_by(F.struct("price_id", "price"), F.struct("valid_from", -F.col("price_id"))).alias("_price"),
-    ).select("order_id", "line_id", "listing_id", "quantity", "_price.price_id", "_price.price")
+    in_force = range_join(lines.select("order_id", "line_id", "listing_id", "_day"), prices, "_day", "valid_from", "valid_to",
+                          keys={"listing_id": "_listing"})
+    chosen = in_force.groupBy("order_id", "line_id").agg(
+        F.max_by(F.struct("price_id", "price"), F.struct("valid_from", -F.col("price_id"))).alias("_price"))
+    return lines.join(chosen, ["order_id", "line_id"], "left").select(
+        "order_id", "line_id", "listing_id", "quantity", "_price.price_id", "_price.price")
 
 
 def assign_courier(sale_orders: DataFrame, web_sites: DataFrame, couriers: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lucro.functions.money import dec, rounded
+from lucro.operators.asof import attach_latest
+from lucro.operators.broadcast import DEFAULT_MAX_ROWS
 from lucro.operators.keys import first_per_key
 
 
@@ -54,12 +56,24 @@ def current_fx_rates(fx_rates: DataFrame) -> DataFrame:
     return latest.select("quote_currency", "rate_id", "rate", "valid_from")
 
 
-def attach_rate_asof(df: DataFrame, currency_col: str, date_col: str, periods: DataFrame, how: str = "left") -> DataFrame:
-    """Attach ``rate_id`` and ``rate`` of the period containing ``date_col``.
+#: Periods of one currency up to which each row is tested against all of them; two years of months measured fastest so.
+SHORT_HISTORY = 100
 
-    ``periods`` comes from :func:`fx_period_cleanup`.  The join is an
-    equi-join on currency with the period bounds as residual condition.
+
+def attach_rate_asof(df: DataFrame, currency_col: str, date_col: str, periods: DataFrame, short: int = SHORT_HISTORY) -> DataFrame:
+    """Attach ``rate_id`` and ``rate`` of the period containing ``date_col``, NULL without one.
+
+    ``periods`` comes from :func:`fx_period_cleanup`.  While no currency has
+    more than ``short`` periods, it is an equi-join on currency with the period
+    bounds as residual condition, by broadcast where the size allows it.  A longer
+    history, such as daily rates, is merged with the rows in order of time, so
+    each row meets one period.
     """
+    sizes = periods.groupBy("quote_currency").count().agg(F.sum("count"), F.max("count")).first()
+    if (sizes[1] or 0) > short:
+        found = attach_latest(df, currency_col, date_col, periods, "quote_currency", "valid_from", "_period")
+        held = F.col("_period.effective_to").isNull() | (F.col(date_col) < F.col("_period.effective_to"))
+        return found.select(*df.columns, *[F.when(held, F.col("_period")[c]).alias(c) for c in ("rate_id", "rate")])
     p = periods.select(
         F.col("quote_currency").alias("_fx_cur"),
         F.col("rate_id"),
@@ -67,12 +81,14 @@ def attach_rate_asof(df: DataFrame, currency_col: str, date_col: str, periods: D
         F.col("valid_from").alias("_fx_from"),
         F.col("effective_to").alias("_fx_to"),
     )
+    if (sizes[0] or 0) <= DEFAULT_MAX_ROWS:
+        p = F.broadcast(p)
     cond = (
         (F.col(currency_col) == F.col("_fx_cur"))
         & (F.col(date_col) >= F.col("_fx_from"))
         & (F.col("_fx_to").isNull() | (F.col(date_col) < F.col("_fx_to")))
     )
-    return df.join(p, cond, how).drop("_fx_cur", "_fx_from", "_fx_to")
+    return df.join(p, cond, "left").drop("_fx_cur", "_fx_from", "_fx_to")
 
 
 def order_fx_asof(sale_orders: DataFrame, web_sites: DataFrame, fx_rates: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -294,54 +295,63 @@ _REASON = {KIND_BAD_QTY: BAD_QUANTITY, KIND_BAD_TYPE: BAD_TYPE}
 # lot that is cut by a partition boundary is summarised by its map, the maps
 # of one lot are chained in order to find where each run starts, and every
 # run is then folded on its own.  Maps of real ledgers have a handful of
-# pieces; a run whose map outgrows MAX_MAP_PIECES is summarised by its raw
-# requests instead, which the chaining replays exactly.
+# pieces.  A map that would outgrow MAX_MAP_PIECES is closed and the next one
+# started, so a run may have several, and its requests never leave their partition.
 
 MAX_MAP_PIECES = 256
 
 
-def balance_map(kinds: np.ndarray, cents: np.ndarray, max_pieces: int = MAX_MAP_PIECES):
-    """The balance map of a run as (breakpoints, offsets), or None when it
-    would need more than ``max_pieces`` pieces."""
-    kinds = np.asarray(kinds)
-    cents = np.asarray(cents, dtype=np.int64)
-    xs = np.zeros(1, dtype=np.int64)
-    offs = np.zeros(1, dtype=np.int64)
-    delta = np.where(kinds == KIND_RECEIPT, cents, np.where(kinds == KIND_WITHDRAWAL, -cents, 0))
-    i, n = 0, len(kinds)
-    window = FOLD_WINDOW_MIN
-    while i < n:
-        if len(xs) == 1:
-            # One piece b -> b + o on [0, inf): every withdrawal is accepted for
-            # every b >= 0 while o plus the running sum stays >= 0, so the
-            # stretch up to the first negative running sum is a plain sum.
-            j = min(n, i + window)
-            running = offs[0] + np.cumsum(delta[i:j])
-            negative = np.flatnonzero(running < 0)
-            stop = j if negative.size == 0 else i + int(negative[0])
-            if stop > i:
-                offs[0] = running[stop - i - 1]
-            window = min(window * 2, FOLD_WINDOW_MAX) if negative.size == 0 else FOLD_WINDOW_MIN
-            i = stop
-            if i == n or negative.size == 0:
-                continue
-        if kinds[i] == KIND_RECEIPT:
-            offs = offs + cents[i]
-        elif kinds[i] == KIND_WITHDRAWAL:
-            c = cents[i]
-            y = c - offs  # on piece k the balance reaches c from b = y[k] on
-            ends = np.r_[xs[1:], np.iinfo(np.int64).max]
-            new_offs = np.where(y <= xs, offs - c, offs)
-            split = np.flatnonzero((y > xs) & (y < ends))
-            if split.size:
-                xs = np.insert(xs, split + 1, y[split])
-                new_offs = np.insert(new_offs, split + 1, offs[split] - c)
-            keep = np.r_[True, new_offs[1:] != new_offs[:-1]]
-            xs, offs = xs[keep], new_offs[keep]
-            if len(xs) > max_pieces:
-                return None
-        i += 1
-    return xs, offs
+def _withdraw(xs: np.ndarray, offs: np.ndarray, c: int) -> tuple[np.ndarray, np.ndarray]:
+    """A balance map followed by a withdrawal."""
+    y = c - offs  # on piece k the balance reaches c from b = y[k] on
+    ends = np.r_[xs[1:], np.iinfo(np.int64).max]
+    new_offs = np.where(y <= xs, offs - c, offs)
+    split = np.flatnonzero((y > xs) & (y < ends))
+    if split.size:
+        xs = np.insert(xs, split + 1, y[split])
+        new_offs = np.insert(new_offs, split + 1, offs[split] - c)
+    keep = np.r_[True, new_offs[1:] != new_offs[:-1]]
+    return xs[keep], new_offs[keep]
+
+
+def balance_maps(
+    parts: Iterable[tuple[np.ndarray, np.ndarray]], max_pieces: int = MAX_MAP_PIECES
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The balance maps of a run, as (breakpoints, offsets), to be applied one after the other.
+
+    The run comes in parts (kinds, hundredths).  Each map has at most
+    ``max_pieces`` pieces, or covers a single request.
+    """
+    xs, offs, empty = np.zeros(1, np.int64), np.zeros(1, np.int64), True
+    for kinds, cents in parts:
+        kinds, cents = np.asarray(kinds), np.asarray(cents, dtype=np.int64)
+        delta = np.where(kinds == KIND_RECEIPT, cents, np.where(kinds == KIND_WITHDRAWAL, -cents, 0))
+        i, n, window = 0, len(kinds), FOLD_WINDOW_MIN
+        while i < n:
+            if len(xs) == 1:
+                # One piece b -> b + o on [0, inf): every withdrawal is accepted for
+                # every b >= 0 while o plus the running sum stays >= 0, so the
+                # stretch up to the first negative running sum is a plain sum.
+                j = min(n, i + window)
+                running = offs[0] + np.cumsum(delta[i:j])
+                negative = np.flatnonzero(running < 0)
+                stop = j if negative.size == 0 else i + int(negative[0])
+                if stop > i:
+                    offs, empty = running[stop - i - 1:stop - i], False
+                window = min(window * 2, FOLD_WINDOW_MAX) if negative.size == 0 else FOLD_WINDOW_MIN
+                i = stop
+                if i == n or negative.size == 0:
+                    continue
+            if kinds[i] == KIND_RECEIPT:
+                offs = offs + cents[i]
+            elif kinds[i] == KIND_WITHDRAWAL:
+                after = _withdraw(xs, offs, cents[i])
+                if len(after[0]) > max_pieces and not empty:
+                    yield xs, offs
+                    after = _withdraw(np.zeros(1, np.int64), np.zeros(1, np.int64), cents[i])
+                xs, offs = after
+            i, empty = i + 1, False
+    yield xs, offs
 
 
 def apply_balance_map(xs: np.ndarray, offs: np.ndarray, balance: int) -> int:
@@ -350,67 +360,53 @@ def apply_balance_map(xs: np.ndarray, offs: np.ndarray, balance: int) -> int:
     return int(balance + offs[k])
 
 
-RUN_SUMMARY = T.StructType([
-    T.StructField("lot_code", T.StringType()),
-    T.StructField("_pid", T.IntegerType()),
-    T.StructField("breakpoints", T.ArrayType(T.LongType())),
-    T.StructField("offsets", T.ArrayType(T.LongType())),
-    T.StructField("raw_kinds", T.ArrayType(T.IntegerType())),
-    T.StructField("raw_cents", T.ArrayType(T.LongType())),
-])
-RUN_START = T.StructType([
-    T.StructField("lot_code", T.StringType()),
-    T.StructField("_pid", T.IntegerType()),
-    T.StructField("_start", T.LongType()),
-])
+RUN_SUMMARY = "lot_code string, pid int, part int, opening long, breakpoints array<long>, offsets array<long>"
+RUN_START = "lot_code string, _pid int, _start long"
 
 
-def _summarize_runs(batches, max_pieces: int = MAX_MAP_PIECES):
-    """mapInPandas body: one balance map per (lot, partition) run of the rows
-    it receives, sorted by (lot, movement id) within the partition."""
-    runs: dict[tuple, list] = {}
-    order = []
+def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+    """((lot, partition, opening balance), kinds, hundredths) of rows sorted by lot; a run may come in several pieces."""
     for pdf in batches:
-        if pdf.empty:
-            continue
-        for (lot, pid), part in pdf.groupby(["lot_code", "_pid"], sort=False):
-            key = (lot, int(pid))
-            if key not in runs:
-                runs[key] = []
-                order.append(key)
-            runs[key].append((part["kind"].to_numpy(), part["cents"].to_numpy()))
+        for (lot, pid, opening), part in pdf.groupby(["lot_code", "_pid", "opening"], sort=False):
+            yield (lot, int(pid), int(opening)), part["kind"].to_numpy(), part["cents"].to_numpy()
+
+
+def _summarize_runs(batches: Iterator[pd.DataFrame], max_pieces: int = MAX_MAP_PIECES) -> Iterator[pd.DataFrame]:
+    """mapInPandas body: the balance maps of each (lot, partition) run of the
+    rows it receives, sorted by lot and order within the partition."""
+    columns = ["lot_code", "pid", "part", "opening", "breakpoints", "offsets"]
     rows = []
-    for key in order:
-        kinds = np.concatenate([k for k, _ in runs[key]])
-        cents = np.concatenate([c for _, c in runs[key]]).astype(np.int64)
-        m = balance_map(kinds, cents, max_pieces)
-        if m is None:
-            rows.append((*key, None, None, kinds.astype(np.int32).tolist(), cents.tolist()))
-        else:
-            rows.append((*key, m[0].tolist(), m[1].tolist(), None, None))
-    if rows:
-        yield pd.DataFrame(rows, columns=[f.name for f in RUN_SUMMARY.fields])
+    for (lot, pid, opening), run in itertools.groupby(_runs(batches), key=lambda part: part[0]):
+        for k, (xs, offs) in enumerate(balance_maps(((kinds, cents) for _, kinds, cents in run), max_pieces)):
+            rows.append((lot, pid, k, opening, xs, offs))
+            if len(rows) == 1000:
+                yield pd.DataFrame(rows, columns=columns)
+                rows = []
+    yield pd.DataFrame(rows, columns=columns)
 
 
-def _chain_starts(pdf: pd.DataFrame) -> pd.DataFrame:
-    """applyInPandas body for one lot: its runs in partition order, each with
-    the balance it starts from."""
-    pdf = pdf.sort_values("_pid")
-    balance = 0
-    starts = []
-    for row in pdf.itertuples(index=False):
-        starts.append(balance)
-        if row.breakpoints is not None:
+def _chain_starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """mapInPandas body: the balance that each run starts from.
+
+    Maps arrive sorted by lot, partition and part; one balance is carried along.
+    ``opening`` is the lot's balance before its first run.
+    """
+    lot, balance = None, 0
+    for pdf in batches:
+        starts = []
+        for row in pdf.itertuples(index=False):
+            if row.lot_code != lot:
+                lot, balance = row.lot_code, int(row.opening)
+            if row.part == 0:
+                starts.append((lot, row.pid, balance))
             balance = apply_balance_map(np.asarray(row.breakpoints), np.asarray(row.offsets), balance)
-        else:
-            balance = fold_lot(np.asarray(row.raw_kinds), np.asarray(row.raw_cents), balance)[2]
-    return pd.DataFrame({"lot_code": pdf["lot_code"].to_numpy(), "_pid": pdf["_pid"].to_numpy(), "_start": starts})
+        yield pd.DataFrame(starts, columns=["lot_code", "_pid", "_start"])
 
 
-def _fold_partitions(batches):
-    """mapInPandas body: rows arrive sorted by (lot, movement id) within a
-    range partition; a lot's run starts from ``_start`` (0 when NULL, the
-    lot's first run) and its running balance is carried across batches, so
+def _fold_partitions(batches: Iterator[pd.DataFrame], keep: Sequence[str] = ()) -> Iterator[pd.DataFrame]:
+    """mapInPandas body: rows arrive sorted by lot and order within a range
+    partition; a lot's run starts from ``_start`` (its opening balance when NULL,
+    the lot's only run) and its running balance is carried across batches, so
     memory stays at one batch."""
     current = None
     balance = 0
@@ -421,7 +417,7 @@ def _fold_partitions(batches):
         kinds = pdf["kind"].to_numpy()
         cents = pdf["cents"].to_numpy()
         known = pdf["known"].to_numpy()
-        run_starts = pdf["_start"]
+        run_starts = pdf["_start"].fillna(pdf["opening"]).to_numpy()
         status = np.empty(len(pdf), dtype=object)
         after = np.zeros(len(pdf), dtype=np.int64)
         valid = np.ones(len(pdf), dtype=bool)
@@ -431,8 +427,7 @@ def _fold_partitions(batches):
         for s, e in zip(starts, ends):
             lot = lot_codes[s]
             if lot != current:
-                first = run_starts.iloc[s]
-                current, balance = lot, (0 if pd.isna(first) else int(first))
+                current, balance = lot, int(run_starts[s])
             if not known[s]:
                 # Unknown lot: no balance; the earlier checks still name the reason.
                 status[s:e] = [_REASON.get(int(k), UNKNOWN_LOT) for k in kinds[s:e]]
@@ -446,48 +441,42 @@ def _fold_partitions(batches):
             "lot_code": lot_codes,
             "status": status,
             "balance_cents": pd.Series(after, dtype="Int64").mask(~valid),
+            **{name: pdf[name] for name in keep},
         })
 
 
-def stock_posting_batch(
-    import_lines: DataFrame,
-    stock_movements: DataFrame,
+def decide_requests(
+    requests: DataFrame,
+    order: Sequence[str] = ("movement_id",),
+    keep: Sequence[str] = (),
     partitions: int | None = None,
     max_map_pieces: int = MAX_MAP_PIECES,
 ) -> DataFrame:
-    """Decide every distinct movement request in ``movement_id`` order per lot.
-
-    Checks, first failure wins: quantity <= 0, unknown type, unknown lot,
-    then a withdrawal above the current balance.  Each decision depends on
-    all earlier decisions of its lot (a rejected withdrawal changes nothing).
-
-    Requests are range-partitioned on (lot, movement id) into ``partitions``
-    parts (default: the shuffle partitions, merged by adaptive execution up
-    to its advisory size) and checkpointed to the shared folder, so a lot that holds a large share of the ledger is spread
-    over several partitions instead of landing in one task.  A lot cut by a
-    partition boundary is chained exactly: each of its runs is summarised by
-    its balance map, the maps are applied in order to find each run's
-    starting balance (at most two cut runs per partition, so that table is
-    bounded by the partition count and broadcast), and then every partition
-    folds its rows in order, in parallel, holding one batch at a time.
-    ``max_map_pieces`` bounds a run's summary; a run beyond it is replayed
-    from its raw requests.
+    """Decide requests in ``order`` within their lot, each from the balance that the one before left.
+
+    ``requests`` comes from :func:`request_kinds`, with the lot's balance so far
+    in hundredths as ``opening``.  Returns the decisions with the balance after
+    each, in hundredths, and the columns named in ``keep``.
+
+    Requests are range-partitioned on (lot, order) into ``partitions`` parts
+    (default: the shuffle partitions, merged by adaptive execution up to its
+    advisory size) and checkpointed to the shared folder, so a lot that holds a
+    large share of the requests is spread over several partitions instead of
+    landing in one task.  A lot cut by a partition boundary is chained exactly:
+    each of its runs is summarised by balance maps of at most ``max_map_pieces``
+    pieces, the maps are applied in order to find each run's starting balance (at
+    most two cut runs per partition, so that table is bounded by the partition
+    count and broadcast), and then every partition folds its rows in order, in
+    parallel, holding one batch at a time.
     """
-    shared_dir(import_lines.sparkSession)
-    kinds = request_kinds(distinct_movements(stock_movements), import_lines)
+    shared_dir(requests.sparkSession)
+    by_range = ("lot_code", *order)
     # Without an explicit count adaptive execution merges neighbouring ranges
     # up to its advisory partition size; merged ranges are still ranges.
-    by_range = ("lot_code", "movement_id")
-    spread = kinds.repartitionByRange(partitions, *by_range) if partitions else kinds.repartitionByRange(*by_range)
-    ranged = (
-        spread
-        .sortWithinPartitions("lot_code", "movement_id")
-        .withColumn("_pid", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    # Partitions are ranges of (lot, movement id): a lot is cut when it is
-    # found in more than one partition, and only a partition's first and last
-    # lot can be.  One row per partition.
+    spread = requests.repartitionByRange(partitions, *by_range) if partitions else requests.repartitionByRange(*by_range)
+    ranged = spread.sortWithinPartitions(*by_range).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    # A lot is cut when it is found in more than one partition, and only a
+    # partition's first and last lot can be.  One row per partition.
     edges = ranged.where("known").groupBy("_pid").agg(
         F.min("lot_code").alias("_first"), F.max("lot_code").alias("_last")
     )
@@ -498,14 +487,35 @@ def stock_posting_batch(
         .where(F.col("_parts") > 1)
         .select("lot_code")
     )
-    cut_rows = ranged.where("known").join(F.broadcast(cut), "lot_code", "left_semi")
-    summaries = cut_rows.sortWithinPartitions("lot_code", "movement_id").mapInPandas(
+    cut_rows = ranged.where("known").join(F.broadcast(cut), "lot_code", "left_semi").select(
+        "lot_code", "_pid", "opening", "kind", "cents", *[c for c in order if c not in ("kind", "cents")])
+    summaries = cut_rows.sortWithinPartitions(*by_range).mapInPandas(
         functools.partial(_summarize_runs, max_pieces=max_map_pieces), RUN_SUMMARY
     )
-    run_starts = summaries.groupBy("lot_code").applyInPandas(_chain_starts, RUN_START)
+    run_starts = summaries.repartition("lot_code").sortWithinPartitions("lot_code", "pid", "part").mapInPandas(_chain_starts, RUN_START)
     with_start = ranged.join(F.broadcast(run_starts), ["lot_code", "_pid"], "left")
-    decided = with_start.sortWithinPartitions("lot_code", "movement_id").mapInPandas(_fold_partitions, DECISION_SCHEMA)
-    return decided.select(
-        "movement_id", "lot_code", "status",
-        (F.col("balance_cents").cast(dec(24, 0)) / F.lit(100)).cast(dec(24, 2)).alias("balance_after"),
-    )
+    schema = T.StructType([*DECISION_SCHEMA.fields, *[requests.schema[name] for name in keep]])
+    return with_start.sortWithinPartitions(*by_range).mapInPandas(functools.partial(_fold_partitions, keep=keep), schema)
+
+
+def in_units(cents: str) -> Column:
+    """An amount of hundredths as a balance."""
+    return (F.col(cents).cast(dec(24, 0)) / F.lit(100)).cast(dec(24, 2))
+
+
+def stock_posting_batch(
+    import_lines: DataFrame,
+    stock_movements: DataFrame,
+    partitions: int | None = None,
+    max_map_pieces: int = MAX_MAP_PIECES,
+) -> DataFrame:
+    """Decide every distinct movement request in ``movement_id`` order per lot.
+
+    Checks, first failure wins: quantity <= 0, unknown type, unknown lot,
+    then a withdrawal above the current balance.  Each decision depends on
+    all earlier decisions of its lot (a rejected withdrawal changes nothing);
+    :func:`decide_requests` makes them in parallel.
+    """
+    kinds = request_kinds(distinct_movements(stock_movements), import_lines).withColumn("opening", F.lit(0).cast("long"))
+    decided = decide_requests(kinds, partitions=partitions, max_map_pieces=max_map_pieces)
+    return decided.select("movement_id", "lot_code", "status", in_units("balance_cents").alias("balance_after"))

@@ -214,8 +214,7 @@ def price_lines(
         prorate_header=header_costs == "prorate", courier_digits=courier_digits,
     )
     tax, costs = ("tax_share", "cost_share") if header_costs == "prorate" else ("tax_total", "cost_total")
-    periods = broadcast_if_small(fx_period_cleanup(fx_rates))
-    rated = attach_rate_asof(extract, "currency_code", "order_date", periods)
+    rated = attach_rate_asof(extract, "currency_code", "order_date", fx_period_cleanup(fx_rates))
     return rated.withColumn("tax_local", F.col(tax).cast(dec(16, 4))).withColumn("cost_local", F.col(costs))
 
 

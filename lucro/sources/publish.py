@@ -60,6 +60,11 @@ def _finished(spark: SparkSession, root: str) -> DataFrame:
     return read_appended(spark, os.path.join(root, "_finished"), BATCH_LOG).groupBy("batch").agg(F.min("attempt").alias("attempt"))
 
 
+def finished_batches(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the finished batches under ``root``."""
+    return [r.batch for r in _finished(spark, root).select("batch").collect()]
+
+
 def write_batch(df: DataFrame, root: str, batch: int) -> bool:
     """Write the rows of a numbered batch under ``root`` unless an earlier attempt finished it.
 
@@ -77,9 +82,13 @@ def write_batch(df: DataFrame, root: str, batch: int) -> bool:
     return True
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType | None = None, last_only: bool = False) -> DataFrame:
-    """Rows of all finished batches under ``root``, or of the last one, with their ``batch`` number."""
+def read_batches(
+    spark: SparkSession, root: str, schema: T.StructType | None = None, last_only: bool = False, only: Sequence[int] | None = None
+) -> DataFrame:
+    """Rows of all finished batches under ``root``, the last one or those numbered in ``only``, with their ``batch`` number."""
     finished = _finished(spark, root).orderBy(F.desc("batch"))
+    if only is not None:
+        finished = finished.where(F.col("batch").isin(list(only)))
     folders = [os.path.join(root, f"batch={r.batch}", f"attempt={r.attempt}") for r in (finished.limit(1) if last_only else finished).collect()]
     if not folders:
         return spark.createDataFrame([], T.StructType([*(schema or T.StructType()).fields, BATCH_LOG["batch"]]))

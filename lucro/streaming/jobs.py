@@ -1,36 +1,33 @@
 """Structured Streaming jobs.
 
-All three read an append-only extract as a file stream, collapse
-re-delivered rows with streaming de-duplication on the row id, and write
-through ``foreachBatch`` into one folder per micro-batch id.  A restarted
-query re-runs an unfinished batch under the same id, readers see finished
-attempts only, and the checkpoint holds source offsets and operator state, so a
-stop at any point neither loses nor doubles rows.
-
-The extracts' business times are ``timestamp_ntz`` and re-deliveries can
-arrive at any later time, so de-duplication keeps every seen id in the state
-store (partitioned across executors) rather than forgetting ids after a
-watermark.
+All three read an append-only extract as a file stream and write through
+``foreachBatch`` under the micro-batch's number.  A restarted query re-runs an
+unfinished batch under the same number, readers see finished attempts only, and
+the checkpoint holds the source's offsets, so a stop at any point neither loses
+nor doubles rows.
+
+Re-deliveries can arrive at any later time, so every id ever seen counts.  Seen
+ids and running balances are tables beside the output
+(:mod:`lucro.streaming.history`); the streams keep no state in executors, and a
+batch is an ordinary distributed job over its rows.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from lucro.functions.money import dec
+from lucro.operators.keys import first_per_key
 from lucro.plans import inventory as inv
 from lucro.plans.sales import unify_sales
-from lucro.sources.publish import read_batches, write_batch
+from lucro.sources.publish import read_batches, staged, write_batch
 from lucro.sources.tables import SCHEMAS
+from lucro.streaming.history import add_to_history, mark_seen, read_history, unseen
 
 
 def read_stream(
@@ -61,81 +58,69 @@ def read_stream(
     return reader.parquet(source)
 
 
+def _start(rows: DataFrame, write, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
 # Stock posting ---------------------------------------------------------------
 
-POSTING_OUT = T.StructType([
-    T.StructField("movement_id", T.LongType()),
-    T.StructField("lot_code", T.StringType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("balance_cents", T.LongType()),
+# The rest of a request, for its ledger row.
+MOVEMENT = [f.name for f in SCHEMAS["stock_movements"].fields if f.name not in inv.DECISION_SCHEMA.names]
+ARRIVAL = T.StructType([
+    T.StructField("file_modification_time", T.TimestampType()),
+    T.StructField("file_path", T.StringType()),
+    T.StructField("row_index", T.LongType()),
 ])
-# The rest of an accepted request, for its ledger row.
-MOVEMENT = T.StructType([f for f in SCHEMAS["stock_movements"].fields if f.name not in POSTING_OUT.names])
-ARRIVAL = ["file_modification_time", "file_path", "row_index"]
-POSTING_STATE = T.StructType([T.StructField("balance_cents", T.LongType())])
-
+DECIDED = T.StructType([*inv.DECISION_SCHEMA.fields, *[SCHEMAS["stock_movements"][name] for name in MOVEMENT], *ARRIVAL.fields])
+BALANCES = T.StructType([
+    T.StructField("lot_code", T.StringType()), T.StructField("opening", T.LongType()), T.StructField("as_of", T.LongType())])
 
-# Input bytes per posting micro-batch.  A lot's rows of one micro-batch are
-# decided together in memory, so the cap bounds what the busiest lot brings.
+# Input bytes per posting micro-batch.
 POSTING_BYTES_PER_TRIGGER = 256 * 1024 * 1024
 
 
-def _post_group(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """One lot's requests of a micro-batch, decided in arrival order from the saved balance."""
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(ARRIVAL, ignore_index=True)
-    known = bool(pdf["known"].iloc[0])
-    kinds = pdf["kind"].to_numpy()
-    if not known:
-        status = [inv._REASON.get(int(k), inv.UNKNOWN_LOT) for k in kinds]
-        after = pd.Series([pd.NA] * len(pdf), dtype="Int64")
-    else:
-        balance = int(state.get[0]) if state.exists else 0
-        status, folded, balance = inv.fold_lot(kinds, pdf["cents"].to_numpy(), balance)
-        state.update((balance,))
-        after = pd.Series(np.asarray(folded), dtype="Int64")
-    yield pd.DataFrame({
-        "movement_id": pdf["movement_id"].to_numpy(),
-        "lot_code": pdf["lot_code"].to_numpy(),
-        "status": status,
-        "balance_cents": after,
-        **{name: pdf[name] for name in MOVEMENT.names},
-    })
+def _latest_balances(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("lot_code").agg(F.max_by("opening", "as_of").alias("opening"), F.max("as_of").alias("as_of"))
 
 
 def stock_posting_query(
     requests: DataFrame, import_lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Start the posting stream: one running balance per lot kept as state.
-
-    Requests are de-duplicated on ``movement_id``, classified against the
-    static lot list (stream-static join), then folded per lot with
-    ``applyInPandasWithState`` in the order in which they arrived: by file time,
-    then by place in the file.  Decisions land in ``out_dir/decisions`` and
-    accepted movements in ``out_dir/ledger``.
+    """Start the posting stream: one running balance per lot.
+
+    Of a request delivered more than once, the first copy counts.  Requests are
+    classified against the static lot list, then decided in the order in which they
+    arrived: by file time, then by place in the file.  A lot that brings most of a
+    micro-batch is spread over many tasks, as in the batch job
+    (:func:`lucro.plans.inventory.decide_requests`).  Decisions land in
+    ``out_dir/decisions`` and accepted movements in ``out_dir/ledger``.
     """
-    placed = requests.select("*", *[F.col(f"_metadata.{name}") for name in ARRIVAL]).dropDuplicates(["movement_id"])
-    kinds = inv.request_kinds(placed, import_lines, keep=[*MOVEMENT.names, *ARRIVAL])
-    decided = kinds.groupBy("lot_code").applyInPandasWithState(
-        _post_group, T.StructType([*POSTING_OUT.fields, *MOVEMENT.fields]), POSTING_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    decisions_dir = os.path.join(out_dir, "decisions")
-    ledger_dir = os.path.join(out_dir, "ledger")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*POSTING_OUT.names), decisions_dir, batch_id)
-        write_batch(batch.where(F.col("status") == inv.ACCEPTED).select(*SCHEMAS["stock_movements"].names), ledger_dir, batch_id)
-
-    writer = decided.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    decisions, ledger, seen, balances = (os.path.join(out_dir, name) for name in ("decisions", "ledger", "seen", "balances"))
+
+    def write(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        fresh = unseen(first_per_key(batch, ["movement_id"], ARRIVAL.names), "movement_id", seen, number)
+        opening = _latest_balances(read_history(spark, balances, BALANCES, number)).select("lot_code", "opening")
+        kinds = inv.request_kinds(fresh, import_lines, keep=[*MOVEMENT, *ARRIVAL.names]).join(opening, "lot_code", "left")
+        decided = inv.decide_requests(kinds.fillna(0, ["opening"]), order=ARRIVAL.names, keep=[*MOVEMENT, *ARRIVAL.names])
+        write_batch(decided, decisions, number)
+
+        decided = read_batches(spark, decisions, DECIDED, only=[number])
+        write_batch(decided.where(F.col("status") == inv.ACCEPTED).select(*SCHEMAS["stock_movements"].names), ledger, number)
+        after = decided.where("balance_cents is not null").groupBy("lot_code").agg(
+            F.max_by("balance_cents", F.struct(*ARRIVAL.names)).alias("opening"), F.lit(number).cast("long").alias("as_of"))
+        add_to_history(after.select(*BALANCES.names), balances, number, _latest_balances)
+        mark_seen(decided, "movement_id", seen, number)
+
+    placed = requests.select("*", *[F.col(f"_metadata.{name}") for name in ARRIVAL.names])
+    return _start(placed, write, checkpoint, available_now)
 
 
 def read_decisions(spark: SparkSession, out_dir: str) -> DataFrame:
-    d = read_batches(spark, os.path.join(out_dir, "decisions"), POSTING_OUT)
-    return d.select(
-        "movement_id", "lot_code", "status",
-        (F.col("balance_cents").cast(dec(24, 0)) / F.lit(100)).cast(dec(24, 2)).alias("balance_after"),
-    )
+    d = read_batches(spark, os.path.join(out_dir, "decisions"), inv.DECISION_SCHEMA)
+    return d.select("movement_id", "lot_code", "status", inv.in_units("balance_cents").alias("balance_after"))
 
 
 # Daily sales -------------------------------------------------------------------
@@ -153,29 +138,28 @@ def daily_sales_query(
 ) -> StreamingQuery:
     """Running revenue per (site, order day) from a stream of order lines.
 
-    Lines are de-duplicated on ``line_id`` and joined to the static order
-    headers; a late line lands in its order's day.  Each micro-batch rewrites
-    the complete, small aggregate (one row per site and day).
+    A line counts once, on its order's day, however late it arrives.  Each
+    micro-batch adds to the totals of the one before and writes them anew (one
+    row per site and day) to ``out_dir/totals``.
     """
     orders = sale_orders.select("order_id", "site_id", F.to_date("ordered_at").alias("order_date"))
-    agg = (
-        lines.dropDuplicates(["line_id"])
-        .join(orders, "order_id")
-        .groupBy("site_id", "order_date")
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum("subtotal_local").alias("revenue_local"))
-    )
+    totals, seen = os.path.join(out_dir, "totals"), os.path.join(out_dir, "seen")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("site_id", "order_date", "lines", F.col("revenue_local").cast(dec(26, 4))), out_dir, batch_id)
+    def write(batch: DataFrame, number: int) -> None:
+        fresh = staged(unseen(batch.select("line_id", "order_id", "subtotal_local").dropDuplicates(["line_id"]), "line_id", seen, number), "new-lines")
+        new = fresh.join(orders, "order_id").select(
+            "site_id", "order_date", F.lit(1).cast("long").alias("lines"), F.col("subtotal_local").alias("revenue_local"))
+        summed = new.unionByName(read_daily(batch.sparkSession, out_dir)).groupBy("site_id", "order_date").agg(
+            F.sum("lines").alias("lines"), F.sum("revenue_local").cast(dec(26, 4)).alias("revenue_local"))
+        write_batch(summed, totals, number)
+        mark_seen(fresh, "line_id", seen, number)
 
-    writer = agg.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start(lines, write, checkpoint, available_now)
 
 
 def read_daily(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest complete aggregate written by :func:`daily_sales_query`."""
-    return read_batches(spark, out_dir, DAILY_SCHEMA, last_only=True).drop("batch")
+    """The latest totals written by :func:`daily_sales_query`."""
+    return read_batches(spark, os.path.join(out_dir, "totals"), DAILY_SCHEMA, last_only=True).drop("batch")
 
 
 # Incremental fact append ----------------------------------------------------------
@@ -184,21 +168,26 @@ def read_daily(spark: SparkSession, out_dir: str) -> DataFrame:
 def mart_append_query(
     lines: DataFrame, statics: dict[str, DataFrame], out_dir: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Append fact rows for newly arrived order lines.
+    """Append fact rows for newly arrived order lines to ``out_dir/lines``.
 
     Each micro-batch's distinct new lines go through the same fact-table
     plan as the batch job, against the dimension tables as they stand when
-    the batch runs, and are written under the batch id.
+    the batch runs, and are written under the batch's number.
     """
-    fresh = lines.dropDuplicates(["line_id"])
+    seen = os.path.join(out_dir, "seen")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, number: int) -> None:
+        fresh = staged(unseen(batch.dropDuplicates(["line_id"]), "line_id", seen, number), "new-lines")
         rows = unify_sales(
-            batch, statics["sale_orders"], statics["web_sites"], statics["countries"], statics["listings"],
+            fresh, statics["sale_orders"], statics["web_sites"], statics["countries"], statics["listings"],
             statics["shipments"], statics["fx_rates"], statics["base_products"], statics["import_lines"],
         )
-        write_batch(rows.drop("order_id", "listing_id", "currency_code", "mapped"), out_dir, batch_id)
+        write_batch(rows.drop("order_id", "listing_id", "currency_code", "mapped"), os.path.join(out_dir, "lines"), number)
+        mark_seen(fresh, "line_id", seen, number)
 
-    writer = fresh.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start(lines, write, checkpoint, available_now)
+
+
+def read_appended_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The fact rows appended by :func:`mart_append_query`."""
+    return read_batches(spark, os.path.join(out_dir, "lines"))

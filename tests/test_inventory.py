@@ -7,6 +7,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lucro.jobs import streams, supply
 from lucro.plans import inventory as inv
@@ -74,8 +75,6 @@ def test_odd_rows_batch(spark, data_root):
 
 
 def busiest_lot_parts(decisions) -> int:
-    from pyspark.sql import functions as F
-
     top = decisions.groupBy("lot_code").count().orderBy(F.desc("count")).first().lot_code
     return decisions.where(F.col("lot_code") == top).select(F.spark_partition_id()).distinct().count()
 
@@ -87,7 +86,7 @@ def test_busy_lot_cut_over_many_partitions_matches_brute_force(spark, sf_mid):
     assert as_dict(decided) == brute_force(sf_mid)
 
 
-def test_cut_runs_replayed_from_raw_requests(spark, sf_mid):
+def test_cut_runs_summarised_by_many_small_maps(spark, sf_mid):
     t = Tables(spark, sf_mid)
     decided = inv.stock_posting_batch(t.import_lines, t.stock_movements, partitions=64, max_map_pieces=1)
     assert as_dict(decided) == brute_force(sf_mid)
@@ -219,14 +218,34 @@ def test_opening_receipts_second_run_adds_nothing(spark, sf_mid):
 def test_balance_map_equals_fold_for_every_start(ops, starts):
     kinds = [k for k, _ in ops]
     cents = [c for _, c in ops]
-    found = inv.balance_map(kinds, cents, max_pieces=10_000)
-    assert found is not None
-    xs, offs = found
+    [(xs, offs)] = inv.balance_maps([(kinds[:100], cents[:100]), (kinds[100:], cents[100:])], max_pieces=10_000)
     assert xs[0] == 0 and all(a < b for a, b in zip(xs, xs[1:]))
     for b in [*starts, *xs.tolist(), *(x - 1 for x in xs.tolist() if x > 0)]:
         assert inv.apply_balance_map(xs, offs, b) == _loop_fold(kinds, cents, b)[2]
 
 
+def test_maps_closed_at_their_limit_chain_to_the_same_balances(spark):
+    """Halving withdrawals, made up for the test, double the pieces of a map with each request."""
+    halving = [(inv.KIND_WITHDRAWAL, 1 << k) for k in range(20, 0, -1)]
+    ops = (halving + [(inv.KIND_RECEIPT, 12345)]) * 6
+    kinds, cents = [k for k, _ in ops], [c for _, c in ops]
+    maps = list(inv.balance_maps([(kinds, cents)], max_pieces=64))
+    assert len(maps) > 6 and max(len(xs) for xs, _ in maps) <= 64
+    for start in (0, 1, 777, 1 << 19, (1 << 21) - 1, 1 << 30):
+        balance = start
+        for xs, offs in maps:
+            balance = inv.apply_balance_map(xs, offs, balance)
+        assert balance == _loop_fold(kinds, cents, start)[2]
+
+    requests = [(i, "L", k, True, c, 5_000_000) for i, (k, c) in enumerate(ops * 20)]
+    frame = spark.createDataFrame(requests, "movement_id long, lot_code string, kind int, known boolean, cents long, opening long")
+    decided = inv.decide_requests(frame, partitions=6, max_map_pieces=64)
+    assert decided.select(F.spark_partition_id()).distinct().count() > 1
+    got = {r.movement_id: (r.status, r.balance_cents) for r in decided.collect()}
+    status, after, _ = _loop_fold([k for k, _ in ops] * 20, [c for _, c in ops] * 20, 5_000_000)
+    assert got == dict(enumerate(zip(status, after)))
+
+
 def test_lot_with_a_third_of_all_requests_is_split_and_exact(spark):
     """Requests made up for the test: lot L0 carries a third of them; odd rows
     include zero and negative quantities, unknown types, an unknown lot,

@@ -1,6 +1,7 @@
 """Daily sales and incremental fact append: stop after part of the input, restart from the checkpoint."""
 
 import os
+import random
 import tempfile
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ from lucro.jobs.streams import statics
 from lucro.plans import sales_sql, supply_sql
 from lucro.sources.publish import read_batches
 from lucro.sources.tables import Tables
+from lucro.streaming import history
 from lucro.streaming import jobs as streaming
 from tests.oracle import assert_same_rows
 
@@ -47,7 +49,7 @@ def test_fact_append_restart_no_line_doubled(spark, sf_mid):
             w()
         q = streaming.mart_append_query(streaming.read_stream(spark, feed, "order_lines", 1), dims, out, ckpt)
         q.awaitTermination()
-    got = read_batches(spark, out).select(
+    got = streaming.read_appended_lines(spark, out).select(
         "line_id", "order_code", "order_date", "revenue_usd", "total_cost_usd", "margin_usd", "margin_pct"
     )
     assert got.count() == got.select("line_id").distinct().count()
@@ -61,7 +63,6 @@ def test_fact_append_restart_no_line_doubled(spark, sf_mid):
 def test_posting_follows_arrival_whatever_the_batches(spark, sf_small):
     """Requests arrive with ids in no order; one file or four give what a plain replay gives."""
     import datetime as dt
-    import random
     from decimal import Decimal
 
     pick, t = random.Random(3), Tables(spark, sf_small)
@@ -89,3 +90,23 @@ def test_posting_follows_arrival_whatever_the_batches(spark, sf_small):
         assert got == expected
         ledger = read_batches(spark, os.path.join(work, "out", "ledger"))
         assert {*t.stock_movements.columns} <= {*ledger.columns} and ledger.where("quantity is null").isEmpty()
+
+
+def test_late_copies_count_once_over_many_batches(spark, tmp_path):
+    """Twenty small batches, made up for the test, with copies of rows from any batch before."""
+    pick, root = random.Random(8), str(tmp_path / "seen")
+    history.MERGED_RUNS, before = 3, history.MERGED_RUNS
+    try:
+        seen, ids = set(), iter(pick.sample(range(10**9), 400))
+        for number in range(20):
+            rows = [next(ids) for _ in range(10)] + pick.choices(sorted(seen), k=5 if seen else 0)
+            batch = spark.createDataFrame([(i,) for i in rows], "id long").distinct()
+            fresh = history.unseen(batch, "id", root, number)
+            assert {r.id for r in fresh.collect()} == set(rows) - seen
+            for _ in range(2):  # the second time stands for a replay
+                history.mark_seen(fresh, "id", root, number)
+            seen |= set(rows)
+        runs = history._runs(spark, root, 20)
+        assert sum(map(len, runs.values())) <= 6 and {r.id for r in history.read_history(spark, root, batch.schema, 20).collect()} == seen
+    finally:
+        history.MERGED_RUNS = before
