@@ -31,3 +31,12 @@ def is_json_object(col: Column | str) -> Column:
     single = F.size(F.json_object_keys(F.concat(F.lit('{"d":'), c, F.lit("}")))) == 1
     return F.when(c.isNull(), F.lit(True)).otherwise(
         F.json_object_keys(c).isNotNull() & F.coalesce(alone & single, F.lit(False)))
+
+
+#: Compares text without regard to case and accents.
+CASE_AND_ACCENT_BLIND = "UNICODE_CI_AI"
+
+
+def compared(column: str, collation: str | None = None) -> Column:
+    """A text column that compares, joins and groups by a collation; exactly without one."""
+    return F.collate(F.col(column), collation) if collation else F.col(column)

@@ -173,10 +173,9 @@ def fx_restatement(spark: SparkSession, data_dir: str, root: str | None = None)
     t = Tables(spark, data_dir)
     log, versions = os.path.join(root, "_load_log"), []
     for rates in (None, corrected_rates(t.fx_rates)):
-        load_mart(spark, data_dir, root, log, fx_rates=rates)
-        versions.append(read_mart(spark, root))
-    if versions[0] is None or versions[1] is None:
-        versions = [build_mart(t).limit(0) if v is None else v for v in versions]
+        published = load_mart(spark, data_dir, root, log, fx_rates=rates)["version"]
+        # A fact without lines isn't published, and readers then still see an older one.
+        versions.append(read_mart(spark, root) if published else build_mart(t).limit(0))
     corrected = t.fx_rates.groupBy(F.col("quote_currency").alias("currency_code"), "valid_from").count().where("count > 1")
     values = ["fx_rate", "revenue_usd", "margin_usd"]
     old, new = (
@@ -256,8 +255,12 @@ def register_report_views(spark: SparkSession, mart: DataFrame, mart_view: str =
 
 
 def report_views(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Publish the KPI views over the fact table (the one published at ``mart_dir``, if given) and list them with their row counts, read through SQL."""
-    names = register_report_views(spark, sales_fact(spark, data_dir, mart_dir).select(*MART_COLUMNS))
+    """Publish the KPI views over the fact table and list them with their row counts, read through SQL.
+
+    The views read the fact published at ``mart_dir``, or one built and written for them.
+    """
+    mart = sales_fact(spark, data_dir, mart_dir).select(*MART_COLUMNS)
+    names = register_report_views(spark, mart if mart_dir else publish.staged(mart, "viewed-sales"))
     parts = [spark.sql(f"SELECT '{n}' AS view_name, COUNT(*) AS row_count FROM {n}") for n in names]
     out = parts[0]
     for p in parts[1:]:

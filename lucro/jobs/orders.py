@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lucro.functions.clock import utc_wall_clock
 from lucro.plans import orders
 from lucro.plans.sales import distinct_lines
 from lucro.plans.sales import order_courier_cost as courier_cost
@@ -119,40 +118,3 @@ def attach_current_price(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_id", "order_id", "listing_id", "unit_price_local", F.col("_open.price").alias("current_price"),
         F.col("_open.valid_from").alias("price_valid_from"),
         (F.col("unit_price_local") != F.col("_open.price")).alias("price_differs"))
-
-
-# Milestones of a shipment: status, place, note and days after dispatch.
-TRACKING_MILESTONES = [
-    ("despachado", "bodega de origen", "el paquete quedó en manos del transportista", 0),
-    ("en_camino", "ruta nacional", "el paquete viaja a la ciudad del cliente", 2),
-    ("recibido", None, "el cliente firmó la recepción", 3),
-]
-
-
-def shipment_tracking_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three tracking rows per shipment: dispatched, on its way, received.
-
-    Times count from the shipment's creation; the delivery place names the
-    destination country of the order's site.
-    """
-    t = Tables(spark, data_dir)
-    dest = (
-        t.sale_orders.select("order_id", "site_id")
-        .join(t.web_sites.select("site_id", "country_id"), "site_id", "left")
-        .join(t.countries.select("country_id", "iso_code"), "country_id", "left")
-        .select("order_id", "iso_code")
-    )
-    ships = t.shipments.select("shipment_id", "order_id", "created_at").join(dest, "order_id", "left")
-    milestones = F.array(*[
-        F.struct(
-            F.lit(code).alias("status"),
-            (F.lit(place) if place else F.concat(F.lit("domicilio, "), F.col("iso_code"))).alias("place"),
-            F.lit(note).alias("note"),
-            F.lit(days).alias("days"),
-        )
-        for code, place, note, days in TRACKING_MILESTONES
-    ])
-    events = ships.select("shipment_id", "created_at", F.inline(milestones))
-    at = utc_wall_clock("created_at") + F.make_dt_interval(F.col("days"))
-    return events.select("shipment_id", "status", "place", "note", at.alias("event_at"))
-

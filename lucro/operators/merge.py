@@ -13,7 +13,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from lucro.functions.text import compared
 from lucro.operators.keys import first_per_key
 from lucro.operators.numbering import next_id, number_rows
 
@@ -36,6 +38,7 @@ def upsert(
     modified_col: str | None = None,
     as_of: Column | None = None,
     insert_order: Sequence[str] | None = None,
+    collation: str | None = None,
 ) -> DataFrame:
     """Insert new keys and update ``update_cols`` of existing ones.
 
@@ -46,14 +49,21 @@ def upsert(
       ``insert_order`` (default: key order).
     * ``modified_col`` is set to ``as_of`` when an updated value changed
       (NULL-safe); otherwise it keeps its old value.
+    * With a ``collation``, text keys that it holds equal are one key; an
+      existing row keeps its spelling.
     """
     keys = list(keys)
+    if collation:
+        texts = [k for k in keys if isinstance(target.schema[k].dataType, T.StringType)]
+        source = source.withColumns({k: compared(k, collation) for k in texts})
     set_on_update = set_on_update or {}
     set_on_insert = set_on_insert or {}
     src = _source_last_wins(source, keys, source_order)
     t = target.select(*[F.col(c).alias(f"t_{c}") for c in target.columns], F.lit(True).alias("_in_t"))
     s = src.select(*[F.col(c).alias(f"s_{c}") for c in src.columns], F.lit(True).alias("_in_s"))
     cond = [F.col(f"t_{k}") == F.col(f"s_{k}") for k in keys]
+    if collation:
+        cond = [compared(f"t_{k}", collation) == F.col(f"s_{k}") if k in texts else same for k, same in zip(keys, cond)]
     joined = t.join(s, cond, "full_outer")
     in_t = F.col("_in_t").isNotNull()
     in_s = F.col("_in_s").isNotNull()
@@ -63,7 +73,7 @@ def upsert(
     cols = {}
     for c in target.columns:
         if c in keys:
-            cols[c] = F.coalesce(F.col(f"t_{c}"), F.col(f"s_{c}"))
+            cols[c] = F.coalesce(F.col(f"t_{c}"), F.col(f"s_{c}").cast(target.schema[c].dataType))
         elif c in update_cols:
             cols[c] = F.when(in_s, F.col(f"s_{c}")).otherwise(F.col(f"t_{c}"))
         elif c in set_on_update or c in set_on_insert:
@@ -100,18 +110,19 @@ def insert_if_absent(target: DataFrame, source: DataFrame, keys: Sequence[str],
     return target.unionByName(missing.select(*target.columns))
 
 
-def get_or_create(dim: DataFrame, names: DataFrame, key: str, id_col: str) -> DataFrame:
+def get_or_create(dim: DataFrame, names: DataFrame, key: str, id_col: str, collation: str | None = None) -> DataFrame:
     """An id for every name: existing ids are kept, missing names get max+1, +2, ... in key order.
 
-    Returns (key, id_col, created).
+    Returns (key, id_col, created).  With a ``collation``, names that it holds
+    equal share an id, and the first spelling in binary order stands for them.
     """
-    wanted = names.select(key).distinct()
-    found = wanted.join(dim.select(key, id_col), key, "inner").withColumn("created", F.lit(False))
-    missing = wanted.join(dim.select(key), key, "left_anti")
-    created = number_rows(missing, [key], id_col, start=next_id(dim, id_col)).select(
-        key, id_col, F.lit(True).alias("created")
-    )
-    return found.select(key, F.col(id_col).cast("long").alias(id_col), "created").unionByName(created)
+    same = compared(key, collation).alias("_same")
+    wanted = names.select(same, key).groupBy("_same").agg(F.min(key).alias(key))
+    known = dim.select(same, id_col).groupBy("_same").agg(F.min(id_col).cast("long").alias(id_col))
+    found = wanted.join(known, "_same").select(key, id_col, F.lit(False).alias("created"))
+    missing = wanted.join(known, "_same", "left_anti").select(key)
+    created = number_rows(missing, [key], id_col, start=next_id(dim, id_col))
+    return found.unionByName(created.select(key, id_col, F.lit(True).alias("created")))
 
 
 def assign_surrogate_keys(df: DataFrame, key: str, id_col: str = "new_id", start: int = 1000) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lucro.functions.money import dec, to_dec
-from lucro.functions.text import norm
+from lucro.functions.text import compared, norm
 from lucro.operators.keys import first_per_key
 from lucro.session import shared_dir
 
@@ -150,10 +150,15 @@ def movements_with_known_lot(stock_movements: DataFrame, import_lines: DataFrame
     )
 
 
-def resolve_lot_ids(stock_movements: DataFrame, import_lines: DataFrame) -> DataFrame:
-    """Swap each ledger row's lot code for the lot's id and product; unknown lots drop out."""
-    lot_ids = lots(import_lines).select("lot_code", F.col("import_line_id").alias("lot_id"), "product_code")
-    return stock_movements.join(lot_ids, "lot_code").select("movement_id", "lot_id", "product_code", "quantity")
+def resolve_lot_ids(stock_movements: DataFrame, import_lines: DataFrame, collation: str | None = None) -> DataFrame:
+    """Swap each ledger row's lot code for the lot's id and product; unknown lots drop out.
+
+    With a ``collation``, codes that it holds equal name one lot, the one with the lowest id.
+    """
+    lot_ids = import_lines.groupBy(compared("lot_code", collation).alias("_lot")).agg(
+        F.min("import_line_id").alias("lot_id"), F.min_by("product_code", "import_line_id").alias("product_code"))
+    return stock_movements.join(lot_ids, compared("lot_code", collation) == F.col("_lot")).select(
+        "movement_id", "lot_id", "product_code", "quantity")
 
 
 def opening_receipts(

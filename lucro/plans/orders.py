@@ -296,3 +296,21 @@ def courier_cost_comparison(
         rounded(F.try_divide(F.col("cost"), F.col("shipments").cast(dec(20, 0))), 4, 20).alias("avg_cost_local"),
         rounded(share, 2, 8).alias("share_pct"),
     )
+
+
+def tracking_events(
+    shipments: DataFrame, milestones: DataFrame, states: DataFrame, sale_orders: DataFrame, web_sites: DataFrame, countries: DataFrame
+) -> DataFrame:
+    """One tracking row per shipment and milestone, with its state's id, place and time.
+
+    ``milestones`` has ``state_code``, ``place`` (NULL: the destination country of
+    the order's site) and ``days`` after the shipment's creation; ``states`` has
+    ``state_id`` and ``state_code``.  A milestone whose state is unknown gives no row.
+    """
+    steps = milestones.join(states.select("state_id", "state_code"), "state_code")
+    countries_of = web_sites.select("site_id", "country_id").join(countries.select("country_id", "country_name"), "country_id")
+    destination = sale_orders.select("order_id", "site_id").join(countries_of, "site_id").select("order_id", "country_name")
+    events = shipments.select("shipment_id", "order_id", "created_at").join(destination, "order_id", "left").crossJoin(broadcast_if_small(steps))
+    return events.select(
+        "shipment_id", "state_id", "state_code", F.coalesce("place", "country_name").alias("place"),
+        (utc_wall_clock("created_at") + F.make_dt_interval(F.col("days"))).alias("event_at"))

@@ -46,26 +46,23 @@ def category_profitability(mart: DataFrame) -> DataFrame:
 def brand_effectiveness(mart: DataFrame) -> DataFrame:
     """Per brand: distinct sites and orders, revenue, margin and mean line percent.
 
-    Computed in three steps (brand, site, order) then (brand, site) then
-    brand, so the two distinct counts need no row expansion.
+    Lines are first summed per (brand, site, order), so the two distinct counts
+    expand one row per order and site, not every line.
     """
     per_order = mart.groupBy("brand", "site_id", "order_code").agg(
         *_sums("revenue_usd", "margin_usd"),
         F.sum("margin_pct").alias("pct_sum"),
         F.count(F.lit(1)).alias("lines"),
     )
-    per_site = per_order.groupBy("brand", "site_id").agg(
-        F.count(F.lit(1)).alias("orders"),
+    g = per_order.groupBy("brand").agg(
+        F.count_distinct("site_id").alias("sites"),
+        F.count_distinct("order_code").alias("orders"),
         *_sums("revenue_usd", "margin_usd", "pct_sum", "lines"),
     )
-    g = per_site.groupBy("brand").agg(
-        F.count(F.lit(1)).alias("sites"),
-        *_sums("orders", "revenue_usd", "margin_usd", "pct_sum", "lines"),
-    )
     out = g.select(
         "brand",
         "sites",
-        F.col("orders").cast("long").alias("orders"),
+        "orders",
         _money("revenue_usd"),
         _money("margin_usd"),
         mean_of(F.col("pct_sum"), F.col("lines"), 2, 10).alias("avg_margin_pct"),
@@ -249,8 +246,7 @@ def currency_exposure(mart: DataFrame) -> DataFrame:
 
 def margin_by_order_status(mart: DataFrame, sale_orders: DataFrame) -> DataFrame:
     """Per order status: fact lines, revenue and margin (cancelled and returned included)."""
-    status = sale_orders.select("order_code", "status_code").dropDuplicates(["order_code"])
-    g = mart.join(status, "order_code", "inner").groupBy("status_code").agg(
+    g = mart.join(sale_orders.select("order_id", "status_code"), "order_id").groupBy("status_code").agg(
         F.count(F.lit(1)).alias("lines"), *_sums("revenue_usd", "margin_usd")
     )
     return g.select("status_code", "lines", _money("revenue_usd"), _money("margin_usd")).orderBy("status_code")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,9 +55,12 @@ def first_broken_rule(table: str) -> Column:
 def read_strict(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one extract with its declared schema; a missing file is an error."""
     path = table_path(data_dir, table)
-    if not os.path.exists(path) and "://" not in path:
-        raise FileNotFoundError(path)
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+    try:
+        return spark.read.schema(SCHEMAS[table]).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(path) from err
 
 
 def _ingested(spark: SparkSession, out_dir: str, table: str) -> DataFrame:

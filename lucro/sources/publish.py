@@ -158,11 +158,15 @@ def publish(
     holds count.  ``version`` names the version (see :func:`new_version`).  With ``keep_on_empty`` an empty result is
     not published and the published version stays as it was (version None).
     Rows are counted while writing, with an observation, not by a second job.
+    With ``partition_by``, rows are gathered by those columns first: a folder then
+    has few files, of even size, however many tasks made its rows.
     """
     spark = df.sparkSession
     version = version or new_version()
     path = version_path(root, version)
     obs = Observation("publish")
+    if partition_by:
+        df = df.hint("rebalance", *map(F.col, partition_by))
     writer = df.observe(obs, F.count_if(F.expr(counted)).alias("rows")).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lucro.jobs import costing, loads, sales, supply
 from lucro.plans import costing as plans
 from lucro.plans import costing_sql as sql
+from lucro.sources.tables import SCHEMAS
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -27,6 +28,19 @@ def test_rows_equal_the_stated_sql(spark, data_root, job, query, folder):
     assert_same_rows(job(spark, path), path, query)
 
 
+def test_corrections_that_leave_no_line_remove_all(spark, sf_small, tmp_path):
+    """A copy of the tables in which each rate is corrected to a period that ended long ago."""
+    for name in SCHEMAS:
+        if name != "fx_rates":
+            os.symlink(os.path.join(sf_small, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    rates = spark.read.parquet(os.path.join(sf_small, "fx_rates.parquet"))
+    ended = rates.withColumn("rate_id", F.col("rate_id") + 100_000).withColumn("valid_to", F.date_add("valid_from", 0))
+    rates.union(ended).write.parquet(str(tmp_path / "fx_rates.parquet"))
+    changes = loads.fx_restatement(spark, str(tmp_path))
+    assert changes.where("change <> 'removed'").isEmpty()
+    assert changes.count() == sales.unify_sales_mart(spark, sf_small).count() > 0
+
+
 def test_full_cost_adds_the_chosen_parts(spark):
     mart = spark.createDataFrame(
         [(1, "a", "P1", *map(Decimal, ("10", "18", "7", "2", "100", "60", "40", "40")))],

@@ -12,9 +12,10 @@ from lucro.jobs import loads, sales, streams
 from lucro.operators import merge
 from lucro.operators.keys import first_per_key
 from lucro.operators.numbering import number_rows
+from lucro.plans import reports, sales_sql
+from lucro.plans.inventory import resolve_lot_ids
 from lucro.plans.sales import line_money
 from lucro.sources import publish
-from lucro.plans import sales_sql
 from tests.oracle import assert_same_rows
 
 AS_OF = dt.datetime(2026, 1, 1)
@@ -250,3 +251,34 @@ def test_report_views_read_through_sql_equal_the_reports(spark, sf_small):
         assert via_sql == sorted(map(tuple, report(mart).collect()), key=str)
         assert listed[name] == len(via_sql)
     assert_same_rows(spark.sql("SELECT * FROM vw_country_margin"), sf_small, sales_sql.COUNTRY_MARGIN_SQL)
+
+
+def test_keys_equal_but_for_case_and_accents(spark):
+    blind = "UNICODE_CI_AI"
+    dim = spark.createDataFrame([(1, "Café"), (2, "té")], "id long, name string")
+    names = spark.createDataFrame([("CAFE",), ("café",), ("Mate",), ("MATÉ",), (None,)], "name string")
+    assert {(r.name, r.id, r.created) for r in merge.get_or_create(dim, names.where("name is not null"), "name", "id", blind).collect()} == {
+        ("CAFE", 1, False), ("MATÉ", 3, True)}
+    assert merge.get_or_create(dim, names.where("name is not null"), "name", "id").where("created").count() == 4
+    source = spark.createDataFrame([("CAFE", "new"), ("Agua", "x")], "name string, note string")
+    merged = merge.upsert(dim.withColumn("note", F.lit("old")), source, ["name"], ["note"], id_col="id", collation=blind)
+    assert {(r.id, r.name, r.note) for r in merged.collect()} == {(1, "Café", "new"), (2, "té", "old"), (3, "Agua", "x")}
+    moves = spark.createDataFrame([(1, "LOTE-á", 5)], "movement_id long, lot_code string, quantity int")
+    lots = spark.createDataFrame([(4, "lote-A", "P"), (3, "Lote-Ä", "Q")], "import_line_id long, lot_code string, product_code string")
+    assert [tuple(r) for r in resolve_lot_ids(moves, lots, blind).collect()] == [(1, 3, "Q", 5)]
+    assert resolve_lot_ids(moves, lots).isEmpty()
+
+
+def test_an_order_code_on_two_sites_is_one_order(spark):
+    """Made-up fact lines: the brand sold one order through two sites."""
+    lines = [("b", 1, "o1"), ("b", 2, "o1"), ("b", 2, "o2"), ("c", 3, "o1")]
+    money = ["cast(1 as decimal(16,4)) as revenue_usd", "cast(1 as decimal(16,4)) as margin_usd", "cast(5 as decimal(8,2)) as margin_pct"]
+    mart = spark.createDataFrame(lines, "brand string, site_id long, order_code string").selectExpr("*", *money)
+    assert {(r.brand, r.sites, r.orders) for r in reports.brand_effectiveness(mart).collect()} == {("b", 2, 2), ("c", 1, 1)}
+
+
+def test_a_month_has_few_files(spark, tmp_path):
+    rows = spark.range(0, 20_000, 1, 40).selectExpr("id", "id % 5 as month")
+    publish.publish(rows, str(tmp_path), ["month"])
+    files = [f for _, _, names in os.walk(tmp_path / "versions") for f in names if f.endswith(".parquet")]
+    assert len(files) <= 10 and publish.read_published(spark, str(tmp_path)).count() == 20_000

@@ -7,6 +7,7 @@ from fractions import Fraction
 import pandas as pd
 
 from lucro.jobs import orders, sales, supply
+from lucro.plans.orders import tracking_events
 from lucro.sources.tables import Tables
 
 
@@ -144,10 +145,14 @@ def test_attach_current_price(spark, sf_mid):
         assert got[r.line_id].current_price == current.get(r.listing_id)
 
 
-def test_tracking_three_events_per_shipment(spark, sf_mid):
-    events = orders.shipment_tracking_events(spark, sf_mid)
-    ships = read(sf_mid, "shipments")
-    assert events.count() == 3 * len(ships)
-    first = {r.status: r for r in events.orderBy("shipment_id").limit(3).collect()}
-    assert {s: (first[s].event_at - first["despachado"].event_at).days for s in first} == {"despachado": 0, "en_camino": 2, "recibido": 3}
-    assert first["recibido"].place.startswith("domicilio, ")
+def test_tracking_follows_the_given_milestones(spark, sf_mid):
+    """Milestones and states are made up for the test; one names an unknown state."""
+    t = Tables(spark, sf_mid)
+    milestones = spark.createDataFrame([("out", "dock", 0), ("in", None, 3), ("lost", "sea", 1)], "state_code string, place string, days int")
+    states = spark.createDataFrame([(7, "out"), (8, "in"), (9, "unused")], "state_id long, state_code string")
+    events = tracking_events(t.shipments, milestones, states, t.sale_orders, t.web_sites, t.countries).collect()
+    created = {r.shipment_id: r.created_at.tz_localize(None) for r in read(sf_mid, "shipments").itertuples()}
+    assert len(events) == 2 * len(created)
+    for r in events:
+        assert (r.state_id, r.state_code) in ((7, "out"), (8, "in")) and (r.state_id == 8 or r.place == "dock")
+        assert (r.event_at - created[r.shipment_id]).days == (0 if r.state_id == 7 else 3)
