@@ -2,8 +2,9 @@
 
 Two sets whose similarity reaches the threshold must share a token within a
 short prefix of each, under any order of the tokens.  The join uses several
-orders: the first finds candidates by joining on prefix tokens, the others and
-cheap bounds then thin them out before the sets themselves are compared.
+orders: the first finds candidates by joining on prefix tokens; only those that
+also share prefix tokens under each other order, and that cheap bounds leave
+room for, get their texts joined and their sets compared.
 
 Equal sets are folded first.  Near copies then link to the smallest document
 that shares their lowest token, and only pairs that are not already connected
@@ -29,7 +30,11 @@ ORDERS = tuple(np.uint64(k * 0x9E3779B97F4A7C15 % (1 << 64)) for k in (1, 2, 3,
 FREQUENT = 3
 #: The most frequent tokens that go last in the first order.  A bound on memory only: any order gives all links.
 MOST_FREQUENT = 500_000
+#: Texts compared with one that travels with them.
+COMPARED_TOGETHER = 200
 SKETCH = ["s0", "s1", "s2", "s3"]
+#: Sets of more tokens also have a wider sketch, of this many bits.
+LARGE, WIDE_BITS = 256, 4096
 
 
 def _ranks(tokens: np.ndarray, order: int) -> np.ndarray:
@@ -59,8 +64,15 @@ def _describe(texts: list[str | None], words: int) -> dict[str, np.ndarray | pa.
         return each(f.reduceat(values, starts) if len(full) else values[:0])
 
     # Bit i tells whether the number of tokens in class i is odd: two sets differ in at least as many tokens as bits.
-    odd = np.bincount(owner * 256 + (tokens >> np.uint64(56)).astype(np.int64), minlength=256 * len(sets)) & 1
-    bits = np.packbits(odd.astype(np.uint8).reshape(-1, 256), axis=1).view(np.int64)
+    def parities(chosen: np.ndarray, width: int) -> np.ndarray:
+        place = np.cumsum(chosen) - 1
+        of = chosen[owner]
+        odd = np.bincount(place[owner[of]] * width + (tokens[of] >> np.uint64(65 - width.bit_length())).astype(np.int64),
+                          minlength=width * chosen.sum()) & 1
+        return np.packbits(odd.astype(np.uint8).reshape(-1, width), axis=1).view(np.int64)
+
+    bits, large = parities(np.ones(len(sets), bool), 256), sizes > LARGE
+    wide = np.concatenate(([0], np.cumsum(large * (WIDE_BITS // 64)))).astype(np.int32)
     lowest = np.stack([reduce(np.minimum, _ranks(tokens, k)) for k in range(len(ORDERS))], axis=1)
     seen, times = np.unique(tokens, return_counts=True)
     often = times >= FREQUENT
@@ -70,6 +82,7 @@ def _describe(texts: list[str | None], words: int) -> dict[str, np.ndarray | pa.
     return {
         "n": sizes, "d0": reduce(np.add, mix(tokens)), "d1": reduce(np.add, mix(tokens ^ ORDERS[1])),
         **{name: np.ascontiguousarray(bits[:, k]) for k, name in enumerate(SKETCH)},
+        "wide": pa.ListArray.from_arrays(pa.array(wide), pa.array(parities(large, WIDE_BITS).ravel())),
         "lowest": pa.array(lowest.tolist(), pa.list_(pa.int64())),
         "frequent": pa.array(frequent, pa.list_(pa.struct([("token", pa.int64()), ("n", pa.int64())]))),
     }
@@ -82,24 +95,63 @@ def _may_link(a: str, b: str, percent: int) -> Column:
                   f"and ({differ}) * {100 + percent} <= ({a}.n + {b}.n) * {100 - percent}")
 
 
+def _close_enough(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs whose wide sketches leave room for a link, and that share a prefix token under every further order."""
+
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for group in groups(batch["text"]):
+                sets = shingle_sets(group, words)
+                found = {f"p{k}": pa.array([_prefix(x, _ranks(x, k), percent).view(np.int64) for x in sets], pa.list_(pa.int64()))
+                         for k in range(1, len(ORDERS))}
+                yield pa.RecordBatch.from_pydict({"id": batch["id"].slice(at, len(group)), **found})
+                at += len(group)
+
+    def with_both(rows: DataFrame, of: DataFrame, *columns: str) -> DataFrame:
+        for side in ("a", "b"):
+            rows = rows.join(of.select(F.col("id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
+        return rows
+
+    differ = "aggregate(zip_with(wide_a, wide_b, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)"
+    room = f"size(wide_a) = 0 or size(wide_b) = 0 or {differ} * {100 + percent} <= (n_a + n_b) * {100 - percent}"
+    pairs = saved(with_both(pairs, classes, "n", "wide").where(room).select("a", "b"), "candidates")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    orders = [f"p{k}" for k in range(1, len(ORDERS))]
+    found = saved(texts.join(ids, "id").select("id", "text").mapInArrow(prefixes, "id long, " + ", ".join(f"{c} array<long>" for c in orders)), "prefixes")
+    shares = " and ".join(f"arrays_overlap({c}_a, {c}_b)" for c in orders)
+    return saved(with_both(pairs, found.dropDuplicates(["id"]), *orders).where(shares).select("a", "b"), "candidates")
+
+
 def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar enough, after the remaining orders' filters."""
+    """The pairs (``a``, ``b``) whose sets are similar enough.
+
+    A text ``a`` travels once with up to ``COMPARED_TOGETHER`` of its partners, not with each.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lead, lead_set = None, None
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                part, keep = batch.slice(at, 200), []
-                left, right = (shingle_sets(part[name].to_pylist(), words) for name in ("text_a", "text_b"))
-                for x, y in zip(left, right):
-                    near = all(len(np.intersect1d(_prefix(x, _ranks(x, k), percent), _prefix(y, _ranks(y, k), percent), True))
-                               for k in range(1, len(ORDERS)))
-                    shared = len(np.intersect1d(x, y, True)) if near else 0
-                    keep.append(near and 100 * shared >= percent * (len(x) + len(y) - shared))
-                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    for side in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")).hint("merge"), side)
-    return saved(pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"), "links")
+            at, found = 0, []
+            ids, leads = batch["id"].to_pylist(), batch["a"].to_pylist()
+            for group in groups(batch["text"]):
+                for tokens in shingle_sets(group, words):
+                    if leads[at] == ids[at]:
+                        lead, lead_set = ids[at], tokens
+                    elif lead == leads[at]:
+                        shared = len(np.intersect1d(lead_set, tokens, True))
+                        if 100 * shared >= percent * (len(lead_set) + len(tokens) - shared):
+                            found.append((lead, ids[at]))
+                    at += 1
+            yield pa.RecordBatch.from_pydict({"a": [a for a, _ in found], "b": [b for _, b in found]},
+                                             pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+
+    sizes = pairs.groupBy("a").agg(F.ceil(F.count("*") / COMPARED_TOGETHER).alias("parts"))
+    dealt = pairs.join(sizes, "a").select("a", F.expr("pmod(xxhash64(b), parts)").alias("part"), F.col("b").alias("id"))
+    leads = sizes.select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("a").alias("id"))
+    together = dealt.unionByName(leads).join(texts, "id").select("a", "part", "id", "text")
+    ordered = together.repartition("a", "part").sortWithinPartitions("a", "part", F.col("id") != F.col("a"))
+    return saved(ordered.select("a", "id", "text").mapInArrow(compare, "a long, b long"), "links")
 
 
 def similar_classes(rows: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -122,17 +174,17 @@ def similar_classes(rows: DataFrame, id: str = "doc_id", text: str = "text", wor
                 at += len(group)
 
     described = saved(texts.mapInArrow(
-        describe, "id long, n long, d0 long, d1 long, s0 long, s1 long, s2 long, s3 long, lowest array<long>, "
+        describe, "id long, n long, d0 long, d1 long, s0 long, s1 long, s2 long, s3 long, wide array<long>, lowest array<long>, "
                   "frequent array<struct<token: long, n: long>>"), "sets")
     classes = saved(described.where("n > 0 and id is not null").groupBy("n", "d0", "d1").agg(
-        F.min("id").alias("id"), *[F.first(c).alias(c) for c in (*SKETCH, "lowest")]), "classes")
+        F.min("id").alias("id"), *[F.first(c).alias(c) for c in (*SKETCH, "wide", "lowest")]), "classes")
 
     # Near copies: each class against the smallest one with the same lowest token, in each order.
     lows = classes.select("id", "n", *SKETCH, F.posexplode("lowest").alias("order", "token"))
     first = lows.groupBy("order", "token").agg(F.min(F.struct("id", "n", *SKETCH)).alias("p"), F.count("*").alias("m")).where("m > 1")
     near = (lows.alias("q").join(first, ["order", "token"]).where("q.id > p.id").where(_may_link("p", "q", percent))
             .select(F.col("p.id").alias("a"), F.col("q.id").alias("b")).distinct())
-    links = _linked(near, texts, words, percent)
+    links = _linked(_close_enough(near, classes, texts, words, percent), texts, words, percent)
     joined = connected_components(links)
 
     # All other pairs: those of different components that share a prefix token in the first order.
@@ -157,14 +209,15 @@ def similar_classes(rows: DataFrame, id: str = "doc_id", text: str = "text", wor
 
     known = classes.join(joined, F.col("id") == F.col("node"), "left").select(
         "id", "n", *SKETCH, F.coalesce("component", "id").alias("component"))
-    shared = (texts.mapInArrow(prefixes, "id long, tokens array<long>").join(known.select("id", "component").hint("merge"), "id")
+    shared = (texts.mapInArrow(prefixes, "id long, tokens array<long>").join(known.select("id", "component"), "id")
               .select("id", "component", F.explode("tokens").alias("token")))
     bucket = "over (partition by token)"
     shared = shared.selectExpr("id", "component", "token", f"min(component) {bucket} as low", f"max(component) {bucket} as high")
     shared = saved(shared.where("low < high").select("id", "token"), "prefixes").join(known, "id")
     pairs = (shared.alias("p").join(shared.alias("q"), "token").where("p.id < q.id and p.component <> q.component")
              .where(_may_link("p", "q", percent)).select(F.col("p.id").alias("a"), F.col("q.id").alias("b")).distinct())
-    joined = connected_components(links.union(_linked(pairs, texts, words, percent)))
+    links = links.union(_linked(_close_enough(pairs, classes, texts, words, percent), texts, words, percent))
+    joined = connected_components(links)
 
     named = classes.join(joined, F.col("id") == F.col("node"), "left").select(
         "n", "d0", "d1", F.coalesce("component", "id").alias("component_id"))
