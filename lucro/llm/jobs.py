@@ -57,17 +57,17 @@ def similarity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_join.similar_classes(documents(spark, data_dir), words=3, percent=90)
 
 
-def labelled_kinds(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``text`` and ``domain`` (good, poor or toxic) of the documents that the label table covers."""
+def labelled_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id`` and ``domain`` (good, poor or toxic) of the documents that the label table covers."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where("quality is not null and toxic is not null")
     kind = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").otherwise("poor")
-    return docs.select("doc_id", "text").join(labels.select("doc_id", kind.alias("domain")), "doc_id")
+    return labels.select("doc_id", kind.alias("domain"))
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often every document should appear for the mix to meet its target weights."""
     docs = documents(spark, data_dir)
-    rates = source_mixing.mix(docs, labelled_kinds(spark, docs, data_dir), MIX_WEIGHTS)
+    rates = source_mixing.mix(docs, labelled_kinds(spark, data_dir), MIX_WEIGHTS)
     shares = [F.col("p")[k].alias(f"p_{name}") for k, name in enumerate(MIX_WEIGHTS)]
     return rates.select(F.col("id").alias("doc_id"), "n_tokens", *shares, "rate")
 

@@ -24,13 +24,16 @@ def domain_shares(rows: DataFrame, labelled: DataFrame, domains: list[str], key:
                   training_rows: int = TRAINING_ROWS) -> DataFrame:
     """(``id``, ``n_tokens``, ``p``) of each row: its words, and its probability of each domain.
 
-    ``labelled`` has ``text`` and ``domain``.  At most ``training_rows`` of its
-    rows are used, chosen by a hash of the text; rows without text or with
-    another domain are left out.
+    ``labelled`` has ``key`` and ``domain``.  At most ``training_rows`` of the rows
+    that it names are used, chosen by a hash of the key before their texts are
+    read; equal texts of one domain count once.  Rows without text or with another
+    domain are left out.
     """
-    usable = labelled.where(F.col("text").isNotNull() & F.col("domain").isin(domains))
-    sample = usable.orderBy(F.xxhash64("text"), "domain").limit(training_rows).select(
-        "text", F.array(*[(F.col("domain") == d).cast("double") for d in domains]).alias("target"))
+    labels = labelled.where(F.col("domain").isin(domains)).groupBy(F.col(key).alias("_id")).agg(F.min("domain").alias("_domain"))
+    known = labels.join(rows.where(F.col(text).isNotNull()).select(F.col(key).alias("_id")), "_id", "left_semi")
+    chosen = known.orderBy(F.xxhash64("_id"), "_id").limit(training_rows)
+    sample = rows.join(F.broadcast(chosen), F.col(key) == F.col("_id")).select(F.col(text).alias("text"), "_domain").distinct().select(
+        "text", F.array(*[(F.col("_domain") == d).cast("double") for d in domains]).alias("target"))
     scored = rows.select(F.col(key).alias("id"), score_text(F.col(text), fit_scorer(sample, len(domains))).alias("s"))
     return scored.select("id", F.col("s.n_words").alias("n_tokens"), "s.p")
 
