@@ -43,7 +43,7 @@ def hide_personal_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents until the kinds of documents have their target shares; none is dropped."""
-    rates = source_mixing.mix(docs, jobs.labelled_kinds(spark, docs, sf_dir), jobs.MIX_WEIGHTS, least=1.0)
+    rates = source_mixing.mix(docs, jobs.labelled_kinds(spark, sf_dir), jobs.MIX_WEIGHTS, least=1.0)
     return source_mixing.repeated(docs, rates)
 
 
