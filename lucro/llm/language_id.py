@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lucro.llm.bpe_codec import groups
+
 WINDOW = 256
 WIDTHS = (2, 4, 6)
 FILTERS = 16
@@ -155,11 +157,12 @@ def predict_language(text: Column, model: ByteConvNet) -> Column:
 
     @F.arrow_udf("lang string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        names, scores, values = [], [np.zeros(0)], texts.to_pylist()
-        for at in range(0, len(values), 1000):
-            got = model.predict(values[at:at + 1000])
+        names, scores = [], [np.zeros(0)]
+        for group in groups(texts):
+            got = model.predict(group)
             names += got[0]
             scores.append(got[1])
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate(scores))], ["lang", "score"])
 
-    return predict(text)
+    # So marked, Spark runs the network once per text, however often the result is used.
+    return predict.asNondeterministic()(text)
