@@ -23,7 +23,7 @@ IBAN_LENGTHS = {
 }
 #: What may be a personal value, tried in this order at each place.  Card and account numbers also need valid check digits.
 FORMATS = {
-    "e-mail address": r"[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
+    "e-mail address": r"[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,30}[A-Za-z]{2,}",
     "date, year first": r"(?:19|20)\d\d(?:-\d\d-\d\d|/\d\d?/\d\d?|\.\d\d?\.\d\d?)(?!\d)",
     "date, year last": r"(?:\d\d?/\d\d?/|\d\d?\.\d\d?\.|\d\d?-\d\d?-)(?:19|20)\d\d(?!\d)",
     "IPv4 address": r"\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
@@ -179,15 +179,17 @@ def pseudonymise(rows: DataFrame, key: str, text: str = "text", count: str = "n_
     addresses stay as they are and don't count.  All other columns pass through; one named like ``count`` is
     replaced.  ``restore`` maps pseudonyms back to the values, with the same key.
     """
+    values, new = (next(name for name in map(f"_{kind}{{}}".format, range(len(rows.columns) + 1)) if name not in rows.columns)
+                   for kind in ("values", "new"))
     quoted = "'" + key.replace("\\", "\\\\").replace("'", "\\'") + "'"
     column = f"`{text.replace('`', '``')}`"
-    replaced = f"transform(_values, v -> {_value(restore)})".replace("{key}", quoted)
+    replaced = f"transform({values}, v -> {_value(restore)})".replace("{key}", quoted)
     return (
-        rows.withColumn("_values", F.expr(f"if({column} rlike '[0-9@]', regexp_extract_all({column}, r'{PATTERN}', 0), null)"))
-        .withColumn("_new", F.expr(replaced))
+        rows.withColumn(values, F.expr(f"if({column} rlike '[0-9@]', regexp_extract_all({column}, r'{PATTERN}', 0), null)"))
+        .withColumn(new, F.expr(replaced))
         .withColumn(text, F.expr(
-            f"if(size(_values) > 0, array_join(zip_with(split({column}, r'{PATTERN}'), zip_with(_values, _new, (v, n) -> coalesce(n, v)), "
+            f"if(size({values}) > 0, array_join(zip_with(split({column}, r'{PATTERN}'), zip_with({values}, {new}, (v, n) -> coalesce(n, v)), "
             f"(gap, new) -> concat(gap, coalesce(new, ''))), ''), {column})"))
-        .withColumn(count, F.greatest(F.size(F.array_compact("_new")), F.lit(0)))
-        .drop("_values", "_new")
+        .withColumn(count, F.greatest(F.size(F.array_compact(new)), F.lit(0)))
+        .drop(values, new)
     )
