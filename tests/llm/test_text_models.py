@@ -143,3 +143,15 @@ def test_accuracy_of_heuristics_is_learned():
     patterns, place, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
     found = weak_labels.fit_votes(patterns, counts.astype(float))[place.ravel()] >= 0.5
     assert (found == good).mean() > 0.97
+
+
+def test_kinds_are_learned_from_labelled_rows(spark):
+    """Made-up kinds of texts; labels of rows that don't exist and copies don't count."""
+    kinds = {"a": "red blue green", "b": "one two three"}
+    texts = [(i, " ".join(random.Random(i).choices(kinds["ab"[i % 2]].split(), k=30)), "x") for i in range(400)] + [(900, None, "x"), (901, "", "x")]
+    rows = spark.createDataFrame(texts + texts[:50], "doc_id long, text string, domain string")
+    labels = spark.createDataFrame([(i, "ab"[i % 2]) for i in range(200)] + [(5000, "a"), (900, "b"), (3, "other")], "doc_id long, domain string")
+    found = source_mixing.domain_shares(rows, labels, ["a", "b"]).collect()
+    assert len(found) == 452
+    assert all(r.p[r.id % 2] > 0.9 for r in found if r.id < 400)
+    assert {r.n_tokens for r in found if r.id >= 900} == {0}

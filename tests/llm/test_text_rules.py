@@ -194,3 +194,33 @@ def test_pipeline_on_small_tables(spark, sf_small):
     ids = {r.doc_id for r in out.select("doc_id").distinct().collect()}
     assert 0.8 * docs.count() <= len(ids) <= docs.count()
     assert out.where("n_tokens <> size(token_ids)").count() == 0
+
+
+def test_very_long_runs_take_linear_time(spark):
+    """One megabyte of what could be the start of a value or of a paragraph, over and over."""
+    size = 1_000_000
+    texts = ["x@" + "a." * (size // 2), "-" * size, "license" + "\n" * size + "Released under the MIT License", "license" + " " * size + "x",
+             "water runs under the bridge"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("_values", F.lit(1)).withColumn("_new", F.lit(2))
+    hidden = pseudonyms.pseudonymise(rows, "k")
+    assert [(r.text, r.n_values, r._values, r._new) for r in hidden.orderBy("doc_id").collect()] == [(text, 0, 1, 2) for text in texts]
+    found = {r.doc_id: r.licenses for r in license_scan.scan_licenses(rows).collect()}
+    assert found == {0: [], 1: [], 2: ["MIT"], 3: [], 4: []}
+
+
+def test_licences_of_one_kind_are_told_apart(spark):
+    """Usual file headers, none of them among the notices as such."""
+    header = ("This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU {0} Public License as published by\n"
+              "the Free Software Foundation; either version {1} of the License, or\n(at your option) any later version.")
+    cases = {
+        header.format("General", "2"): ["GPL-2.0"], header.format("General", "3"): ["GPL-3.0"], header.format("Lesser General", "2.1"): ["LGPL-2.1"],
+        header.format("Affero General", "3"): ["AGPL-3.0"], header.format("General", "1"): [],
+        "/* SPDX-License-Identifier: MIT */\nint x;": ["MIT"], "# SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "// SPDX-License-Identifier: LGPL-3.0-only": ["LGPL-3.0"], "# SPDX-License-Identifier: Apache-2.0\n": ["Apache-2.0"],
+        "It is distributed under the terms of the GNU Lesser General Public License version 3.": ["LGPL-3.0"],
+        "see the GNU General Public License for more details": [],
+    }
+    ordinary = [f"water runs under the green bridge number {i} of the town" for i in range(200)]
+    rows = spark.createDataFrame(list(enumerate([*cases, *ordinary])), "doc_id long, text string")
+    found = {r.doc_id: r.licenses for r in license_scan.scan_licenses(rows).collect()}
+    assert {text: found[i] for i, text in enumerate(cases)} == cases
