@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lucro.operators.numbering import next_id, number_rows
 from lucro.plans import booking, imports, inventory
+from lucro.plans.products import complete_crosswalk
 from lucro.session import scratch_path
 from lucro.sources import publish
 from lucro.sources.tables import SCHEMAS, Tables
@@ -52,6 +53,24 @@ def build_listings(
     return offered.drop("product_id")
 
 
+def complete_product_crosswalk(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Find supply products for listings without one and publish the completed listings.
+
+    Listings for which none was found keep their code and are also written to
+    ``root/_reports/<version>/without_product``.
+    """
+    root = root or scratch_path(spark, "listings")
+    t = Tables(spark, data_dir)
+    found = publish.staged(complete_crosswalk(t.listings, t.base_products), "crosswalk")
+    matched = found.where("matched_by <> 'none'").select("listing_id", F.col("product_code").alias("_found"))
+    completed = t.listings.join(matched, "listing_id", "left").withColumn("product_code", F.coalesce("_found", "product_code"))
+    version = publish.new_version()
+    publish.publish(completed.select(*t.listings.columns), root, version=version)
+    left = t.listings.join(found.where("matched_by = 'none'"), "listing_id", "left_semi")
+    left.write.parquet(os.path.join(root, "_reports", version, "without_product"))
+    return found
+
+
 def assign_courier(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """A courier and waybill for each order; orders left without one are written to ``without_courier``."""
     t = Tables(spark, data_dir)

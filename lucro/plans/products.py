@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lucro.functions.money import dec, rounded, to_dec
-from lucro.functions.text import norm
+from lucro.functions.text import CASE_AND_ACCENT_BLIND, norm
 from lucro.operators.keys import first_per_key
 
 UNMAPPED_NAME = "producto no mapeado"
@@ -94,3 +94,30 @@ def listing_product_context(listings: DataFrame, base_products: DataFrame, impor
         rounded(cost, 4, 16).alias("unit_cost_usd"),
         "mapped",
     )
+
+
+def complete_crosswalk(listings: DataFrame, base_products: DataFrame) -> DataFrame:
+    """A supply product for each listing whose own code is missing or unknown.
+
+    It is the one that most listings of the same retail product carry, else most
+    listings of the same name, compared without regard to case, accents and
+    surrounding white space.  Of equally frequent codes the smallest counts.
+    ``votes`` says how many listings agree; ``matched_by`` is ``product``,
+    ``name`` or ``none``.
+    """
+    name = F.nullif(F.regexp_replace("commercial_name", r"(?U)^\s++|(?<!\s)\s++$", ""), F.lit(""))
+    named = listings.select("listing_id", "retail_product_id", "product_code", F.collate(name, CASE_AND_ACCENT_BLIND).alias("name"))
+    known = base_products.select("product_code").distinct()
+    donors = named.join(known, "product_code", "left_semi")
+
+    def favourite(group: str, prefix: str) -> DataFrame:
+        votes = donors.where(F.col(group).isNotNull()).groupBy(group, "product_code").agg(F.count("*").alias("n"))
+        return votes.groupBy(group).agg(F.min_by(F.struct("product_code", "n"), F.struct(-F.col("n"), "product_code")).alias(prefix))
+
+    open_ones = named.join(known, "product_code", "left_anti").drop("product_code")
+    found = open_ones.join(favourite("retail_product_id", "same"), "retail_product_id", "left").join(favourite("name", "alike"), "name", "left")
+    chosen = F.coalesce("same", "alike")
+    return found.select(
+        "listing_id", chosen["product_code"].alias("product_code"),
+        F.when(F.col("same").isNotNull(), "product").when(F.col("alike").isNotNull(), "name").otherwise("none").alias("matched_by"),
+        F.coalesce(chosen["n"], F.lit(0)).cast("long").alias("votes"))
