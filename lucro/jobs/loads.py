@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from lucro.jobs.sales import build_mart, read_mart, sales_fact
 from lucro.operators.merge import union_all
-from lucro.plans import inventory, orders, reports
+from lucro.plans import changes, inventory, orders, reports
 from lucro.plans.fx import corrected_rates
-from lucro.plans.sales import MART_COLUMNS, STUB_COLUMNS, unify_sales_stub
+from lucro.plans.sales import MART_COLUMNS, STUB_COLUMNS, unify_sales, unify_sales_stub
 from lucro.session import scratch_path
 from lucro.sources import ingest, publish
 from lucro.sources.tables import SCHEMAS, Tables
@@ -25,6 +25,11 @@ MODULE = "unification"
 MART_TABLE = "unified_sales"
 
 
+def by_month(lines: DataFrame) -> DataFrame:
+    """Fact lines with the columns by which the published fact is partitioned."""
+    return lines.withColumn("has_rate", F.col("fx_rate").isNotNull()).withColumn("order_month", F.trunc("order_date", "month"))
+
+
 def load_mart(
     spark: SparkSession, data_dir: str, root: str, log_path: str, fx_rates: DataFrame | None = None
 ) -> dict:
@@ -41,8 +46,7 @@ def load_mart(
 
     ``fx_rates`` replaces the extract's rates.
     """
-    lines = build_mart(Tables(spark, data_dir), keep_unrated=True, fx_rates=fx_rates)
-    lines = lines.withColumn("has_rate", F.col("fx_rate").isNotNull()).withColumn("order_month", F.trunc("order_date", "month"))
+    lines = by_month(build_mart(Tables(spark, data_dir), keep_unrated=True, fx_rates=fx_rates))
     version, result = publish.new_version(), {}
 
     def write_fact() -> int:
@@ -189,6 +193,62 @@ def fx_restatement(spark: SparkSession, data_dir: str, root: str | None = None)
         *[f"{side}_{c}" for c in values for side in ("old", "new")])
 
 
+def apply_changes(t: Tables, root: str, log_path: str, lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Bring the published fact up to date from one batch of order lines and headers; return the lines that changed.
+
+    ``lines`` and ``orders`` have the columns of ``order_lines`` and
+    ``sale_orders`` and ``deleted``.  The extracts ``t`` may hold the batch
+    already or not yet.  Only lines that the batch can alter are computed, and
+    only order months in which a line differs are written again, as a new version;
+    if anything fails, readers keep the old one.  A batch that changes nothing
+    publishes nothing.  One load-log row is appended with the number of changes.
+    """
+    spark, result = t.spark, {}
+
+    def update() -> int:
+        mart = publish.read_published(spark, root)
+        if mart is None:
+            raise FileNotFoundError(f"no sales fact is published at {root}")
+        mart = mart.withColumn("has_rate", F.col("has_rate").cast("boolean"))
+        ids = publish.staged(changes.touched_lines(t.order_lines, mart, lines, orders), "touched-lines")
+        now = publish.staged(changes.with_changes(t.order_lines.join(ids, "line_id", "left_semi"), lines, "line_id"), "lines-after")
+        needed = now.select("order_id").distinct()
+        headers, shipments = (x.join(needed, "order_id", "left_semi") for x in (
+            changes.with_changes(t.sale_orders, orders, "order_id"), t.shipments))
+        fresh = publish.staged(by_month(unify_sales(
+            now, headers, t.web_sites, t.countries, t.listings, shipments, t.fx_rates, t.base_products, t.import_lines,
+            keep_unrated=True)).select(*mart.columns), "fact-lines-after")
+        found = publish.staged(changes.line_changes(mart.join(ids, "line_id", "left_semi"), fresh), "fact-changes")
+        result["changes"] = found.where("change is not null")
+
+        months = found.select(F.explode(F.filter(F.array(
+            F.when(F.col("was_held"), publish.part_value("old_month")), F.when(F.col("is_held"), publish.part_value("new_month"))),
+            lambda m: m.isNotNull())).alias("month")).distinct()
+        months = [r.month for r in months.collect()]
+        if months:
+            after = mart.join(ids, "line_id", "left_anti").unionByName(fresh)
+            replaces = None
+            if publish.can_replace_parts(spark, root):
+                after, replaces = after.where(publish.part_value("order_month").isin(months)), ("order_month", months)
+            publish.publish(after, root, ["has_rate", "order_month"], keep_on_empty=False, counted="has_rate", replaces=replaces)
+        return result["changes"].count()
+
+    publish.audited(spark, log_path, MODULE, MART_TABLE, "apply changed orders", update)
+    return result["changes"].select("line_id", "change", "revenue_usd", "total_cost_usd", "margin_usd")
+
+
+def reconcile_mart(t: Tables, mart: DataFrame, out_dir: str) -> DataFrame:
+    """Account for every order line in a sales fact: lines and amounts per currency and outcome.
+
+    Every line that isn't loaded as it should be is written to ``out_dir`` with its
+    outcome (:func:`lucro.plans.changes.line_outcomes`).
+    """
+    outcomes = publish.staged(changes.line_outcomes(
+        t.order_lines, t.sale_orders, t.web_sites, t.countries, t.listings, t.fx_rates, mart), "line-outcomes")
+    outcomes.where("outcome <> 'loaded'").write.parquet(out_dir)
+    return changes.outcome_totals(outcomes)
+
+
 DASHBOARD = {
     "category_profitability": reports.category_profitability,
     "brand_effectiveness": reports.brand_effectiveness,

@@ -53,3 +53,9 @@ def mart_incremental_append(spark: SparkSession, data_dir: str, work_dir: str |
     )
 
 
+def order_fulfilment_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None, late_hours: int = 72) -> DataFrame:
+    """Orders shipped on time, shipped late or still waiting, from orders and shipments that both arrive as streams."""
+    work = work_dir or scratch_path(spark, "order-fulfilment")
+    sides = [streaming.read_stream(spark, table_path(data_dir, name), name) for name in ("sale_orders", "shipments")]
+    _run(streaming.fulfilment_query(*sides, os.path.join(work, "out"), os.path.join(work, "checkpoint")))
+    return streaming.read_fulfilment(spark, os.path.join(work, "out"), late_hours)

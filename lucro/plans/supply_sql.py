@@ -225,3 +225,10 @@ SELECT product_code, supplier_code, month, lines, CAST(units AS DECIMAL(24,2)) A
        CAST({rdiv("CAST((unit_cost_usd - prev_unit_cost_usd) * 10000 AS HUGEINT) * 100",
                   "CAST(prev_unit_cost_usd * 10000 AS HUGEINT)", 2)} AS DECIMAL(12,2)) AS change_pct
 FROM p"""
+
+ORDER_FULFILMENT_SQL = """
+SELECT o.order_id, o.status_code, COUNT(s.shipment_id) AS shipments, MIN(s.created_at) AS shipped_at,
+       CASE WHEN COUNT(s.shipment_id) = 0 THEN 'waiting'
+            WHEN MIN(s.created_at) AT TIME ZONE 'UTC' - o.ordered_at > INTERVAL 72 HOUR THEN 'late' ELSE 'on_time' END AS fulfilment
+FROM sale_orders o LEFT JOIN shipments s ON s.order_id = o.order_id
+GROUP BY o.order_id, o.status_code, o.ordered_at"""

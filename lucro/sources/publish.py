@@ -4,9 +4,10 @@ Parquet has no transactions, so a table is a folder of immutable versions
 plus a publication log:
 
     <root>/versions/<version>/...     data written by one run
-    <root>/_published/                one row per publication (version, rows)
+    <root>/_published/                one row per publication
 
-A run writes its version completely first and only then appends its row to
+A version may replace only some partitions of the table (see :func:`publish`); its
+row in the log then says which earlier versions hold the others.  A run writes its version completely first and only then appends its row to
 the publication log; readers take the newest logged version.  A run that
 fails, or whose new version is empty, publishes nothing, so readers keep
 seeing the previous version.  Both writes go through Spark's committers, so
@@ -21,7 +22,7 @@ import time
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,16 +41,34 @@ def _published_log(root: str) -> str:
     return os.path.join(root, "_published")
 
 
+#: ``earlier`` lists older versions that readers still need, each with the values of ``part`` that later ones replaced.
+PUBLICATION = T.StructType([
+    T.StructField("version", T.StringType()), T.StructField("rows", T.LongType()), T.StructField("published_at", T.TimestampNTZType()),
+    T.StructField("part", T.StringType()), T.StructField("earlier", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
+])
+#: A table is written whole again rather than read from more versions than this.
+MOST_VERSIONS_READ = 16
+
+
+def _latest_publication(spark: SparkSession, root: str) -> Row | None:
+    return read_appended(spark, _published_log(root), PUBLICATION).orderBy(F.desc("version")).first()
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     """The newest published version of a table, or None when nothing is published."""
-    log = _published_log(root)
-    try:
-        rows = spark.read.parquet(log).agg(F.max("version").alias("v")).collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-    return rows[0]["v"] if rows else None
+    latest = _latest_publication(spark, root)
+    return latest and latest.version
+
+
+def can_replace_parts(spark: SparkSession, root: str) -> bool:
+    """Whether the next version may replace partitions only, or has to hold the whole table."""
+    latest = _latest_publication(spark, root)
+    return latest is not None and len(latest.earlier or {}) + 1 < MOST_VERSIONS_READ
+
+
+def part_value(column: str) -> Column:
+    """A partition column's value as publications note it."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
 BATCH_LOG = T.StructType([T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())])
@@ -137,11 +156,19 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
 
 def read_published(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame | None:
     """What readers of the table see now; None when nothing was ever published."""
-    version = current_version(spark, root)
-    if version is None:
+    latest = _latest_publication(spark, root)
+    if latest is None:
         return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(version_path(root, version))
+    seen = None
+    for version, replaced in sorted({**(latest.earlier or {}), latest.version: []}.items()):
+        # The oldest version is a whole one; a later one that only removes rows has no file to take a schema from.
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        rows = reader.parquet(version_path(root, version))
+        schema = schema or rows.schema
+        if replaced:
+            rows = rows.where(~part_value(latest.part).isin(replaced))
+        seen = rows if seen is None else seen.unionByName(rows)
+    return seen
 
 
 def publish(
@@ -151,6 +178,7 @@ def publish(
     keep_on_empty: bool = True,
     counted: str = "true",
     version: str | None = None,
+    replaces: tuple[str, Sequence[str]] | None = None,
 ) -> tuple[str | None, int]:
     """Write ``df`` as a new version of the table at ``root`` and publish it.
 
@@ -160,10 +188,19 @@ def publish(
     Rows are counted while writing, with an observation, not by a second job.
     With ``partition_by``, rows are gathered by those columns first: a folder then
     has few files, of even size, however many tasks made its rows.
+
+    ``replaces`` names a partition column and some of its values (as
+    :func:`part_value` gives them): ``df`` then replaces only the rows with those
+    values, and readers take all others from the versions that hold them now.
     """
     spark = df.sparkSession
     version = version or new_version()
     path = version_path(root, version)
+    part, earlier = None, None
+    if replaces:
+        part, values = replaces
+        latest = _latest_publication(spark, root)
+        earlier = {v: sorted({*gone, *values}) for v, gone in {**(latest.earlier or {}), latest.version: []}.items()}
     obs = Observation("publish")
     if partition_by:
         df = df.hint("rebalance", *map(F.col, partition_by))
@@ -174,10 +211,8 @@ def publish(
     rows = int(obs.get["rows"])
     if rows == 0 and keep_on_empty:
         return None, 0
-    marker = spark.createDataFrame(
-        [(version, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-        "version string, rows long, published_at timestamp_ntz",
-    )
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    marker = spark.createDataFrame([(version, rows, now, part, earlier)], PUBLICATION)
     marker.coalesce(1).write.mode("append").parquet(_published_log(root))
     return version, rows
 

@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
-All three read an append-only extract as a file stream and write through
+All read append-only extracts as file streams and write through
 ``foreachBatch`` under the micro-batch's number.  A restarted query re-runs an
 unfinished batch under the same number, readers see finished attempts only, and
 the checkpoint holds the source's offsets, so a stop at any point neither loses
@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from lucro.functions.clock import utc_wall_clock
 from lucro.functions.money import dec
 from lucro.operators.keys import first_per_key
 from lucro.plans import inventory as inv
 from lucro.plans.sales import unify_sales
-from lucro.sources.publish import read_batches, staged, write_batch
+from lucro.sources.publish import finished_batches, read_batches, staged, write_batch
 from lucro.sources.tables import SCHEMAS
 from lucro.streaming.history import add_to_history, mark_seen, read_history, unseen
 
@@ -191,3 +192,53 @@ def mart_append_query(
 def read_appended_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """The fact rows appended by :func:`mart_append_query`."""
     return read_batches(spark, os.path.join(out_dir, "lines"))
+
+
+# Order fulfilment -------------------------------------------------------------------
+
+# One row per order (without shipment_id) and per shipment (without header).
+ARRIVALS = T.StructType([
+    T.StructField("order_id", T.LongType()), T.StructField("shipment_id", T.LongType()), T.StructField("shipped_at", T.TimestampType()),
+    T.StructField("header", T.StructType([
+        T.StructField("changed_at", T.TimestampType()), T.StructField("status_code", T.StringType()), T.StructField("ordered_at", T.TimestampNTZType())])),
+])
+
+
+def _once_each(arrivals: DataFrame) -> DataFrame:
+    """Each order in its latest state and each shipment once, whatever order they came in."""
+    return arrivals.groupBy("order_id", "shipment_id").agg(F.min("shipped_at").alias("shipped_at"), F.max("header").alias("header"))
+
+
+def fulfilment_query(
+    sale_orders: DataFrame, shipments: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Start collecting orders and their shipments, two streams of which either may come first.
+
+    A shipment can follow its order after any time, so nothing may be forgotten and
+    a stream-stream join would keep all rows in its state.  Instead every micro-batch
+    only adds its own rows to ``out_dir/arrivals``, and
+    :func:`read_fulfilment` matches them when somebody asks.
+    """
+    header = F.struct(F.coalesce("modified_at", "created_at").alias("changed_at"), "status_code", "ordered_at")
+    arrivals = sale_orders.select("order_id", header.alias("header")).unionByName(
+        shipments.select("order_id", "shipment_id", F.col("created_at").alias("shipped_at")), allowMissingColumns=True)
+
+    def write(batch: DataFrame, number: int) -> None:
+        add_to_history(batch.select(*ARRIVALS.names), os.path.join(out_dir, "arrivals"), number, _once_each)
+
+    return _start(arrivals, write, checkpoint, available_now)
+
+
+def read_fulfilment(spark: SparkSession, out_dir: str, late_hours: int = 72) -> DataFrame:
+    """Every order so far with its shipments: ``waiting`` without one, ``late`` if the first came after more than ``late_hours``, else ``on_time``.
+
+    An order that came several times counts in its latest state, a shipment once;
+    shipments whose order hasn't come give no row.
+    """
+    arrivals = os.path.join(out_dir, "arrivals")
+    batches = max(finished_batches(spark, os.path.join(arrivals, "level-0")), default=-1) + 1
+    orders = _once_each(read_history(spark, arrivals, ARRIVALS, batches)).groupBy("order_id").agg(
+        F.max("header").alias("header"), F.count("shipment_id").alias("shipments"), F.min("shipped_at").alias("shipped_at"))
+    deadline = F.col("header.ordered_at") + F.make_dt_interval(hours=F.lit(late_hours))
+    fulfilment = F.when(F.col("shipments") == 0, "waiting").when(utc_wall_clock("shipped_at") > deadline, "late").otherwise("on_time")
+    return orders.where("header is not null").select("order_id", "header.status_code", "shipments", "shipped_at", fulfilment.alias("fulfilment"))

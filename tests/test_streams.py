@@ -110,3 +110,23 @@ def test_late_copies_count_once_over_many_batches(spark, tmp_path):
         assert sum(map(len, runs.values())) <= 6 and {r.id for r in history.read_history(spark, root, batch.schema, 20).collect()} == seen
     finally:
         history.MERGED_RUNS = before
+
+
+def test_orders_meet_their_shipments_in_any_order(spark, sf_small, tmp_path):
+    feeds = {name: str(tmp_path / name) for name in ("sale_orders", "shipments")}
+    steps = {}
+    for name, feed in feeds.items():
+        os.makedirs(feed)
+        steps[name] = list(_feed_in_parts(os.path.join(sf_small, f"{name}.parquet"), feed, 3))
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    # Shipments come first, then orders and shipments in turn; the query stops and restarts in between.
+    for arriving in ([steps["shipments"][2]], steps["sale_orders"][:2], [steps["shipments"][0], steps["sale_orders"][2]], [steps["shipments"][1]]):
+        for write in arriving:
+            write()
+        query = streaming.fulfilment_query(*[streaming.read_stream(spark, feed, name, 1) for name, feed in feeds.items()], out, checkpoint)
+        query.awaitTermination()
+        assert query.exception() is None
+    # A copy that comes again later counts once.
+    pq.write_table(pq.read_table(os.path.join(sf_small, "shipments.parquet")).slice(0, 50), os.path.join(feeds["shipments"], "again.parquet"))
+    streaming.fulfilment_query(*[streaming.read_stream(spark, feed, name, 1) for name, feed in feeds.items()], out, checkpoint).awaitTermination()
+    assert_same_rows(streaming.read_fulfilment(spark, out), sf_small, supply_sql.ORDER_FULFILMENT_SQL)
