@@ -1,8 +1,10 @@
 """Full-cost margins, cost of sales, restated rates, addresses, and values too large for the fact."""
 
 import os
-from decimal import Decimal
+from collections import defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,3 +95,30 @@ def test_full_cost_job_covers_every_line(spark, sf_small):
     costs = {r.product_code for r in supply.import_cost_allocation(spark, sf_small).collect()}
     rows = costing.full_cost_margin(spark, sf_small)
     assert costs and rows.count() == sales.unify_sales_mart(spark, sf_small).count()
+
+
+def plain_consumption(folder):
+    """Sales taking units from lots one after another."""
+    lines, orders, listings, imports = (pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist()
+                                        for name in ("order_lines", "sale_orders", "listings", "import_lines"))
+    ordered, codes = {r["order_id"]: r["ordered_at"] for r in orders}, {r["listing_id"]: r["product_code"] for r in listings}
+    lots = defaultdict(list)
+    for r in sorted((r for r in imports if r["arrived_on"] and r["quantity"] > 0), key=lambda r: (r["arrived_on"], r["import_line_id"]), reverse=True):
+        lots[r["product_code"]].append([r["quantity"], r["unit_cost_usd"]])
+    once = {r["line_id"]: r for r in lines if r["quantity"] > 0 and r["order_id"] in ordered and codes.get(r["listing_id"]) is not None}
+    for id, r in sorted(once.items(), key=lambda item: (ordered[item[1]["order_id"]], item[0])):
+        code, open_units, cost = codes[r["listing_id"]], r["quantity"], Decimal(0)
+        while open_units and lots[code]:
+            taken = min(open_units, lots[code][-1][0])
+            cost += taken * lots[code][-1][1]
+            open_units -= taken
+            lots[code][-1][0] -= taken
+            if not lots[code][-1][0]:
+                lots[code].pop()
+        yield id, code, r["quantity"], r["quantity"] - open_units, cost.quantize(Decimal("0.0001"), ROUND_HALF_UP)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_oldest_lots_are_consumed_first(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    assert sorted(map(tuple, costing.fifo_cost_of_sales(spark, path).collect())) == sorted(plain_consumption(path))
