@@ -86,9 +86,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings, by Hamming distance of their sign codes, of every one whose id is divisible by 20."""
-    codes = spark.read.parquet(f"{data_dir}/embeddings.parquet").select(
-        F.col("vec_id").alias("id"), hamming_search.sign_code(F.col("embedding")).alias("code"))
-    return hamming_search.nearest_codes(codes, codes.where("id % 20 = 0"))
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    bits = vectors.agg(F.max(F.size("embedding"))).first()[0]
+    codes = vectors.select(F.col("vec_id").alias("id"), hamming_search.sign_code(F.col("embedding")).alias("code"))
+    return hamming_search.nearest_codes(codes, codes.where("id % 20 = 0"), bits=max(1, bits or 0))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -174,13 +174,14 @@ def test_licence_notices_wrapped_over_lines(spark):
     assert [(found[200 + i].n_notices, found[200 + i].n_unknown) for i in range(3)] == [(1, 0), (1, 0), (2, 0)]
 
 
-def test_nearest_codes_equal_brute_force(spark):
+@pytest.mark.parametrize("width", [5, 64, 150])
+def test_nearest_codes_equal_brute_force(spark, width):
     pick = np.random.default_rng(4)
-    vectors = np.concatenate([pick.normal(size=(300, 64)), np.repeat(pick.normal(size=(1, 64)), 60, axis=0)])
+    vectors = np.concatenate([pick.normal(size=(300, width)), np.repeat(pick.normal(size=(1, width)), 60, axis=0)])
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(5, vectors[5].tolist()), (999, None), (None, vectors[0].tolist())]
     codes = spark.createDataFrame(rows, "id long, v array<double>").withColumn("code", hamming_search.sign_code(F.col("v")))
     found = {}
-    for r in hamming_search.nearest_codes(codes, codes.where("id % 20 = 0"), k=7).collect():
+    for r in hamming_search.nearest_codes(codes, codes.where("id % 20 = 0"), bits=width, k=7).collect():
         found.setdefault(r.query_id, {})[r["rank"]] = (r.distance, r.id)
     bits = vectors > 0
     for q in range(0, 360, 20):
@@ -188,6 +189,17 @@ def test_nearest_codes_equal_brute_force(spark):
         assert [found[q][k + 1] for k in range(7)] == every[:7]
 
 
+def test_nearest_codes_of_far_queries_and_small_tables(spark, monkeypatch):
+    """Opposite codes are found though no segment is alike, also after a new cut; fewer than k rows are all returned."""
+    monkeypatch.setattr(hamming_search, "MOST_VALUES", 3)
+    codes = spark.createDataFrame([(1, [0]), (2, [-1]), (3, []), (4, [1])], "id long, code array<long>")
+    found = hamming_search.nearest_codes(codes, codes.where("id < 3")).collect()
+    assert sorted((r.query_id, r["rank"], r.id, r.distance) for r in found) == [
+        (1, 1, 3, 0), (1, 2, 4, 1), (1, 3, 2, 64), (2, 1, 4, 63), (2, 2, 1, 64), (2, 3, 3, 64)]
+    assert hamming_search.nearest_codes(codes.limit(0), codes).count() == 0
+    assert hamming_search.nearest_codes(codes, codes.limit(0)).count() == 0
+
+
 def test_pipeline_on_small_tables(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     out = corpus_pipeline.run(spark, sf_small)
