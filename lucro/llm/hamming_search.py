@@ -111,7 +111,8 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, bits: int = WORD, k: int
         if still.isEmpty():
             break
         lookups = _segments(still.repartition(tasks, "query_id"), cuts, radii)
-        met = lookups.alias("asked").join(_segments(rows, cuts).alias("held"), ["segment", "value"])
+        # Spark takes the lookups for as few as the queries, and would broadcast them.
+        met = lookups.alias("asked").join(_segments(rows, cuts).alias("held").hint("merge"), ["segment", "value"])
         met = met.select("query_id", "id", apart.alias("distance"), "bound").where("id <> query_id and distance <= bound").drop("bound")
         # A code met in several segments has one dense rank.
         ranked = best.union(met).selectExpr("*", "dense_rank() over (partition by query_id order by distance, id) as rank")
