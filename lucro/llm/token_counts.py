@@ -37,10 +37,10 @@ class UnigramCounter:
         import ahocorasick
 
         self.automaton = ahocorasick.Automaton()
-        self.singles, rarest, crossing = set(), 0, False
+        self.singles, self.longest, rarest, crossing = set(), 1, 0, False
         for piece, score in vocabulary:
             self.automaton.add_word(piece, (len(piece), score))
-            rarest = min(rarest, score)
+            rarest, self.longest = min(rarest, score), max(self.longest, len(piece))
             crossing |= SPACE in piece.lstrip(SPACE)
             if len(piece) == 1:
                 self.singles.add(piece)
@@ -51,21 +51,25 @@ class UnigramCounter:
         self.known: dict[str, int] = {}
 
     def count_unit(self, unit: str) -> int:
-        """Pieces in the best segmentation of one stretch."""
-        score, pieces = [0] + [None] * len(unit), [0] * (len(unit) + 1)
-        found: list[list[tuple[int, int]]] = [[] for _ in unit]
-        for end, match in self.automaton.iter(unit):
-            found[end].append(match)
+        """Pieces in the best segmentation of one stretch; only as many positions are kept as the longest piece reaches back."""
+        kept = self.longest + 1
+        score, pieces = [0] * kept, [0] * kept
+        matches, none = self.automaton.iter(unit), (-1, None)
+        at, match = next(matches, none)
         for end, char in enumerate(unit):
+            found = []
+            while at == end:
+                found.append(match)
+                at, match = next(matches, none)
             best, count = None, 0
-            for length, value in sorted(found[end], reverse=True):  # earliest start first, and only better replaces it
-                total = score[end + 1 - length] + value
-                if best is None or total > best:
-                    best, count = total, pieces[end + 1 - length] + 1
-            if char not in self.singles and (best is None or score[end] + self.unknown > best):
-                best, count = score[end] + self.unknown, pieces[end] + len(char.encode())
-            score[end + 1], pieces[end + 1] = best, count
-        return pieces[-1]
+            for length, value in sorted(found, reverse=True):  # earliest start first, and only better replaces it
+                start = (end + 1 - length) % kept
+                if best is None or score[start] + value > best:
+                    best, count = score[start] + value, pieces[start] + 1
+            if char not in self.singles and (best is None or score[end % kept] + self.unknown > best):
+                best, count = score[end % kept] + self.unknown, pieces[end % kept] + len(char.encode())
+            score[(end + 1) % kept], pieces[(end + 1) % kept] = best, count
+        return pieces[len(unit) % kept]
 
     def count(self, text: str | None) -> int:
         """Tokens of a text, with the leading space mark that the tokenizer adds; 0 if missing or empty."""

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -83,6 +84,18 @@ def test_token_counts_equal_the_library():
         text = "".join(pick.choices("the aeinß\n  中🙂ingtion", k=pick.randint(1, 80)))
         assert counter.count(text) == expected(text)
     assert counter.count(None) == counter.count("") == 0
+    unsplit = "".join(pick.choices("aeinßtionghm中", k=5_000))
+    assert counter.count(unsplit) == expected(unsplit)
+
+
+def test_counting_an_unsplit_text_takes_little_memory():
+    counter = token_counts.UnigramCounter(token_counts.read_vocabulary())
+    text = "".join(random.Random(6).choices("aeintionghm", k=300_000))
+    tracemalloc.start()
+    counter.count_unit(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * len(text)  # the automaton holds a copy of four bytes a character
 
 
 def test_shingle_sets_equal_sets_of_words():
