@@ -2,9 +2,10 @@
 
 Paragraphs that use a licence's vocabulary are taken apart into their lines and
 the words around each line break, so a notice is found on one line as well as
-wrapped over several.  These passages are classified by logistic regression over hashed words and word pairs, trained on pieces of the notices
-below against ordinary lines of the corpus.  A class of its own takes what is no
-known licence; how sure a prediction must be is set on held-out ordinary lines.
+wrapped over several.  These passages are classified by logistic regression over
+the notices' words and word pairs, trained on pieces of the notices below against
+all ordinary lines of the corpus.  A class of its own takes what is no known
+licence; how sure a prediction must be is set on the ordinary lines, too.
 A prediction counts only if the passage also has most of one of the predicted
 licence's notices, and less of every other's, so a notice that leaves the version
 open is unknown.
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,7 +70,8 @@ VOCABULARY = r"licen[cs]e|redistribut|permission|rights\W+reserved|copyright"
 OTHER = "other"
 #: Part of a notice's word pairs that a passage must have.
 CONFIRMED = 0.7
-BACKGROUND_LINES = 3000
+#: Lines without a letter or digit end a paragraph.
+PARAGRAPH_END = r"\n(?:[^\p{L}\p{N}\n]*+\n)++"
 #: Words taken from either side of a line break; more than the longest notice has.
 AROUND_BREAK = 20
 
@@ -81,7 +83,7 @@ def _table(spark: SparkSession, rows: list[tuple[str, str]]) -> DataFrame:
 
 def _with_words(lines: DataFrame) -> DataFrame:
     """Add ``words`` (lower case, without punctuation at their ends) and ``word_pairs``."""
-    words = F.expr(r"filter(split(lower(line), '[^a-z0-9.-]+|[.-]+(?=[^a-z0-9]|$)'), w -> w <> '')")
+    words = F.expr(r"filter(split(regexp_replace(lower(line), '[.-](?![a-z0-9])', ' '), '[^a-z0-9.-]+'), w -> w <> '')")
     return lines.withColumn("words", words).withColumn("word_pairs", F.expr(
         "array_distinct(if(size(words) < 2, words, transform(slice(words, 1, size(words) - 1), (w, i) -> concat(w, ' ', words[i + 1]))))"))
 
@@ -93,30 +95,40 @@ def _pieces(notice: str) -> list[str]:
     return [" ".join(cut) for cut in cuts if len(cut) > 1]
 
 
+def _with_terms(lines: DataFrame, terms: list[str]) -> DataFrame:
+    """Add ``terms``: the words and word pairs of a line that are among the given ones."""
+    return lines.withColumn("terms", F.array_sort(F.filter(F.array_distinct(F.concat("words", "word_pairs")), lambda t: t.isin(terms))))
+
+
+def ordinary_lines(texts: DataFrame, terms: list[str], text: str = "text") -> DataFrame:
+    """All lines of the paragraphs without a licence's vocabulary, as their ``terms`` and the number ``n`` of lines that have just these."""
+    paragraphs = F.filter(F.split(text, PARAGRAPH_END), lambda p: ~F.lower(p).rlike(VOCABULARY))
+    lines = texts.select(F.explode(paragraphs).alias("paragraph")).select(F.explode(F.split("paragraph", "\n")).alias("line"))
+    return _with_terms(_with_words(lines.where("line rlike '[A-Za-z0-9]'")), terms).groupBy("terms").agg(F.count("*").alias("n"))
+
+
 def train_license_model(texts: DataFrame, text: str = "text"):
-    """The fitted model and the probability from which a prediction counts.
+    """The fitted model, the terms that it knows and the probability from which a prediction counts.
 
-    Ordinary lines are a sample of at most ``BACKGROUND_LINES`` lines without a
-    licence's vocabulary, every fourth of them held out to set that probability.
+    Every ordinary line of the corpus takes part, both in the model and in that
+    probability, which at most one in a thousand of them exceeds.  Lines with the
+    same terms are one row of training with their number as its weight.  Together
+    they weigh half as much as the notices, however large the corpus is.
     """
     spark, families = texts.sparkSession, [*NOTICES, OTHER]
-    lines = (texts.select(F.explode(F.split(text, "\n")).alias("line")).where("length(trim(line)) > 0")
-             .where(~F.lower("line").rlike(VOCABULARY)).orderBy(F.xxhash64("line")).limit(BACKGROUND_LINES)
-             .select(F.lit(OTHER).alias("family"), F.substring("line", 1, 400).alias("line")))
-    held_out = F.pmod(F.xxhash64("line", F.lit(1)), F.lit(4)) == 0
-    notices = _table(spark, [(family, piece) for family, of in NOTICES.items() for notice in of for piece in _pieces(notice)])
+    notices = _with_words(_table(spark, [(family, piece) for family, of in NOTICES.items() for notice in of for piece in _pieces(notice)]))
+    terms = sorted(r.term for r in notices.select(F.explode(F.concat("words", "word_pairs")).alias("term")).distinct().collect())
+    ordinary = saved(ordinary_lines(texts, terms, text), "ordinary-lines")
+    n_notices, n_ordinary = notices.count(), ordinary.agg(F.sum("n")).first()[0] or 1
     number = F.array_position(F.array(*map(F.lit, families)), F.col("family")).cast("double") - 1
-    rows = _with_words(notices.unionByName(lines)).where("size(words) > 0").select(
-        "words", "word_pairs", number.alias("label"), ((F.col("family") == OTHER) & held_out).alias("held_out"),
-        F.when(F.col("family") == OTHER, 0.1).otherwise(1.0).alias("weight")).coalesce(1).cache()
-    stages = [HashingTF(inputCol="words", outputCol="f1", numFeatures=4096), HashingTF(inputCol="word_pairs", outputCol="f2", numFeatures=8192),
-              VectorAssembler(inputCols=["f1", "f2"], outputCol="features"),
+    rows = _with_terms(notices, terms).select("terms", number.alias("label"), F.lit(1.0).alias("weight")).unionByName(ordinary.select(
+        "terms", F.lit(float(len(NOTICES))).alias("label"), (F.col("n") * (n_notices / 2 / n_ordinary)).alias("weight")))
+    stages = [CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="features"),
               LogisticRegression(maxIter=40, regParam=0.001, weightCol="weight", family="multinomial")]
-    model = Pipeline(stages=stages).fit(rows.where("not held_out"))
+    model = Pipeline(stages=stages).fit(rows)
     known = F.array_max(F.slice(vector_to_array("probability"), 1, len(NOTICES)))
-    highest = model.transform(rows.where("held_out")).agg(F.max(known)).first()[0]
-    rows.unpersist()
-    return model, max(0.3, highest or 0.0)
+    exceeded = model.transform(ordinary).agg(F.percentile(F.ceil(known * 1000) / 1000, 0.999, F.col("n"))).first()[0]
+    return model, terms, max(0.3, exceeded or 0.0)
 
 
 def _passages(text: str) -> str:
@@ -125,7 +137,7 @@ def _passages(text: str) -> str:
     Lines without a letter or digit end a paragraph; marks before a line's first
     letter or digit, as in comments, are left out.
     """
-    paragraphs = rf"split({text}, r'\n(?:[^\p{{L}}\p{{N}}\n]*+\n)++')"
+    paragraphs = f"split({text}, r'{PARAGRAPH_END}')"
     lines = rf"transform(split(p, '\n'), l -> rtrim(' \t\r\f', regexp_replace(l, r'^[^\p{{L}}\p{{N}}]+', '')))"
     before = f"substring_index(array_join(slice(ls, greatest(i + 2 - {AROUND_BREAK}, 1), least(i + 1, {AROUND_BREAK})), ' '), ' ', -{AROUND_BREAK})"
     after = f"substring_index(array_join(slice(ls, i + 2, {AROUND_BREAK}), ' '), ' ', {AROUND_BREAK})"
@@ -144,7 +156,7 @@ def scan_licenses(rows: DataFrame, key: str = "doc_id", text: str = "text") -> D
     share an id and use such vocabulary are reported as one.
     """
     texts = rows.select(F.col(key), F.col(text).alias("text"))
-    model, least = train_license_model(texts)
+    model, terms, least = train_license_model(texts)
     suspects = F.when(F.lower("text").rlike(VOCABULARY), F.expr(_passages("text")))
     paragraphs = saved(texts.select(key, suspects.alias("paragraphs")), "licence-passages")
     lines = paragraphs.select(key, F.posexplode("paragraphs").alias("at", "lines")).select(
@@ -152,7 +164,7 @@ def scan_licenses(rows: DataFrame, key: str = "doc_id", text: str = "text") -> D
     distinct = lines.select("line").distinct()
     shares = vector_to_array("probability")
     families = F.array(*map(F.lit, [*NOTICES, OTHER]))
-    predicted = (model.transform(_with_words(distinct).where("size(words) > 0")).select("line", "word_pairs", shares.alias("p"))
+    predicted = (model.transform(_with_terms(_with_words(distinct).where("size(words) > 0"), terms)).select("line", "word_pairs", shares.alias("p"))
                  .select("line", "word_pairs", F.array_max("p").alias("sure"), families[F.array_position("p", F.array_max("p")).cast("int") - 1].alias("family")))
     notices = _with_words(_table(rows.sparkSession, [(f, n) for f, of in NOTICES.items() for n in of])).select(
         F.col("family").alias("of"), F.col("word_pairs").alias("pairs"))

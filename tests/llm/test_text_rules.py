@@ -159,6 +159,14 @@ def test_licence_notices(spark):
     assert all(vocabulary.search(n.lower()) for of in license_scan.NOTICES.values() for n in of)
 
 
+def test_every_ordinary_line_trains_the_licence_model(spark):
+    """Lines of paragraphs with a licence's vocabulary are none, also where they have no such word themselves."""
+    texts = [f"line {i} of the town\nwater {i}, version 2.0" for i in range(4000)] + ["see the license\nof the file\n\nof the river\n--", None, ""]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = license_scan.ordinary_lines(rows, ["of", "of the", "the", "version", "version 2.0"])
+    assert {tuple(r.terms): r.n for r in found.collect()} == {("of", "of the", "the"): 4001, ("version", "version 2.0"): 4000}
+
+
 def test_licence_notices_wrapped_over_lines(spark):
     ordinary = [f"water runs under the green bridge number {i} of the town" for i in range(200)]
     headers = [
