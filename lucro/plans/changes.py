@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lucro.functions.money import dec
@@ -24,26 +24,45 @@ def touched_lines(order_lines: DataFrame, mart: DataFrame, lines: DataFrame, ord
         mart.join(own, "order_id", "left_semi").select("line_id")).distinct()
 
 
-def line_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Lines that differ between two states of the fact, each with its months and what readers of the fact see happen.
+def line_changes(ids: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Lines among ``ids`` that differ between two states of the fact, each with its months and what readers of the fact see happen.
 
     Both states have ``has_rate`` and ``order_month``; readers only see lines with a
-    rate.  ``change`` is null where nothing that readers see differs.
+    rate.  ``change`` is null where nothing that readers see differs.  What readers see
+    is compared by its SHA-256, so that only short rows have to meet.
     """
-    old, new = (rows.select("line_id", F.struct(*[c for c in before.columns if c != "line_id"]).alias(side))
-                for rows, side in ((before, "old"), (after, "new")))
     seen = [c for c in MART_COLUMNS if c != "line_id"]
-    same = F.lit(True)
-    for c in seen:
-        same &= F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}"))
+    hidden = [c for c in before.columns if c not in MART_COLUMNS]
+    values = ["revenue_usd", "total_cost_usd", "margin_usd"]
+    compared = F.struct(F.unhex(F.sha2(F.to_json(F.struct(*seen)), 256)).alias("seen"), *hidden)
+    both = ids.join(before.select("line_id", compared.alias("old")), "line_id", "left").join(
+        after.select("line_id", compared.alias("new"), *values), "line_id", "left")
     was, is_now = (F.coalesce(F.col(f"{side}.has_rate"), F.lit(False)) for side in ("old", "new"))
+    same = F.col("old.seen").eqNullSafe(F.col("new.seen"))
     change = F.when(was & is_now & ~same, "changed").when(was & ~is_now, "removed").when(~was & is_now, "added")
-    values = [F.when(is_now, F.col(f"new.{c}")).alias(c) for c in ("revenue_usd", "total_cost_usd", "margin_usd")]
-    return old.join(new, "line_id", "full").where("not old <=> new").select(
-        "line_id", change.alias("change"), *values, F.col("old.order_month").alias("old_month"), F.col("new.order_month").alias("new_month"),
+    return both.where("not old <=> new").select(
+        "line_id", change.alias("change"), *[F.when(is_now, F.col(c)).alias(c) for c in values],
+        F.col("old.order_month").alias("old_month"), F.col("new.order_month").alias("new_month"),
         F.col("old").isNotNull().alias("was_held"), F.col("new").isNotNull().alias("is_held"))
 
 
+#: Tasks that may share the lines of one month.
+SLICES = 16
+
+
+def with_fresh_lines(mart: DataFrame, found: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The fact with the lines of ``found`` (:func:`line_changes`) as they are in ``fresh``, gathered by order month.
+
+    Rows are moved once: old and fresh rows meet in slices of their month, in which
+    they can be written.  A line that leaves a month, or the fact, is noted in the month it leaves.
+    """
+    left = found.where("was_held").select("line_id", F.col("old_month").alias("order_month"), F.lit("left").alias("state"))
+    rows = mart.withColumn("state", F.lit("held")).unionByName(fresh.withColumn("state", F.lit("new"))).unionByName(left, allowMissingColumns=True)
+    slices = rows.withColumn("slice", F.pmod(F.xxhash64("line_id"), F.lit(SLICES))).repartition("order_month", "slice")
+    replaced = F.max(F.col("state") != "held").over(Window.partitionBy("order_month", "slice", "line_id"))
+    return slices.withColumn("replaced", replaced).where("state = 'new' or not replaced").select(*mart.columns)
+
+
 def line_outcomes(
     order_lines: DataFrame, sale_orders: DataFrame, web_sites: DataFrame, countries: DataFrame, listings: DataFrame,
     fx_rates: DataFrame, mart: DataFrame,

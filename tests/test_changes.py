@@ -63,6 +63,16 @@ def test_batches_lead_to_the_fact_built_anew(spark, sf_small, tmp_path, monkeypa
     assert sorted(r.rows_affected for r in steps)[0] == 0 and {r.status for r in steps} == {"ok"}
 
 
+def test_the_fact_is_moved_once_to_replace_lines(spark):
+    """Line 1 stays, 2 is altered, 3 is removed, 4 goes to another month, 5 comes."""
+    mart, fresh = (spark.createDataFrame(rows, "line_id long, order_month string, v string") for rows in (
+        [(i, "May", "old") for i in (1, 2, 3, 4)], [(2, "May", "new"), (4, "June", "new"), (5, "June", "new")]))
+    found = spark.createDataFrame([(2, True, "May"), (3, True, "May"), (4, True, "May"), (5, False, None)], "line_id long, was_held boolean, old_month string")
+    after = changes.with_fresh_lines(mart, found, fresh)
+    assert sorted(map(tuple, after.collect())) == [(1, "May", "old"), (2, "May", "new"), (4, "June", "new"), (5, "June", "new")]
+    assert changes.with_fresh_lines(mart, found, fresh)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_a_failed_batch_leaves_the_fact_readable(spark, sf_small, tmp_path, monkeypatch):
     t, root, log = Tables(spark, sf_small), str(tmp_path / "fact"), str(tmp_path / "log")
     loads.load_mart(spark, sf_small, root, log)
