@@ -32,6 +32,8 @@ FREQUENT = 3
 MOST_FREQUENT = 500_000
 #: Texts compared with one that travels with them.
 COMPARED_TOGETHER = 200
+#: Bits in which ids are marked.  A bound on memory only: the more ids share a bit, the more texts are moved in vain.
+MARKS = 1 << 24
 SKETCH = ["s0", "s1", "s2", "s3"]
 #: Sets of more tokens also have a wider sketch, of this many bits.
 LARGE, WIDE_BITS = 256, 4096
@@ -95,6 +97,32 @@ def _may_link(a: str, b: str, percent: int) -> Column:
                   f"and ({differ}) * {100 + percent} <= ({a}.n + {b}.n) * {100 - percent}")
 
 
+def _marked(rows: DataFrame, id: str, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose id may be in the column ``id`` of ``ids``; with ``left_anti`` the others, which surely are not.
+
+    Only hashes of the ids are broadcast, as bits.  A join of the rows left over then moves few texts that it does not need.
+    """
+
+    def place(key: Column) -> tuple[Column, Column]:
+        mark = F.pmod(F.xxhash64(key.cast("long")), F.lit(MARKS))
+        return F.shiftright(mark, 6), mark.bitwiseAND(F.lit(63)).cast("int")
+
+    word, bit = place(ids["id"])
+    marks = ids.groupBy(word.alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
+    word, bit = place(rows[id])
+    return rows.join(F.broadcast(marks), (word == marks["_word"]) & (F.bit_get(marks["_bits"], bit) == 1), how)
+
+
+def _least_shared(a: str, b: str, percent: int) -> Column:
+    """How many tokens the prefixes of two sets have in common at least, if the sets link.
+
+    A token of the prefix that ends first, if the other set has it too, is in the other prefix as well.  So that
+    prefix can only miss as many tokens as linked sets of these sizes may differ in.
+    """
+    return F.expr(f"({percent} * ({a}.n + {b}.n) + {99 + percent}) div {100 + percent} + 1 "
+                  f"- ({percent} * greatest({a}.n, {b}.n) + 99) div 100")
+
+
 def _close_enough(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose wide sketches leave room for a link, and that share a prefix token under every further order."""
 
@@ -118,7 +146,8 @@ def _close_enough(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words:
     pairs = saved(with_both(pairs, classes, "n", "wide").where(room).select("a", "b"), "candidates")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     orders = [f"p{k}" for k in range(1, len(ORDERS))]
-    found = saved(texts.join(ids, "id").select("id", "text").mapInArrow(prefixes, "id long, " + ", ".join(f"{c} array<long>" for c in orders)), "prefixes")
+    found = saved(_marked(texts, "id", ids).join(ids, "id").select("id", "text").mapInArrow(
+        prefixes, "id long, " + ", ".join(f"{c} array<long>" for c in orders)), "prefixes")
     shares = " and ".join(f"arrays_overlap({c}_a, {c}_b)" for c in orders)
     return saved(with_both(pairs, found.dropDuplicates(["id"]), *orders).where(shares).select("a", "b"), "candidates")
 
@@ -149,7 +178,8 @@ def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
     sizes = pairs.groupBy("a").agg(F.ceil(F.count("*") / COMPARED_TOGETHER).alias("parts"))
     dealt = pairs.join(sizes, "a").select("a", F.expr("pmod(xxhash64(b), parts)").alias("part"), F.col("b").alias("id"))
     leads = sizes.select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("a").alias("id"))
-    together = dealt.unionByName(leads).join(texts, "id").select("a", "part", "id", "text")
+    needed = dealt.unionByName(leads)
+    together = needed.join(_marked(texts, "id", needed), "id").select("a", "part", "id", "text")
     ordered = together.repartition("a", "part").sortWithinPartitions("a", "part", F.col("id") != F.col("a"))
     return saved(ordered.select("a", "id", "text").mapInArrow(compare, "a long, b long"), "links")
 
@@ -215,7 +245,9 @@ def similar_classes(rows: DataFrame, id: str = "doc_id", text: str = "text", wor
     shared = shared.selectExpr("id", "component", "token", f"min(component) {bucket} as low", f"max(component) {bucket} as high")
     shared = saved(shared.where("low < high").select("id", "token"), "prefixes").join(known, "id")
     pairs = (shared.alias("p").join(shared.alias("q"), "token").where("p.id < q.id and p.component <> q.component")
-             .where(_may_link("p", "q", percent)).select(F.col("p.id").alias("a"), F.col("q.id").alias("b")).distinct())
+             .where(_may_link("p", "q", percent))
+             .select(F.col("p.id").alias("a"), F.col("q.id").alias("b"), _least_shared("p", "q", percent).alias("least"))
+             .groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("least").alias("least")).where("shared >= least").select("a", "b"))
     links = links.union(_linked(_close_enough(pairs, classes, texts, words, percent), texts, words, percent))
     joined = connected_components(links)
 
@@ -234,7 +266,9 @@ def keep_first_of_class(rows: DataFrame, id: str = "doc_id", text: str = "text",
     classes = similar_classes(rows, id, text, words, percent)
     ids = saved(classes.where(f"`{id}` is not null").groupBy(F.col(id).alias("_id")).agg(
         F.count("*").alias("_times"), F.min("component_id").alias("_first")).where("_times > 1 or _first <> _id"), "duplicates")
-    marked = rows.join(ids, rows[id] == ids["_id"], "left")
-    once = marked.where("_times is null").select(*[rows[c] for c in rows.columns])
-    repeated = marked.where("_times > 1 and _first = _id").select(*[rows[c] for c in rows.columns])
-    return once.unionByName(repeated.dropDuplicates([id]))
+    marks = ids.select(F.col("_id").alias("id"))
+    some = _marked(rows, id, marks)
+    marked = some.join(ids, some[id] == ids["_id"], "left")
+    once = marked.where("_times is null").select(*[some[c] for c in rows.columns])
+    repeated = marked.where("_times > 1 and _first = _id").select(*[some[c] for c in rows.columns])
+    return _marked(rows, id, marks, "left_anti").unionByName(once).unionByName(repeated.dropDuplicates([id]))

@@ -62,6 +62,25 @@ def test_one_of_each_group_stays(spark):
     assert similarity_join.keep_first_of_class(frame.where("false")).count() == 0
 
 
+def test_texts_with_one_passage_in_common_are_not_compared(spark, monkeypatch):
+    rows = [(i, " ".join([f"w{i}x{k}" for k in range(600)] + [f"p{i // 2}x{k}" for k in range(60)])) for i in range(30)]
+    rows += [(100 + i, text.replace("x7 ", "y ")) for i, text in rows[:5]]
+    compared, close_enough = [], similarity_join._close_enough
+    monkeypatch.setattr(similarity_join, "_close_enough", lambda pairs, *rest: compared.append(pairs.count()) or close_enough(pairs, *rest))
+    found = similarity_join.similar_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {**{i: i for i in range(30)}, **{100 + i: i for i in range(5)}}
+    assert compared[1] == 0
+
+
+def test_marked_ids_are_found_among_few_others(spark):
+    rows = spark.range(-1000, 20000).withColumnRenamed("id", "key").union(spark.sql("select cast(null as long)"))
+    ids = spark.range(-1000, 20000, 100)
+    some = {r.key for r in similarity_join._marked(rows, "key", ids).collect()}
+    others = [r.key for r in similarity_join._marked(rows, "key", ids, "left_anti").collect()]
+    assert some >= set(range(-1000, 20000, 100)) and len(some) < 250
+    assert len(some) + len(others) == 21001 and not some & set(others)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
