@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 LEAF_BYTES = 4096
 #: Distinct stretches a worker remembers before it starts afresh.
 CACHE_ENTRIES = 200_000
-#: Texts are encoded in groups of about this many bytes, which bounds memory.
-GROUP_BYTES = 1_000_000
+#: Stretches encoded in one call.  The tokenizer's own record of a stretch takes far more memory than its ids.
+ENCODED_TOGETHER = 2048
+#: Texts are looked at in groups of about this many bytes, which bounds a Python worker's memory.
+GROUP_BYTES = 250_000
 
 
 class BpeCodec:
@@ -90,13 +92,21 @@ class BpeCodec:
 
     def remember(self, words: list[bytes]) -> None:
         short = [w for w in words if len(w) <= self.leaf_bytes]
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in short], add_special_tokens=False)]
         long = [w for w in words if len(w) > self.leaf_bytes]
-        encoded += [self.encode_unsplit(w.decode()) for w in long]
+        ids, sizes = [self.ids], [np.zeros(0, np.int64)]
+
+        def add(encoded: list[list[int]]) -> None:
+            sizes.append(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+            ids.append(np.fromiter(chain.from_iterable(encoded), np.int32, sizes[-1].sum()))
+
+        for at in range(0, len(short), ENCODED_TOGETHER):
+            block = [w.decode() for w in short[at:at + ENCODED_TOGETHER]]
+            add([e.ids for e in self.tokenizer.encode_batch_fast(block, add_special_tokens=False)])
+        for word in long:
+            add([self.encode_unsplit(word.decode())])
         self.slots.update(zip(short + long, range(len(self.slots), len(self.slots) + len(words))))
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(encoded), np.int32, sizes.sum())))
-        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes)))
+        self.ids = np.concatenate(ids)
+        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""

@@ -26,8 +26,8 @@ from lucro.llm.text_hashing import mix, shingle_sets
 
 #: Token orders; each is a keyed permutation of the token hashes.
 ORDERS = tuple(np.uint64(k * 0x9E3779B97F4A7C15 % (1 << 64)) for k in (1, 2, 3, 4))
-#: A token in this many of the texts looked at together counts as frequent there.
-FREQUENT = 3
+#: A token in this many of the texts looked at together, of about so many bytes, counts as frequent there.
+FREQUENT, FREQUENT_IN_BYTES = 3, 1_000_000
 #: The most frequent tokens that go last in the first order.  A bound on memory only: any order gives all links.
 MOST_FREQUENT = 500_000
 #: Texts compared with one that travels with them.
@@ -199,7 +199,7 @@ def similar_classes(rows: DataFrame, id: str = "doc_id", text: str = "text", wor
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for group in groups(batch["text"]):
+            for group in groups(batch["text"], FREQUENT_IN_BYTES):
                 yield pa.RecordBatch.from_pydict({"id": batch["id"].slice(at, len(group)), **_describe(group, words)})
                 at += len(group)
 

@@ -61,6 +61,26 @@ def test_bpe_trees_equal_the_library():
     assert codec.decode(ids).to_pylist() == ["", *library.decode_batch(expected, skip_special_tokens=False)]
 
 
+def test_bpe_encodes_few_stretches_at_once():
+    source = bpe_codec.read_tokenizer()
+    codec, library, together = bpe_codec.BpeCodec(source), Tokenizer.from_str(source), []
+
+    class Watched:
+        def encode_batch_fast(self, words, **options):
+            together.append(len(words))
+            return library.encode_batch_fast(words, **options)
+
+        def __getattr__(self, name):
+            return getattr(library, name)
+
+    codec.tokenizer = Watched()
+    words = [f"w{i}" for i in range(5000)] + ["x" * 5000, "w1"]
+    library.no_truncation()
+    library.no_padding()
+    assert codec.encode([" ".join(words), None]).to_pylist() == [library.encode(" ".join(words), add_special_tokens=False).ids, []]
+    assert sum(together) == 5000 and max(together) <= 2048
+
+
 def test_bpe_columns(spark):
     source = bpe_codec.read_tokenizer()
     rows = spark.createDataFrame([(1, "The  cat"), (2, None), (3, ""), (3, "")], "ids int, text string")
